@@ -1,7 +1,7 @@
 """Shared inputs of the planning jobs, derived lazily from one data folder.
 
-Every accessor returns a lazy DataFrame; nothing runs until a job writes or
-collects, so Catalyst sees each job's whole plan and prunes what it needs.
+Accessors return lazy DataFrames, except the typed requests, which every
+stage reuses and which are therefore materialised once per job.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from ..tables import Tables
 from .intake import normalize_requests
 from .routes import resolve_route, routed_metrics, track_summary
@@ -24,7 +25,12 @@ class PlanInputs:
 
     @cached_property
     def requests(self) -> DataFrame:
-        return normalize_requests(self.t.outing_requests, self.t.gazetteer)
+        """Typed requests, materialised once in the checkpoint folder.
+
+        Every planning stage joins back to this table, so it is computed once
+        (including the geocoding step) instead of once per use in the plan.
+        """
+        return cut_lineage(normalize_requests(self.t.outing_requests, self.t.gazetteer))
 
     @cached_property
     def tracks(self) -> DataFrame:

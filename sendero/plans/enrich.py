@@ -44,6 +44,18 @@ def feature_rows(geo_features: DataFrame, condition: Column | None = None) -> Da
                     F.col("lat").alias("f_lat"), F.col("lon").alias("f_lon"))
 
 
+def _near(points, geo_features, cond, radius_km, shared):
+    """Point-feature rows for ``cond`` within ``radius_km``, reusing ``shared`` pairs when given."""
+    if shared is not None:
+        return shared.filter(cond & (F.col("distance_km") <= radius_km))
+    return point_features(points, feature_rows(geo_features, cond), radius_km)
+
+
+def shared_pairs(points: DataFrame, geo_features: DataFrame, radius_km: float = 10.0) -> DataFrame:
+    """One spatial join at the largest radius that every radius lookup can filter."""
+    return point_features(points, feature_rows(geo_features), radius_km)
+
+
 def point_features(points: DataFrame, features: DataFrame, radius_km: float) -> DataFrame:
     """Per point and feature id, the nearest vertex within the radius and the feature's attributes."""
     pairs = within_radius(points, features, radius_km, "plat", "plon", "f_lat", "f_lon")
@@ -91,8 +103,9 @@ def _nonempty(c: Column) -> Column:
     return F.when(c != "", c)
 
 
-def articles_at(points: DataFrame, geo_features: DataFrame, radius_km: float = 8.0, k: int = 5) -> DataFrame:
-    pf = point_features(points, feature_rows(geo_features, F.col("source") == "wikipedia"), radius_km)
+def articles_at(points: DataFrame, geo_features: DataFrame, radius_km: float = 8.0, k: int = 5,
+                shared: DataFrame | None = None) -> DataFrame:
+    pf = _near(points, geo_features, F.col("source") == "wikipedia", radius_km, shared)
     near = top_k(pf, PT, _by_distance(), k).filter(~is_blank(F.col("name")))
     near = top_k(near, PT, [F.col("_rn")], k, "_pos")
     return near.select(*PT, (F.col("_pos") - 1).cast("int").alias("pos"), "feature_id",
@@ -106,10 +119,10 @@ def nearby_articles(requests, geo_features, radius_km=8.0, k=5):
     return _per_plan(requests, articles_at(pts, geo_features, radius_km, k))
 
 
-def heritage_at(points, geo_features, radius_km=8.0, k=10):
+def heritage_at(points, geo_features, radius_km=8.0, k=10, shared=None):
     cond = (F.col("source") == "wikidata") & F.try_element_at(F.col("tags"), F.lit("type_id")).isin(*HERITAGE_TYPES) \
         & F.col("name").isNotNull() & (F.col("name") != "")
-    pf = point_features(points, feature_rows(geo_features, cond), radius_km)
+    pf = _near(points, geo_features, cond, radius_km, shared)
     ranked = pf.withColumn("_o", F.struct(*_by_distance()))
     return first_distinct(ranked, PT, "name", "_o", k)
 
@@ -134,9 +147,9 @@ def nearby_occurrences(requests, geo_features, half_deg=0.1, records=40, n=12):
     return _per_plan(requests, occurrences_at(pts, geo_features, half_deg, records, n))
 
 
-def observations_at(points, geo_features, radius_km=10.0, records=30, n=10):
+def observations_at(points, geo_features, radius_km=10.0, records=30, n=10, shared=None):
     cond = (F.col("source") == "inaturalist") & (F.try_element_at(F.col("tags"), F.lit("quality_grade")) == "research")
-    pf = point_features(points, feature_rows(geo_features, cond), radius_km)
+    pf = _near(points, geo_features, cond, radius_km, shared)
     first = top_k(pf, PT, [F.col("votes").desc_nulls_last(), *_by_distance()], records)
     named = first.withColumn("nm", F.coalesce(_nonempty(F.col("name")), _nonempty(_tag("taxon_name")))) \
         .filter(F.col("nm").isNotNull())
@@ -149,12 +162,12 @@ def nearby_observations(requests, geo_features, radius_km=10.0, records=30, n=10
     return _per_plan(requests, observations_at(pts, geo_features, radius_km, records, n))
 
 
-def protected_at(points, geo_features, radius_km=8.0, records=15):
+def protected_at(points, geo_features, radius_km=8.0, records=15, shared=None):
     et, tags = F.col("element_type"), F.col("tags")
     cond = (F.col("source") == "osm") & (
         (et.isin("node", "way") & (F.try_element_at(tags, F.lit("leisure")) == "nature_reserve"))
         | ((et == "relation") & F.try_element_at(tags, F.lit("boundary")).isin("protected_area", "national_park")))
-    pf = point_features(points, feature_rows(geo_features, cond), radius_km)
+    pf = _near(points, geo_features, cond, radius_km, shared)
     first = top_k(pf, PT, _by_distance(), records)
     named = first.withColumn("nm", F.coalesce(_nonempty(_tag("name")), _nonempty(F.col("name")))) \
         .filter(F.col("nm").isNotNull())
@@ -167,12 +180,12 @@ def nearby_protected_areas(requests, geo_features, radius_km=8.0, records=15):
     return _per_plan(requests, protected_at(pts, geo_features, radius_km, records))
 
 
-def access_at(points, geo_features, radius_km=1.5, records=30):
+def access_at(points, geo_features, radius_km=1.5, records=30, shared=None):
     et, tags = F.col("element_type"), F.col("tags")
     cond = (F.col("source") == "osm") & (
         (et.isin("node", "way") & F.map_contains_key(tags, "access"))
         | ((et == "node") & F.map_contains_key(tags, "barrier")))
-    pf = point_features(points, feature_rows(geo_features, cond), radius_km)
+    pf = _near(points, geo_features, cond, radius_km, shared)
     first = top_k(pf, PT, _by_distance(), records)
     acc = F.try_element_at(tags, F.lit("access"))
     bar = F.try_element_at(tags, F.lit("barrier"))

@@ -212,3 +212,58 @@ def run_reverse_geocode_labels(spark: SparkSession, root: str) -> DataFrame:
 def run_admin_context(spark: SparkSession, root: str) -> DataFrame:
     p = PlanInputs(spark, root)
     return enrich.admin_context(p.requests, p.t.gazetteer)
+
+
+def _decisions(p: PlanInputs) -> DataFrame:
+    from .audit import DECISIONS
+    a = p.t.audit_log.filter((F.col("actor") == "reviewer") & F.col("action").isin(*DECISIONS))
+    note = F.get_json_object(F.col("payload"), "$.note")
+    return a.dropDuplicates(["event_id"]).select("plan_id", F.col("action").alias("decision"), note.alias("note"))
+
+
+def run_compose_dossiers(spark: SparkSession, root: str) -> DataFrame:
+    from .dossiers import compose_dossiers, plan_bundle
+    p = PlanInputs(spark, root)
+    return compose_dossiers(p, plan_bundle(p))
+
+
+def run_plan_outings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Dossiers with their transport options; stage events are published to ``out``."""
+    from ..session import scratch_path
+    from .dossiers import compose_dossiers, plan_bundle, stage_events
+    p = PlanInputs(spark, root)
+    b = plan_bundle(p)
+    out = out or scratch_path(spark, "plan-outings")
+    stage_events(b).write.mode("overwrite").json(f"{out}/stage_events")
+    opts = b.transport.groupBy("plan_id").agg(F.transform(F.array_sort(F.collect_list(F.struct(
+        "pos", "mode", "distance_km", "duration_min", "note_keys", F.col("link").alias("map_link")))),
+        lambda x: x.dropFields("pos")).alias("transport"))
+    return compose_dossiers(p, b).join(opts, "plan_id", "left")
+
+
+def run_stage_event_publish(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    from ..session import scratch_path
+    from .dossiers import plan_bundle, stage_events
+    p = PlanInputs(spark, root)
+    events = stage_events(plan_bundle(p), _decisions(p))
+    out = out or scratch_path(spark, "stage-events-out")
+    events.write.mode("overwrite").json(f"{out}/events")
+    return spark.read.schema("topic string, value string").json(f"{out}/events")
+
+
+def run_grounding_prompts(spark: SparkSession, root: str) -> DataFrame:
+    from .dossiers import grounding_prompts, plan_bundle
+    return grounding_prompts(plan_bundle(PlanInputs(spark, root)))
+
+
+def run_dossier_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Documents of approved plans, written as JSON lines ``{plan_id, document}``."""
+    from ..session import scratch_path
+    from .audit import plan_status
+    from .dossiers import compose_dossiers, dossier_documents, plan_bundle
+    p = PlanInputs(spark, root)
+    approved = plan_status(p.t.audit_log).filter(F.col("status") == "approved")
+    docs = dossier_documents(compose_dossiers(p, plan_bundle(p)), approved)
+    out = out or scratch_path(spark, "dossiers")
+    docs.write.mode("overwrite").json(f"{out}/documents")
+    return spark.read.schema("plan_id string, document string").json(f"{out}/documents")

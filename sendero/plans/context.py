@@ -56,6 +56,11 @@ class PlanInputs:
             r = r.join(self.routes.select("plan_id", "distance_km", "ascent_m"), "plan_id", "left")
         return r
 
+    @cached_property
+    def shared_rule_plans(self) -> DataFrame:
+        """``rule_plans()`` materialised once, for jobs that read it more than once."""
+        return cut_lineage(self.rule_plans())
+
     @cached_property
     def located(self) -> DataFrame:
         """Requests whose start point is resolved, the input of the spatial lookups."""

@@ -83,7 +83,7 @@ def plan_bundle(p: PlanInputs) -> PlanBundle:
     opts = transport.transport_options(req, legs)
     links = transport.directions_links(req, opts)
     trans = opts.join(links, ["plan_id", "pos"], "left")
-    recs = recommend(req, p.rule_plans(), t.kit_items, t.message_texts)
+    recs = recommend(req, p.shared_rule_plans, t.kit_items, t.message_texts)
     return PlanBundle(req, p.routes, p.weather, access, facts, trans, recs)
 
 

@@ -45,18 +45,25 @@ def clean_reply(reply):
 
 
 def parse_replies(outing_requests: DataFrame) -> DataFrame:
-    """One row per free-text submission with the eight reply fields as text."""
+    """One row per free-text submission with the eight reply fields as text.
+
+    Each step is its own column so the cleaning and the JSON parse run once
+    per row (Spark does not inline a costly column that is used twice).
+    """
     rows = (outing_requests.filter(F.col("mode") == "freetext")
             .select("plan_id", "submitted_at", "reply")
             .dropDuplicates(["plan_id", "submitted_at"]))
-    text = clean_reply(F.col("reply"))
-    is_object = text.startswith("{") & F.try_parse_json(text).isNotNull()
-    parsed = F.from_json(text, _REPLY_SCHEMA)
-    return rows.select(
-        "plan_id", "submitted_at",
-        F.coalesce(is_object, F.lit(False)).alias("parsed"),
-        *[F.when(is_object, parsed[k]).alias(k) for k in REPLY_FIELDS],
-    )
+    s = rows.withColumn("_s", py_strip(F.col("reply")))
+    s = s.withColumn("_s", F.when(F.col("_s").startswith("```json"), F.substring("_s", 8, 1 << 30))
+                     .when(F.col("_s").startswith("```"), F.substring("_s", 4, 1 << 30)).otherwise(F.col("_s")))
+    s = s.withColumn("_s", F.when(F.col("_s").endswith("```"), F.substring(F.col("_s"), F.lit(1), F.length("_s") - 3))
+                     .otherwise(F.col("_s")))
+    s = s.withColumn("_text", py_strip(F.col("_s")))
+    s = s.withColumn("_ok", F.coalesce(F.col("_text").startswith("{") & F.try_parse_json("_text").isNotNull(),
+                                       F.lit(False)))
+    s = s.withColumn("_doc", F.when(F.col("_ok"), F.from_json("_text", _REPLY_SCHEMA)))
+    return s.select("plan_id", "submitted_at", F.col("_ok").alias("parsed"),
+                    *[F.col("_doc")[k].alias(k) for k in REPLY_FIELDS])
 
 
 def best_gazetteer_matches(gazetteer: DataFrame) -> DataFrame:
@@ -100,46 +107,52 @@ def latest_submissions(outing_requests: DataFrame) -> DataFrame:
     return outing_requests.groupBy("plan_id").agg(latest.alias("r")).select("plan_id", "r.*")
 
 
+def reply_points(replies: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Per free-text plan, a map from point field to its geocoded point (one geocode join)."""
+    named = replies.select("plan_id", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("field"), F.col(c).alias("name")) for c in POINT_FIELDS])).alias("x")
+    ).select("plan_id", "x.field", "x.name").filter(F.col("name").isNotNull())
+    geo = geocode(named.select("name").distinct(), gazetteer)
+    pts = named.join(geo, "name").select("plan_id", "field", F.struct("lat", "lon", "label").alias("pt"))
+    return pts.groupBy("plan_id").agg(F.map_from_entries(F.collect_list(F.struct("field", "pt"))).alias("geo"))
+
+
 def normalize_requests(outing_requests: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """One typed request per plan with intake defaults, geocoded points and an error field."""
     kept = latest_submissions(outing_requests)
     replies = parse_replies(kept)
-    places = geocode(reply_names(replies), gazetteer).select(
-        "name", F.struct("lat", "lon", "label").alias("pt"))
-
-    r = kept.join(replies.drop("submitted_at").withColumnRenamed("activity_type", "r_activity")
-                  .select("plan_id", "parsed", "r_activity",
-                          *[F.col(c).alias(f"r_{c}") for c in REPLY_FIELDS if c != "activity_type"]),
-                  "plan_id", "left")
-    for c in POINT_FIELDS:
-        p = places.select(F.col("name").alias(f"r_{c}"), F.col("pt").alias(f"g_{c}"))
-        r = r.join(p, f"r_{c}", "left")
+    pts = reply_points(replies, gazetteer)
+    r = (kept.join(replies.drop("submitted_at").select(
+            "plan_id", "parsed", *[F.col(c).alias(f"r_{c}") for c in REPLY_FIELDS]), "plan_id", "left")
+         .join(pts, "plan_id", "left"))
 
     free = F.col("mode") == "freetext"
 
     def point(c):
         name = F.col(f"r_{c}")
+        g = F.try_element_at(F.col("geo"), F.lit(c))
         from_text = F.when(name.isNull(), zero_point()).when(
-            is_blank(name), zero_point(F.lit(""))).otherwise(
-            make_point(F.col(f"g_{c}.lat"), F.col(f"g_{c}.lon"), name))
+            is_blank(name), zero_point(F.lit(""))).otherwise(make_point(g["lat"], g["lon"], name))
         typed = F.coalesce(F.col(c), zero_point())
         return F.when(free, from_text).otherwise(typed)
 
-    raw_activity = F.when(free, F.col("r_activity")).otherwise(F.col("activity_type"))
+    raw_activity = F.when(free, F.col("r_activity_type")).otherwise(F.col("activity_type"))
     activity = F.when(raw_activity.isin(*ACTIVITIES), raw_activity).otherwise(F.lit(DEFAULT_ACTIVITY))
 
     date_text = F.col("r_activity_date")
     submitted_day = utc_date(F.col("submitted_at"))
     free_date = F.when(is_blank(date_text), submitted_day).otherwise(parse_iso_date(date_text))
-    date_bad = free & ~is_blank(date_text) & free_date.isNull()
-    activity_date = F.when(free, free_date).otherwise(F.coalesce(F.col("activity_date"), submitted_day))
+    r = r.withColumn("_free_date", free_date)
+    date_bad = free & ~is_blank(date_text) & F.col("_free_date").isNull()
+    activity_date = F.when(free, F.col("_free_date")).otherwise(F.coalesce(F.col("activity_date"), submitted_day))
 
     def clock(c, default):
         text = F.when(free, F.col(f"r_{c}")).otherwise(F.col(c))
         text = F.when(is_blank(text), F.lit(default)).otherwise(text)
         return parse_clock(text)
 
-    start_s, end_s = clock("start_time", DEFAULT_START), clock("end_time", DEFAULT_END)
+    r = r.withColumn("_start_s", clock("start_time", DEFAULT_START)).withColumn("_end_s", clock("end_time", DEFAULT_END))
+    start_s, end_s = F.col("_start_s"), F.col("_end_s")
     error = (F.when(date_bad, F.lit("activity_date"))
              .when(start_s.isNull(), F.lit("start_time"))
              .when(end_s.isNull(), F.lit("end_time")))

@@ -135,12 +135,12 @@ def run_localize_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def run_recommend(spark: SparkSession, root: str) -> DataFrame:
     p = PlanInputs(spark, root)
-    return rec.recommend(p.requests, p.rule_plans(), p.t.kit_items, p.t.message_texts)
+    return rec.recommend(p.requests, p.shared_rule_plans, p.t.kit_items, p.t.message_texts)
 
 
 def run_flag_counts_by_activity_week(spark: SparkSession, root: str) -> DataFrame:
     p = PlanInputs(spark, root)
-    plans = p.rule_plans()
+    plans = p.shared_rule_plans
     wk = plans.select("plan_id", "activity_type", monday_of(F.col("activity_date")).alias("week"))
     flags = rules.risk_flags(plans).join(wk, "plan_id")
     counted = flags.groupBy("week", "activity_type", "key").agg(F.countDistinct("plan_id").alias("plans"))

@@ -30,14 +30,24 @@ def run_normalize_requests(spark: SparkSession, root: str) -> DataFrame:
     return PlanInputs(spark, root).requests.select(*REQUEST_COLUMNS)
 
 
-def run_request_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return intake.request_quarantine(PlanInputs(spark, root).requests)
-
-
-def run_gpx_track_points(spark: SparkSession, root: str) -> DataFrame:
-    from ..sources.gpx import read_tracks
-    points, _ = read_tracks(PlanInputs(spark, root).t.gpx_uploads)
-    return points
+def run_request_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Intake issues, written to their own table under ``out``."""
+    from ..session import scratch_path
+    out = out or scratch_path(spark, "request-quarantine")
+    intake.request_quarantine(PlanInputs(spark, root).requests).write.mode("overwrite").parquet(f"{out}/issues")
+    return spark.read.parquet(f"{out}/issues")
+
+
+def run_gpx_track_points(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Track points of valid uploads; invalid uploads go to a side table under ``out``."""
+    from ..session import cut_lineage, scratch_path
+    from ..sources.gpx import parse_uploads
+    out = out or scratch_path(spark, "gpx")
+    parsed = cut_lineage(parse_uploads(PlanInputs(spark, root).t.gpx_uploads))
+    parsed.filter(~F.col("valid")).select("track_id", "reason").write.mode("overwrite").parquet(f"{out}/invalid_uploads")
+    return parsed.filter("valid").select("track_id", F.explode("points").alias("p")).select(
+        "track_id", "p.trk", "p.seg", "p.seq", "p.lat", "p.lon", "p.ele",
+        F.col("p.time").try_cast("timestamp").alias("time"))
 
 
 def run_gpx_invalid_uploads(spark: SparkSession, root: str) -> DataFrame:

@@ -97,9 +97,9 @@ def routed_metrics(plan_responses: DataFrame, requests: DataFrame) -> DataFrame:
     )
     ends = requests.select("plan_id", "activity_start", "activity_end")
     loop = point_distance_km(F.col("activity_start"), F.col("activity_end")) < LOOP_KM
-    return r.join(ends, "plan_id", "inner").select(
+    return r.join(ends, "plan_id", "left").select(
         "plan_id", "distance_km", "ascent_m", "descent_m", "coords",
-        F.coalesce(loop, F.lit(False)).alias("is_loop"))
+        loop.alias("is_loop"))
 
 
 def estimate_routes(requests: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ append is a running fold, streamed in order through one task.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -120,7 +121,7 @@ def audit_chain_order(audit: DataFrame, max_rounds: int = 64) -> DataFrame:
 
     Each round replaces a row's ancestor pointer by its ancestor's pointer
     and adds the distances, so a chain of length n needs about log2(n)
-    rounds. Lineage is cut after each round in the shared checkpoint folder.
+    rounds. Lineage is cut every few rounds in the shared checkpoint folder.
     """
     rows = hashed_rows(audit).withColumn("_rid", F.sha2(F.to_json(F.struct(*AUDIT_COLUMNS)), 256))
     parents = rows.groupBy("chain_id", F.col("hash").alias("prev_hash")).agg(F.min("_rid").alias("_parent"))
@@ -132,20 +133,23 @@ def audit_chain_order(audit: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(is_root, F.lit(0)).otherwise(F.lit(1)).cast("long").alias("dist"),
         is_root.alias("root"))
     state = cut_lineage(state)
-    for _ in range(max_rounds):
+    # Depth never exceeds the size of the largest chain, so log2 of that size
+    # bounds the rounds; no convergence check is needed between rounds.
+    largest = state.groupBy("chain_id").count().agg(F.max("count")).first()[0] or 1
+    rounds = min(max_rounds, max(1, math.ceil(math.log2(largest + 1))))
+    for i in range(rounds):
         up = state.select(F.col("_rid").alias("anc"), F.col("anc").alias("anc2"),
                           F.col("dist").alias("dist2"), F.col("root").alias("anc_root"))
         settled = F.coalesce(F.col("anc_root"), F.lit(True))
-        nxt = state.join(up, "anc", "left").select(
+        state = state.join(up, "anc", "left").select(
             "_rid", "chain_id", "event_id",
             F.when(settled, F.col("anc")).otherwise(F.col("anc2")).alias("anc"),
             F.when(settled, F.col("dist")).otherwise(F.col("dist") + F.col("dist2")).alias("dist"),
-            "root", settled.alias("_settled"))
-        nxt = cut_lineage(nxt)
-        done = nxt.filter(~F.col("_settled")).isEmpty()
-        state = nxt.drop("_settled")
-        if done:
-            break
+            "root")
+        if i % 3 == 2 or i == rounds - 1:
+            # both join sides share one subplan, so exchange reuse computes each
+            # round once; lineage is cut every third round
+            state = cut_lineage(state)
     roots = state.filter("root").select(F.col("_rid").alias("anc"), F.col("event_id").alias("root_event_id"))
     out = state.join(roots, "anc", "left")
     best = F.min_by(F.struct("chain_id", "root_event_id", "dist"), F.struct("dist", "root_event_id", "chain_id"))

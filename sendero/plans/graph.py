@@ -44,18 +44,22 @@ def place_graph_components(nodes: DataFrame, edges: DataFrame, max_rounds: int =
 
     Each round gives every name the smallest label of its places and every
     place the smallest label of its names; rounds stop when no label changes.
-    Lineage is cut each round in the shared checkpoint folder.
+    Lineage is cut every third round in the shared checkpoint folder.
     """
     places = nodes.filter(F.col("label") == "Place").select(F.col("name").alias("place")).distinct()
     links = edges.select(F.col("src").alias("place"), F.col("dst").alias("node")).distinct()
     links = cut_lineage(links.join(places, "place", "left_semi"))
     labels = cut_lineage(places.withColumn("comp", F.col("place")))
-    for _ in range(max_rounds):
+    for i in range(max_rounds):
         node_min = links.join(labels, "place").groupBy("node").agg(F.min("comp").alias("ncomp"))
         via = links.join(node_min, "node").groupBy("place").agg(F.min("ncomp").alias("via"))
         nxt = labels.join(via, "place", "left").select(
             "place", F.least(F.col("comp"), F.coalesce(F.col("via"), F.col("comp"))).alias("comp"),
             (F.coalesce(F.col("via"), F.col("comp")) < F.col("comp")).alias("_changed"))
+        if i % 3 != 2:
+            labels = nxt.drop("_changed")
+            continue
+        # every third round: cut lineage and stop once a round changed nothing
         nxt = cut_lineage(nxt)
         changed = not nxt.filter("_changed").isEmpty()
         labels = nxt.drop("_changed")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from ..session import ship_package
+from ..session import cut_lineage, ship_package
 
 POINT_TYPE = T.StructType([
     T.StructField("trk", T.IntegerType()),
@@ -101,8 +101,12 @@ def parse_uploads(gpx_uploads: DataFrame) -> DataFrame:
 
 
 def read_tracks(gpx_uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(track_points, invalid_uploads) from the upload table."""
-    parsed = parse_uploads(gpx_uploads)
+    """(track_points, invalid_uploads) from the upload table.
+
+    The parsed uploads are materialised once, so each file is parsed once
+    however many times the points are used downstream.
+    """
+    parsed = cut_lineage(parse_uploads(gpx_uploads))
     points = parsed.filter("valid").select("track_id", F.explode("points").alias("p")).select(
         "track_id", "p.trk", "p.seg", "p.seq", "p.lat", "p.lon", "p.ele",
         F.col("p.time").try_cast("timestamp").alias("time"))

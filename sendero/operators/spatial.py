@@ -9,9 +9,10 @@ the whole ring when the circle holds a pole); a feature row lives in exactly
 one cell. The exact great-circle test runs after the equi-join, so results
 equal a brute-force cross product with a filter.
 
-Hot cells (dense areas) become large join partitions; adaptive execution
-splits skewed partitions at run time, and points are deduplicated before
-the join so a popular start place is searched once.
+Dense cells are split into pieces before the join (points are copied to
+each piece), adaptive execution splits any remaining skewed partition at
+run time, and points are deduplicated before the join so a popular start
+place is searched once.
 """
 
 from __future__ import annotations
@@ -69,18 +70,51 @@ def point_cells(points: DataFrame, radius_km: float, lat: str = "lat", lon: str
     return p.withColumn("_cell", F.explode(cells))
 
 
+HOT_CELL_ROWS = 2_000_000
+HOT_CELL_LIMIT = 100_000
+
+
+def _hot_cells(f: DataFrame, rows_per_task: int) -> DataFrame | None:
+    """Cells holding more than ``rows_per_task`` feature rows, with how many pieces to split them into.
+
+    There are at most (rows / rows_per_task) such cells, a bound checked
+    before the table is broadcast; past ``HOT_CELL_LIMIT`` it is joined
+    without a broadcast.
+    """
+    hot = (f.groupBy("_band", "_cell").agg(F.count(F.lit(1)).alias("_n"))
+           .filter(F.col("_n") > rows_per_task)
+           .select("_band", "_cell", F.ceil(F.col("_n") / rows_per_task).cast("int").alias("_pieces")))
+    n = hot.count()
+    if n == 0:
+        return None
+    return F.broadcast(hot) if n <= HOT_CELL_LIMIT else hot
+
+
 def within_radius(points: DataFrame, features: DataFrame, radius_km: float,
                   p_lat: str = "lat", p_lon: str = "lon",
-                  f_lat: str = "f_lat", f_lon: str = "f_lon") -> DataFrame:
+                  f_lat: str = "f_lat", f_lon: str = "f_lon",
+                  rows_per_task: int | None = HOT_CELL_ROWS) -> DataFrame:
     """All (point row, feature row) pairs within ``radius_km``, with ``distance_km``.
 
     Column names of the two sides must not clash apart from the grid keys.
+    A cell with more than ``rows_per_task`` feature rows is split into pieces
+    by a hash of the feature position; the points of that cell are copied to
+    every piece, so a dense area is spread over several tasks.
     """
     p = point_cells(points, radius_km, p_lat, p_lon)
     f = feature_cells(features, radius_km, f_lat, f_lon)
+    keys = ["_band", "_cell"]
+    hot = _hot_cells(f, rows_per_task) if rows_per_task else None
+    if hot is not None:
+        f = f.join(hot, keys, "left").withColumn(
+            "_piece", F.pmod(F.xxhash64(F.col(f_lat), F.col(f_lon)), F.coalesce(F.col("_pieces"), F.lit(1)))
+            .cast("int")).drop("_pieces")
+        p = p.join(hot, keys, "left").withColumn(
+            "_piece", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_pieces"), F.lit(1)) - 1))).drop("_pieces")
+        keys = keys + ["_piece"]
     d = haversine_km(F.col(p_lat), F.col(p_lon), F.col(f_lat), F.col(f_lon))
-    return (p.join(f, ["_band", "_cell"]).withColumn("distance_km", d)
-            .filter(F.col("distance_km") <= radius_km).drop("_band", "_cell"))
+    return (p.join(f, keys).withColumn("distance_km", d)
+            .filter(F.col("distance_km") <= radius_km).drop(*keys))
 
 
 def in_box(points: DataFrame, features: DataFrame, half_deg: float,

@@ -132,20 +132,22 @@ def audit_chain_order(audit: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(is_root, F.col("_rid")).otherwise(F.col("_parent")).alias("anc"),
         F.when(is_root, F.lit(0)).otherwise(F.lit(1)).cast("long").alias("dist"),
         is_root.alias("root"))
-    state = cut_lineage(state)
+    roots_now = state.filter("root").select(F.col("_rid").alias("anc"), F.lit(True).alias("done"))
+    state = cut_lineage(state.join(roots_now, "anc", "left").withColumn(
+        "done", F.coalesce(F.col("done"), F.lit(False))))
     # Depth never exceeds the size of the largest chain, so log2 of that size
     # bounds the rounds; no convergence check is needed between rounds.
     largest = state.groupBy("chain_id").count().agg(F.max("count")).first()[0] or 1
     rounds = min(max_rounds, max(1, math.ceil(math.log2(largest + 1))))
     for i in range(rounds):
+        # Rows that already point at their root are settled and stay out of the
+        # join, so the root never becomes one hot join key holding its chain.
         up = state.select(F.col("_rid").alias("anc"), F.col("anc").alias("anc2"),
-                          F.col("dist").alias("dist2"), F.col("root").alias("anc_root"))
-        settled = F.coalesce(F.col("anc_root"), F.lit(True))
-        state = state.join(up, "anc", "left").select(
-            "_rid", "chain_id", "event_id",
-            F.when(settled, F.col("anc")).otherwise(F.col("anc2")).alias("anc"),
-            F.when(settled, F.col("dist")).otherwise(F.col("dist") + F.col("dist2")).alias("dist"),
-            "root")
+                          F.col("dist").alias("dist2"), F.col("done").alias("anc_done"))
+        moved = state.filter(~F.col("done")).join(up, "anc").select(
+            "_rid", "chain_id", "event_id", F.col("anc2").alias("anc"),
+            (F.col("dist") + F.col("dist2")).alias("dist"), "root", F.col("anc_done").alias("done"))
+        state = state.filter(F.col("done")).unionByName(moved)
         if i % 3 == 2 or i == rounds - 1:
             # both join sides share one subplan, so exchange reuse computes each
             # round once; lineage is cut every third round

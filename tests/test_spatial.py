@@ -60,3 +60,11 @@ def test_box_join_equals_brute_force(spark):
             & F.col("f_lon").between(F.col("lon") - 0.1, F.col("lon") + 0.1))
     brute = {(r.pid, r.fid) for r in pts.crossJoin(feats).filter(cond).select("pid", "fid").collect()}
     assert box == brute and brute
+
+
+def test_split_hot_cells_give_the_same_pairs(spark):
+    pts = _points(spark, _random_rows(200, 5), "lat", "lon")
+    feats = _points(spark, _random_rows(800, 6), "f_lat", "f_lon").withColumnRenamed("pid", "fid")
+    plain = {(r.pid, r.fid) for r in within_radius(pts, feats, 8.0, rows_per_task=None).select("pid", "fid").collect()}
+    split = {(r.pid, r.fid) for r in within_radius(pts, feats, 8.0, rows_per_task=5).select("pid", "fid").collect()}
+    assert split == plain and plain

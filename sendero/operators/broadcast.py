@@ -1,0 +1,17 @@
+"""Broadcast joins only behind a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DIMENSION_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` for a shuffled join.
+
+    The count is one cheap action on a small table; above the bound the
+    planner (and adaptive execution) choose the join strategy.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df

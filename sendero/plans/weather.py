@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import utc_date
+from ..session import cut_lineage
 from .responses import latest_usable
 
 FORECAST_SOURCE = "open-meteo (forecast)"
@@ -50,16 +51,30 @@ def _first(arr):
     return F.get(arr, 0)
 
 
-def _service(plan_responses: DataFrame, name: str, schema) -> DataFrame:
-    rows = latest_usable(plan_responses.filter(F.col("service") == name))
+WEATHER_SERVICES = ("national", "forecast", "archive", "elevation")
+
+
+def latest_weather_responses(plan_responses: DataFrame) -> DataFrame:
+    """Latest usable response per plan and weather service, in one aggregation.
+
+    ``resolve_weather`` materialises it once and every panel filters it, so
+    the four panels share one scan and one shuffle of the responses.
+    """
+    return latest_usable(plan_responses.filter(F.col("service").isin(*WEATHER_SERVICES)),
+                         keep=("payload",), by=("plan_id", "service"))
+
+
+def _service(plan_responses: DataFrame, name: str, schema, latest: DataFrame | None = None) -> DataFrame:
+    rows = (latest if latest is not None else latest_weather_responses(plan_responses)).filter(
+        F.col("service") == name)
     return rows.select("plan_id", F.from_json("payload", schema).alias("doc"))
 
 
-def forecast_panels(plan_responses: DataFrame) -> DataFrame:
+def forecast_panels(plan_responses: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """Day-0 values of each plan's latest usable global forecast."""
     d = F.col("doc.daily")
     sunrise, sunset = _first(d["sunrise"]), _first(d["sunset"])
-    return _service(plan_responses, "forecast", _FORECAST).select(
+    return _service(plan_responses, "forecast", _FORECAST, latest).select(
         "plan_id",
         _first(d["temperature_2m_min"]).alias("temp_min_c"),
         _first(d["temperature_2m_max"]).alias("temp_max_c"),
@@ -75,10 +90,10 @@ def forecast_panels(plan_responses: DataFrame) -> DataFrame:
     )
 
 
-def baseline_panels(plan_responses: DataFrame) -> DataFrame:
+def baseline_panels(plan_responses: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """Same-day-last-year archive values; not a forecast."""
     d = F.col("doc.daily")
-    return _service(plan_responses, "archive", _FORECAST).select(
+    return _service(plan_responses, "archive", _FORECAST, latest).select(
         "plan_id",
         F.try_to_date(_first(d["time"])).alias("baseline_day"),
         _first(d["temperature_2m_min"]).alias("temp_min_c"),
@@ -93,13 +108,13 @@ def baseline_panels(plan_responses: DataFrame) -> DataFrame:
     )
 
 
-def national_panels(plan_responses: DataFrame) -> DataFrame:
+def national_panels(plan_responses: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """Day 0 of the national service forecast; a body without day 0 or rain chance gives no row."""
     day = F.get(F.get(F.col("doc"), 0)["prediccion"]["dia"], 0)
     winds = F.transform(day["viento"], lambda w: F.coalesce(w["velocidad"], F.lit(0.0)))
     top = F.array_max(winds)
     rain = day["probPrecipitacion"]
-    return _service(plan_responses, "national", _NATIONAL).filter(
+    return _service(plan_responses, "national", _NATIONAL, latest).filter(
         day.isNotNull() & (F.coalesce(F.size(rain), F.lit(0)) > 0)
     ).select(
         "plan_id",
@@ -114,10 +129,10 @@ def national_panels(plan_responses: DataFrame) -> DataFrame:
     )
 
 
-def altitude_warnings(plan_responses: DataFrame) -> DataFrame:
+def altitude_warnings(plan_responses: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """Plans whose start is above 1,500 m, with the height in whole metres."""
     e = _first(F.col("doc.results"))["elevation"]
-    return _service(plan_responses, "elevation", _ELEVATION).filter(e > ALTITUDE_WARN_M).select(
+    return _service(plan_responses, "elevation", _ELEVATION, latest).filter(e > ALTITUDE_WARN_M).select(
         "plan_id", e.cast("int").alias("elevation_m"))
 
 
@@ -130,10 +145,11 @@ def resolve_weather(requests: DataFrame, plan_responses: DataFrame,
     def panel(df, tag):
         return df.select("plan_id", F.struct(*[F.col(c) for c in _PANEL_COLS]).alias(tag))
 
-    nat = panel(national_panels(plan_responses), "nat")
-    fc = panel(forecast_panels(plan_responses), "fc")
-    base = panel(baseline_panels(plan_responses), "base")
-    alt = altitude_warnings(plan_responses)
+    latest = cut_lineage(latest_weather_responses(plan_responses))
+    nat = panel(national_panels(plan_responses, latest), "nat")
+    fc = panel(forecast_panels(plan_responses, latest), "fc")
+    base = panel(baseline_panels(plan_responses, latest), "base")
+    alt = altitude_warnings(plan_responses, latest)
     lead = F.datediff(F.col("activity_date"), utc_date(F.col("submitted_at")))
     req = requests.select("plan_id", "activity_date", "submitted_at",
                           F.col("activity_start.lat").alias("lat"),

@@ -14,6 +14,17 @@ from ..operators.broadcast import broadcast_if_small
 
 CYCLING = ("cycling_road", "cycling_gravel", "cycling_mtb")
 ON_FOOT = ("hiking", "trail_running")
+RACKET = ("tennis", "padel")
+# Router profile per activity; activities not listed use the default.
+ROUTING_PROFILES = {
+    "cycling_road": "cycling-road",
+    "cycling_gravel": "cycling-regular",
+    "cycling_mtb": "cycling-mountain",
+    "hiking": "foot-hiking",
+    "trail_running": "foot-hiking",
+    "cultural": "foot-walking",
+}
+DEFAULT_PROFILE = "foot-hiking"
 DEFAULT_TEMP_MAX = 18.0
 DEFAULT_TEMP_MIN = 10.0
 
@@ -24,6 +35,18 @@ def _num(c: str) -> Column:
     return F.when(~F.isnan(x), x)
 
 
+def activity_family(a: Column) -> Column:
+    """'cycling', 'foot', 'racket' or 'other' for an activity column."""
+    return (F.when(a.isin(*CYCLING), F.lit("cycling")).when(a.isin(*ON_FOOT), F.lit("foot"))
+            .when(a.isin(*RACKET), F.lit("racket")).otherwise(F.lit("other")))
+
+
+def routing_profile(a: Column) -> Column:
+    """The router profile used to request a route for an activity."""
+    m = F.create_map(*[F.lit(x) for kv in ROUTING_PROFILES.items() for x in kv])
+    return F.coalesce(F.try_element_at(m, a), F.lit(DEFAULT_PROFILE))
+
+
 def duration_hours(start_s: Column, end_s: Column) -> Column:
     """Same-day duration in hours; zero or negative (overnight) counts as one hour."""
     h = (end_s - start_s) / 3600.0

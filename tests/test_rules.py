@@ -81,3 +81,11 @@ def test_late_headtorch_only_on_foot(spark):
                                 plan("c", end="18:59")], COLS)
     got = {r.plan_id: r.personal for r in rules.equipment_checklist(df, rules.base_checklist(kit)).collect()}
     assert got == {"a": ["kit_boots", "eq_headtorch_late"], "b": ["kit_racket"], "c": ["kit_boots"]}
+
+
+def test_activity_family_and_routing_profile(spark):
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([(a,) for a in ("cycling_gravel", "trail_running", "padel", "cultural", "kayaking")], "a string")
+    got = [(r[0], r[1]) for r in df.select(rules.activity_family(F.col("a")), rules.routing_profile(F.col("a"))).collect()]
+    assert got == [("cycling", "cycling-regular"), ("foot", "foot-hiking"), ("racket", "foot-hiking"),
+                   ("other", "foot-walking"), ("other", "foot-hiking")]

@@ -52,3 +52,26 @@ def test_silver_stream_equals_batch_silver(spark, sf001):
     batch = places.silver_pairs(read_table(spark, sf001, "place_raw"))
     keys = ["ingested_at", "place", "poi"]
     assert rows(got.select(*keys)) == rows(batch.select(*keys))
+
+
+def test_review_stream_matches_batch_and_chains_decisions(spark, sf001):
+    from sendero.plans.audit import audit_chain_verify
+    from sendero.sources.layers import read_layer
+    from sendero.streaming import review
+    out = tempfile.mkdtemp(prefix="review-")
+    clean_dir = os.path.join(out, "events")
+    stages.stage_events_clean_stream(spark, table_path(sf001, "stage_events"), clean_dir)
+    log = read_table(spark, sf001, "audit_log")
+    review.review_status_stream(spark, os.path.join(clean_dir, "clean"), log, os.path.join(out, "review"))
+    got = rows(review.read_status(spark, os.path.join(out, "review")))
+    clean = stages.clean_events(read_table(spark, sf001, "stage_events"))
+    assert got == rows(review.review_status(review.decision_events(clean)))
+    appended = read_layer(spark, os.path.join(out, "review"), "audit")
+    n = appended.count()
+    assert n == review.decision_events(clean).select("event_id").distinct().count()
+    # a restart over the same input adds no audit event
+    review.review_status_stream(spark, os.path.join(clean_dir, "clean"), log, os.path.join(out, "review"))
+    assert read_layer(spark, os.path.join(out, "review"), "audit").count() == n
+    hashed = log.filter("hash is not null").unionByName(appended)
+    found = {r.event_id for r in audit_chain_verify(hashed).filter("finding = 'altered'").collect()}
+    assert not (found & {r.event_id for r in appended.collect()})

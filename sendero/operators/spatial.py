@@ -25,6 +25,10 @@ from pyspark.sql import functions as F
 from ..functions.geo import haversine_km, radius_degrees
 
 
+HOT_CELL_ROWS = 2_000_000
+HOT_CELL_LIMIT = 100_000
+
+
 def _band_cells(band: Column, h: float) -> Column:
     """Number of longitude cells in latitude band ``band`` of height ``h`` degrees."""
     lo = F.lit(-90.0) + band * h
@@ -70,26 +74,36 @@ def point_cells(points: DataFrame, radius_km: float, lat: str = "lat", lon: str
     return p.withColumn("_cell", F.explode(cells))
 
 
-HOT_CELL_ROWS = 2_000_000
-HOT_CELL_LIMIT = 100_000
-
-
-def _hot_cells(f: DataFrame, rows_per_task: int) -> DataFrame | None:
+def _hot_cells(f: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame | None:
     """Cells holding more than ``rows_per_task`` feature rows, with how many pieces to split them into.
 
     There are at most (rows / rows_per_task) such cells, a bound checked
     before the table is broadcast; past ``HOT_CELL_LIMIT`` it is joined
     without a broadcast.
     """
-    hot = (f.groupBy("_band", "_cell").agg(F.count(F.lit(1)).alias("_n"))
+    hot = (f.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
            .filter(F.col("_n") > rows_per_task)
-           .select("_band", "_cell", F.ceil(F.col("_n") / rows_per_task).cast("int").alias("_pieces")))
+           .select(*keys, F.ceil(F.col("_n") / rows_per_task).cast("int").alias("_pieces")))
     n = hot.count()
     if n == 0:
         return None
     return F.broadcast(hot) if n <= HOT_CELL_LIMIT else hot
 
 
+def split_hot_cells(p: DataFrame, f: DataFrame, keys: list[str], rows_per_task: int | None,
+                    f_lat: str, f_lon: str) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Split cells with too many feature rows into pieces; points are copied to every piece."""
+    hot = _hot_cells(f, keys, rows_per_task) if rows_per_task else None
+    if hot is None:
+        return p, f, keys
+    f = f.join(hot, keys, "left").withColumn(
+        "_piece", F.pmod(F.xxhash64(F.col(f_lat), F.col(f_lon)), F.coalesce(F.col("_pieces"), F.lit(1)))
+        .cast("int")).drop("_pieces")
+    p = p.join(hot, keys, "left").withColumn(
+        "_piece", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_pieces"), F.lit(1)) - 1))).drop("_pieces")
+    return p, f, keys + ["_piece"]
+
+
 def within_radius(points: DataFrame, features: DataFrame, radius_km: float,
                   p_lat: str = "lat", p_lon: str = "lon",
                   f_lat: str = "f_lat", f_lon: str = "f_lon",
@@ -103,15 +117,7 @@ def within_radius(points: DataFrame, features: DataFrame, radius_km: float,
     """
     p = point_cells(points, radius_km, p_lat, p_lon)
     f = feature_cells(features, radius_km, f_lat, f_lon)
-    keys = ["_band", "_cell"]
-    hot = _hot_cells(f, rows_per_task) if rows_per_task else None
-    if hot is not None:
-        f = f.join(hot, keys, "left").withColumn(
-            "_piece", F.pmod(F.xxhash64(F.col(f_lat), F.col(f_lon)), F.coalesce(F.col("_pieces"), F.lit(1)))
-            .cast("int")).drop("_pieces")
-        p = p.join(hot, keys, "left").withColumn(
-            "_piece", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_pieces"), F.lit(1)) - 1))).drop("_pieces")
-        keys = keys + ["_piece"]
+    p, f, keys = split_hot_cells(p, f, ["_band", "_cell"], rows_per_task, f_lat, f_lon)
     d = haversine_km(F.col(p_lat), F.col(p_lon), F.col(f_lat), F.col(f_lon))
     return (p.join(f, keys).withColumn("distance_km", d)
             .filter(F.col("distance_km") <= radius_km).drop(*keys))
@@ -119,7 +125,8 @@ def within_radius(points: DataFrame, features: DataFrame, radius_km: float,
 
 def in_box(points: DataFrame, features: DataFrame, half_deg: float,
            p_lat: str = "lat", p_lon: str = "lon",
-           f_lat: str = "f_lat", f_lon: str = "f_lon") -> DataFrame:
+           f_lat: str = "f_lat", f_lon: str = "f_lon",
+           rows_per_task: int | None = HOT_CELL_ROWS) -> DataFrame:
     """Pairs whose feature lies within ±``half_deg`` of the point on both axes (no wrap)."""
     c = 2.0 * half_deg
     la, lo = F.col(p_lat), F.col(p_lon)
@@ -134,4 +141,5 @@ def in_box(points: DataFrame, features: DataFrame, half_deg: float,
          .withColumn("_gx", F.floor(F.col(f_lon) / c).cast("int")))
     inside = (F.col(f_lat).between(la - half_deg, la + half_deg)
               & F.col(f_lon).between(lo - half_deg, lo + half_deg))
-    return p.join(f, ["_gy", "_gx"]).filter(inside).drop("_gy", "_gx")
+    p, f, keys = split_hot_cells(p, f, ["_gy", "_gx"], rows_per_task, f_lat, f_lon)
+    return p.join(f, keys).filter(inside).drop(*keys)

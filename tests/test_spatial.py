@@ -68,3 +68,11 @@ def test_split_hot_cells_give_the_same_pairs(spark):
     plain = {(r.pid, r.fid) for r in within_radius(pts, feats, 8.0, rows_per_task=None).select("pid", "fid").collect()}
     split = {(r.pid, r.fid) for r in within_radius(pts, feats, 8.0, rows_per_task=5).select("pid", "fid").collect()}
     assert split == plain and plain
+
+
+def test_split_hot_box_cells_give_the_same_pairs(spark):
+    pts = _points(spark, _random_rows(200, 7), "lat", "lon")
+    feats = _points(spark, _random_rows(800, 8), "f_lat", "f_lon").withColumnRenamed("pid", "fid")
+    plain = {(r.pid, r.fid) for r in in_box(pts, feats, 0.1, rows_per_task=None).select("pid", "fid").collect()}
+    split = {(r.pid, r.fid) for r in in_box(pts, feats, 0.1, rows_per_task=5).select("pid", "fid").collect()}
+    assert split == plain and plain

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import float_text
 from ..session import cut_lineage
-from . import enrich, rules, transport
+from . import enrich, transport
 from .context import PlanInputs
 from .recommend import recommend
 

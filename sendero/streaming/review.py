@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..plans.audit import AUDIT_COLUMNS, chain_pending
-from ..sources.layers import AUDIT, append_new, ensure_tables, read_layer
+from ..sources.layers import append_new, ensure_tables, read_layer
 from ..session import cut_lineage
 from .common import bucket, read_batches, read_stream, run_available
 from .stages import CLEAN, LATE

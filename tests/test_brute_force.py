@@ -1,7 +1,6 @@
 """Jobs without a SQL statement, compared with plain-Python versions of their rules."""
 
 import duckdb
-import pandas as pd
 
 from sendero.plans import outing_jobs as oj
 from sendero.plans.graph import place_graph_components, place_graph_edges, place_graph_nodes

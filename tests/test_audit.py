@@ -1,6 +1,5 @@
 import hashlib
 
-
 from sendero.functions.canonical_json import canonical_body_text
 from sendero.plans import audit
 

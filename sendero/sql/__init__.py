@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
+"""SQL statements (DuckDB dialect) of what some queries return.
 
 Each ``<name>.sql`` file in this folder computes the same result as the
 query of that name over views named after the raw tables; the test suite
@@ -12,7 +12,7 @@ import os
 _DIR = os.path.dirname(os.path.abspath(__file__))
 
 
-def oracle_queries() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     out = {}
     for f in sorted(os.listdir(_DIR)):
         if f.endswith(".sql"):

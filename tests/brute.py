@@ -1,4 +1,4 @@
-"""Plain-Python statements of some jobs, written from their rules, used as test oracles."""
+"""Plain-Python statements of some jobs, written from their rules, used as expected results in tests."""
 
 from __future__ import annotations
 

@@ -293,17 +293,27 @@ def admin_context(requests, gazetteer, max_km=10.0):
 
 
 def place_facts(requests, geo_features, gazetteer):
-    """History, landscape, points of interest, species and citations per located plan."""
+    """History, landscape, points of interest, species and citations per located plan.
+
+    All radius lookups filter one shared join at the largest radius (10 km),
+    materialised once; only the occurrence box and the address lookup join
+    separately.
+    """
+    from ..session import cut_lineage
+
     pts = distinct_points(plan_points(requests))
-    arts = _per_plan(requests, articles_at(pts, geo_features))
+    shared = cut_lineage(shared_pairs(pts, geo_features, 10.0))
+    arts = _per_plan(requests, articles_at(pts, geo_features, shared=shared))
     l = _lists(requests, {
+        "a": arts.select("plan_id", "pos", "title"),
+        "b": _per_plan(requests, heritage_at(pts, geo_features, shared=shared)).select("plan_id", "pos", "name"),
+        "c": _per_plan(requests, protected_at(pts, geo_features, shared=shared)).select("plan_id", "pos", "name"),
+        "occ": _per_plan(requests, occurrences_at(pts, geo_features)).select("plan_id", "pos", "name"),
+        "obs": _per_plan(requests, observations_at(pts, geo_features, shared=shared)).select("plan_id", "pos", "name"),
         "snip": arts.filter(F.col("extract") != "").select("plan_id", "pos", "extract"),
         "cite": arts.filter(F.col("url") != "").select("plan_id", "pos", "url"),
     })
-    pois = merge_pois(requests, geo_features)
-    species = likely_species(requests, geo_features)
-    admin = admin_context(requests, gazetteer)
-    j = l.join(pois, "plan_id", "left").join(species, "plan_id", "left").join(admin, "plan_id", "left")
+    j = l.join(admin_context(requests, gazetteer), "plan_id", "left")
     third = F.coalesce(F.get(F.col("snip"), 2), F.lit(""))
     admin_c = F.coalesce(F.col("admin"), F.lit(""))
     landscape = py_strip(F.when(admin_c != "", F.concat(admin_c, F.lit(". "), third)).otherwise(third))
@@ -311,7 +321,7 @@ def place_facts(requests, geo_features, gazetteer):
         "plan_id",
         F.array_join(F.slice(F.col("snip"), 1, 2), " ").alias("history"),
         landscape.alias("landscape"),
-        F.col("pois").alias("points_of_interest"),
-        F.col("species").alias("flora_fauna"),
+        merged_pois(F.col("a"), F.col("b"), F.col("c")).alias("points_of_interest"),
+        likely_species_lists(F.col("occ"), F.col("obs")).alias("flora_fauna"),
         F.col("cite").alias("citations"),
     )

@@ -81,6 +81,10 @@ FIRSTS = T.StructType([T.StructField("plan_id", T.StringType()), T.StructField("
                        T.StructField("first_ts", T.TimestampType())])
 
 
+FIRSTS_STORED = T.StructType(FIRSTS.fields + [T.StructField("batch_id", T.LongType()),
+                                              T.StructField("bucket", T.IntegerType())])
+
+
 def readiness(firsts: DataFrame, within_s: int = 600) -> DataFrame:
     """Per plan, when the recommendation inputs and the draft inputs were all present."""
     f = firsts.groupBy("plan_id").agg(*[
@@ -115,14 +119,18 @@ def join_stages_stream(spark: SparkSession, clean_dir: str, out: str, within_s:
     firsts_dir, ready_dir = os.path.join(out, "firsts"), os.path.join(out, "ready")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, firsts_dir, batch_id)
-        touched = batch.select("plan_id").distinct().withColumn("bucket", bucket("plan_id", buckets))
-        buckets_hit = touched.select("bucket").distinct()
-        all_firsts = read_batches(spark, firsts_dir, FIRSTS).withColumn("bucket", bucket("plan_id", buckets))
-        fresh = readiness(all_firsts.join(buckets_hit, "bucket", "left_semi").drop("bucket"), within_s)
-        fresh = fresh.withColumn("bucket", bucket("plan_id", buckets))
-        fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket") \
-            .parquet(ready_dir)
+        keyed = batch.withColumn("bucket", bucket("plan_id", buckets))
+        keyed.write.mode("overwrite").partitionBy("bucket").parquet(
+            os.path.join(firsts_dir, f"batch_id={batch_id}"))
+        # at most ``buckets`` small integers: the buckets this batch touched
+        hit = [r.bucket for r in keyed.select("bucket").distinct().collect()]
+        if not hit:
+            return
+        history = spark.read.schema(FIRSTS_STORED).option("basePath", firsts_dir).parquet(firsts_dir) \
+            .filter(F.col("bucket").isin(hit))
+        fresh = readiness(history.select(*FIRSTS.fieldNames()), within_s)
+        fresh.withColumn("bucket", bucket("plan_id", buckets)).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(ready_dir)
 
     run_available(firsts.writeStream.outputMode("update").foreachBatch(sink), os.path.join(out, "_checkpoint"))
 

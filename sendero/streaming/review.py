@@ -1,6 +1,7 @@
 """Review decisions from the stream: a per-plan status table and chained audit events.
 
-Each micro-batch (1) appends decisions not seen before to a decision log,
+Each micro-batch (1) appends decisions not seen before to a decision log
+(partitioned by plan bucket, so a batch reads only the buckets it touches),
 (2) turns them into audit events chained after each workspace's current
 head and appends those, and (3) recomputes the status of the plans it
 touched and rewrites their bucket partitions of the status table. Event ids
@@ -28,6 +29,7 @@ LOG = T.StructType([
     T.StructField("ts", T.TimestampType()), T.StructField("value", T.StringType()),
     T.StructField("decision", T.StringType()), T.StructField("note", T.StringType()),
 ])
+LOG_STORED = T.StructType(LOG.fields + [T.StructField("bucket", T.IntegerType())])
 FINAL = {"approve": "approved", "reject": "rejected"}
 DEFAULT_CHAIN = "stream"
 
@@ -75,18 +77,24 @@ def review_status_stream(spark: SparkSession, clean_dir: str, audit_log: DataFra
                                 .dropDuplicates(["plan_id", "value", "ts"]))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, log_dir, LOG).select("event_id")
-        new = cut_lineage(batch.dropDuplicates(["event_id"]).join(seen, "event_id", "left_anti"))
+        keyed = batch.dropDuplicates(["event_id"]).withColumn("bucket", bucket("plan_id", buckets))
+        # at most ``buckets`` small integers: the plan buckets this batch touches
+        hit = [r.bucket for r in keyed.select("bucket").distinct().collect()]
+        if not hit:
+            return
+
+        def log_of_hit():
+            return read_batches(spark, log_dir, LOG_STORED).filter(F.col("bucket").isin(hit))
+
+        new = cut_lineage(keyed.join(log_of_hit().select("event_id"), "event_id", "left_anti"))
         if new.isEmpty():
             return
-        new.write.mode("append").parquet(log_dir)
+        new.write.mode("append").partitionBy("bucket").parquet(log_dir)
         existing = audit_log.select(*AUDIT_COLUMNS).unionByName(read_layer(spark, out, "audit").select(*AUDIT_COLUMNS))
-        pending = as_audit_events(new, plan_chains)
+        pending = as_audit_events(new.drop("bucket"), plan_chains)
         chained = chain_pending(existing.filter(F.col("hash").isNotNull()).unionByName(pending))
         append_new(cut_lineage(chained), out, "audit", ["event_id"])
-        hit = new.select(bucket("plan_id", buckets).alias("bucket")).distinct()
-        log = read_batches(spark, log_dir, LOG).withColumn("bucket", bucket("plan_id", buckets))
-        fresh = review_status(log.join(hit, "bucket", "left_semi").drop("bucket"))
+        fresh = review_status(log_of_hit().drop("bucket"))
         fresh = cut_lineage(fresh.withColumn("bucket", bucket("plan_id", buckets)))
         fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket") \
             .parquet(status_dir)

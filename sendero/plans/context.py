@@ -44,6 +44,10 @@ class PlanInputs:
     def routes(self) -> DataFrame:
         return resolve_route(self.requests, self.tracks, self.routed, self.t.plan_responses)
 
+    def share_routes(self) -> None:
+        """Materialise the routes once, for jobs that read them in several places."""
+        self.__dict__["routes"] = cut_lineage(self.routes)
+
     @cached_property
     def weather(self) -> DataFrame:
         return resolve_weather(self.requests, self.t.plan_responses)

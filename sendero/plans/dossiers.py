@@ -44,6 +44,7 @@ class PlanBundle:
 def plan_bundle(p: PlanInputs) -> PlanBundle:
     t = p.t
     req = p.requests
+    p.share_routes()
     pts = enrich.distinct_points(enrich.plan_points(req))
     shared = cut_lineage(enrich.shared_pairs(pts, t.geo_features, 10.0))
 

@@ -29,18 +29,28 @@ def fmt_fixed(x: Column, dp: int) -> Column:
 
 
 def float_text(x: Column) -> Column:
-    """Python's ``str(float)`` for ordinary magnitudes: shortest round-trip text.
+    """Python's ``str(float)``: the shortest round-trip digits, written as Python writes them.
 
-    Spark's double-to-string cast gives the same digits; only its scientific
-    form for very small or very large values is rewritten to Python's.
+    Spark's double-to-string cast gives the same digits, but switches to
+    scientific notation outside [1e-3, 1e7); Python does so outside
+    [1e-4, 1e16) and writes the exponent as ``e-05`` / ``e+16``.
     """
     s = x.cast("string")
-    return F.when(s.contains("E"), _sci_to_python(s)).otherwise(s)
-
-
-def _sci_to_python(s: Column) -> Column:
-    mant = F.regexp_extract(s, r"^(-?[0-9.]+)E", 1)
+    sci = s.contains("E")
+    mant = F.regexp_extract(s, r"^-?([0-9.]+)E", 1)
     exp = F.regexp_extract(s, r"E(-?[0-9]+)$", 1).cast("int")
-    mant = F.regexp_replace(mant, r"\.0$", "")
-    sign = F.when(exp < 0, F.lit("-")).otherwise(F.lit("+"))
-    return F.concat(mant, F.lit("e"), sign, F.lpad(F.abs(exp).cast("string"), 2, "0"))
+    sign = F.when(s.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    digits = F.regexp_replace(F.regexp_replace(mant, r"\.", ""), "0+$", "")
+    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    int_len = exp + 1
+    whole = F.when(F.length(digits) <= int_len,
+                   F.concat(sign, F.rpad(digits, int_len, "0"), F.lit(".0"))).otherwise(
+        F.concat(sign, F.substring(digits, F.lit(1), int_len), F.lit("."), F.substring(digits, int_len + 1, 1 << 20)))
+    mant_py = F.regexp_replace(F.regexp_extract(s, r"^(-?[0-9.]+)E", 1), r"\.0$", "")
+    exp_py = F.concat(mant_py, F.lit("e"), F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
+                      F.lpad(F.abs(exp).cast("string"), 2, "0"))
+    return (F.when(~sci, s)
+            .when((exp >= -4) & (exp < 0), small)
+            .when((exp >= 0) & (exp < 16), whole)
+            .otherwise(exp_py))

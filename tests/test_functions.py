@@ -36,7 +36,8 @@ def test_fixed_format_is_half_even_on_the_double(spark):
 
 
 def test_float_text_matches_python(spark):
-    xs = (40.5, -3.0, 2.5, 1.0, 0.1, 179.99)
+    xs = (40.5, -3.0, 2.5, 1.0, 0.1, 179.99, -0.00067, 0.0001, 1e-05, -1.5e-07, 12345678.9, 1e7,
+          1e16, 2.5e20, 0.0, -0.0, 123456.0)
     df = spark.createDataFrame([(x,) for x in xs], "x double")
     assert [r[0] for r in df.select(float_text(F.col("x"))).collect()] == [str(x) for x in xs]
 

@@ -58,8 +58,9 @@ def refresh_places(spark: SparkSession, store: str, audit_log: DataFrame, fetch_
     cands = places.demand_candidates(audit_log, F.lit(as_of).cast("timestamp")).observe(
         obs, F.count(F.lit(1)).alias("n"))
     seeds = places.merge_seeds(places.static_seeds(spark), cands)
-    seeds.write.mode("overwrite").parquet(f"{store}/seeds/ingested_at={run_ts}")
-    seeds = spark.read.parquet(f"{store}/seeds/ingested_at={run_ts}")
+    run_dir = run_ts.replace(":", "")
+    seeds.write.mode("overwrite").parquet(f"{store}/seeds/run={run_dir}")
+    seeds = spark.read.parquet(f"{store}/seeds/run={run_dir}")
     demand = obs.get.get("n", 0)
     raw = ingest_raw(seeds, fetch_factory, run_ts, pause_s=pause_s)
     append_new(raw, store, "bronze", ["ingested_at", "place", "source"])
@@ -73,7 +74,7 @@ def refresh_places(spark: SparkSession, store: str, audit_log: DataFrame, fetch_
         base = spark.read.parquet(f"{store}/vectors")
     fresh = gold_vectors(gold, encoder_factory, run_ts)
     snapshot = vectors.upsert_vectors(base, fresh) if base is not None else fresh
-    snapshot = vectors.write_snapshot(snapshot, f"{store}/vectors_{run_ts.replace(':', '')}")
+    snapshot = vectors.write_snapshot(snapshot, f"{store}/vectors_{run_dir}")
     return refresh_summary(spark, seeds, demand, run, gold, snapshot)
 
 

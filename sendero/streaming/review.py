@@ -58,7 +58,8 @@ def review_status(log: DataFrame) -> DataFrame:
 
 def as_audit_events(new: DataFrame, plan_chains: DataFrame) -> DataFrame:
     """Pending audit rows (no hash yet) for new decisions, in each plan's workspace chain."""
-    ts_text = F.concat(F.date_format(F.col("ts"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
+    utc_wall = F.to_utc_timestamp(F.col("ts"), F.current_timezone())  # rendered below as UTC wall time
+    ts_text = F.concat(F.date_format(utc_wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
     payload = F.to_json(F.struct(F.coalesce(F.col("note"), F.lit("")).alias("note")))
     return new.join(plan_chains, "plan_id", "left").select(
         F.coalesce(F.col("chain_id"), F.lit(DEFAULT_CHAIN)).alias("chain_id"), "event_id",

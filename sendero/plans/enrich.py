@@ -243,12 +243,18 @@ def likely_species(requests, geo_features):
 
 
 def merge_pois(requests, geo_features):
-    """Article titles, then heritage names, then protected areas not yet listed."""
+    """Article titles, then heritage names, then protected areas not yet listed.
+
+    The three lookups filter one shared join at their common radius (8 km).
+    """
+    from ..session import cut_lineage
+
     pts = distinct_points(plan_points(requests))
+    shared = cut_lineage(shared_pairs(pts, geo_features, 8.0))
     l = _lists(requests, {
-        "a": _per_plan(requests, articles_at(pts, geo_features)).select("plan_id", "pos", "title"),
-        "b": _per_plan(requests, heritage_at(pts, geo_features)).select("plan_id", "pos", "name"),
-        "c": _per_plan(requests, protected_at(pts, geo_features)).select("plan_id", "pos", "name"),
+        "a": _per_plan(requests, articles_at(pts, geo_features, shared=shared)).select("plan_id", "pos", "title"),
+        "b": _per_plan(requests, heritage_at(pts, geo_features, shared=shared)).select("plan_id", "pos", "name"),
+        "c": _per_plan(requests, protected_at(pts, geo_features, shared=shared)).select("plan_id", "pos", "name"),
     })
     return l.select("plan_id", merged_pois(F.col("a"), F.col("b"), F.col("c")).alias("pois"))
 

@@ -68,12 +68,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint location for a job's own tables."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = tempfile.mkdtemp(prefix=f"{name}-", dir=base if os.path.isdir(base) else None)
-    return path
+    """A fresh folder for a job's own tables, below the shared checkpoint folder on whatever file system."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 _SHIPPED: set[str] = set()

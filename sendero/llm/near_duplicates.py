@@ -159,13 +159,18 @@ def confirmed_pairs(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
             .filter(100 * F.col("shared") >= SIMILARITY * (F.col("both") - F.col("shared"))).select("a", "b"))
 
 
-def _compare(ids: np.ndarray, roots: np.ndarray, blocks: np.ndarray, sizes: np.ndarray, registers: np.ndarray) -> list[np.ndarray]:
-    """Pairs inside one group that are not connected yet and look similar enough."""
-    found = []
-    used = registers > 0
+def _compare(key: int, ids: np.ndarray, roots: np.ndarray, blocks: np.ndarray, sizes: np.ndarray,
+             registers: np.ndarray) -> list[np.ndarray]:
+    """Pairs inside one group that are not connected yet and look similar enough.
+
+    Documents may share several bands; the first of those is the one that compares them.
+    """
+    found, used, keys = [], registers > 0, band_keys(registers).view(np.int64)
+    band = int(np.argmax(keys[0] == key))
     two_blocks = blocks.min() != blocks.max()
     for i in range(len(ids)):
         others = np.flatnonzero((roots != roots[i]) & (ids > ids[i]) & ((blocks != blocks[i]) | (not two_blocks)))
+        others = others[(keys[others] == keys[i]).argmax(axis=1) == band]
         if len(others):
             equal = ((registers[others] == registers[i]) & used[i]).sum(axis=1)
             either = (used[others] | used[i]).sum(axis=1)
@@ -189,7 +194,7 @@ def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for start, end in zip(starts, [*starts[1:], len(ids)]):
             own = slice(start, end)
             if end - start > 1:
-                found += _compare(ids[own], roots[own], blocks[own], sizes[own], registers[own])
+                found += _compare(keys[0, start], ids[own], roots[own], blocks[own], sizes[own], registers[own])
         return pa.RecordBatch.from_arrays(list(map(pa.array, np.unique(np.concatenate(found, axis=1), axis=1))), names=["a", "b"])
 
     for batch in batches:

@@ -76,13 +76,28 @@ def _fold_chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield out[list(AUDIT_COLUMNS)]
 
 
-def chain_pending(audit: DataFrame) -> DataFrame:
-    """Hash the not-yet-chained events of each chain after its current head."""
+def appended_tips(stored: DataFrame) -> DataFrame:
+    """Last row of each chain in the rows that earlier appends stored: no other row links to it."""
+    linked = stored.select("chain_id", F.col("prev_hash").alias("hash")).distinct()
+    tips = stored.join(linked, ["chain_id", "hash"], "left_anti")
+    return tips.groupBy("chain_id").agg(F.max("hash").alias("tip"))
+
+
+def chain_pending(audit: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Hash the not-yet-chained events of each chain after its current head.
+
+    ``stored`` holds what earlier appends added to the log. A chain goes on after its last
+    stored row, whatever the times of later events, and events stored already are left out.
+    """
     ship_package()
     pending = audit.filter(F.col("hash").isNull()).groupBy("event_id").agg(
         F.min(F.struct(*[c for c in AUDIT_COLUMNS if c not in ("event_id", "prev_hash", "hash")])).alias("r")
     ).select("event_id", "r.*")
     heads = chain_head(audit).select("chain_id", "head_hash")
+    if stored is not None:
+        pending = pending.join(stored.select("event_id"), "event_id", "left_anti")
+        heads = heads.join(appended_tips(stored), "chain_id", "left").select(
+            "chain_id", F.coalesce("tip", "head_hash").alias("head_hash"))
     rows = pending.join(heads, "chain_id", "left").withColumn(
         "head_hash", F.coalesce(F.col("head_hash"), F.lit("")))
     rows = rows.withColumn("body", body_of(rows)).withColumn("_t", iso_instant(F.col("ts")))

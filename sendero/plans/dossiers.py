@@ -23,9 +23,9 @@ from .recommend import recommend
 # English names of the interface languages, used in the narrative language instruction.
 LANGUAGE_NAMES = {"en": "English", "de": "German", "fr": "French", "es": "Spanish", "it": "Italian",
                   "pl": "Polish", "ro": "Romanian", "nl": "Dutch", "pt": "Portuguese", "el": "Greek"}
-NARRATIVE_SYSTEM = ("You are a guide for outdoor and cultural outings. Using only the facts given, "
-                    "write two short paragraphs about the place: history, landscape and nature. "
-                    "Add nothing that is not in the facts.")
+LEAFLET_TASK = ("Task: the scenery text of a printed outing leaflet, 90 to 140 words, plain prose without headings. "
+                "Source: the JSON record in the message; leave out whatever it does not state, and omit empty entries. "
+                "Output language: ")
 DISCLAIMER = ("Planning aid only: check conditions, access rules and forecasts on the day; "
               "the organiser remains responsible for safety.")
 
@@ -145,7 +145,7 @@ def stage_events(b: PlanBundle, decisions: DataFrame | None = None) -> DataFrame
         msg("culture", b.facts, F.to_json(F.struct(F.size("points_of_interest").alias("pois"),
                                                    F.size("flora_fauna").alias("species")))),
         msg("transport", modes, F.to_json(F.struct(F.transform("m", lambda x: x["mode"]).alias("modes")))),
-        msg("recommend", rec.filter(F.size("rationale") == 0), F.to_json(F.struct(F.size("flags").alias("flags")))),
+        msg("recommend", rec, F.to_json(F.struct(F.size("flags").alias("flags")))),
         msg("recommend_error", rec.filter(F.size("rationale") > 0),
             F.to_json(F.struct(F.get(F.col("rationale"), 0).alias("reason")))),
         msg("compose", b.requests, F.to_json(F.struct(F.lit("draft").alias("status")))),
@@ -159,26 +159,15 @@ def stage_events(b: PlanBundle, decisions: DataFrame | None = None) -> DataFrame
 
 
 def grounding_prompts(b: PlanBundle) -> DataFrame:
-    """Narrative prompt per plan: system text (with language instruction) and the facts."""
-    f = b.requests.select("plan_id", "lang", "activity_start").join(b.facts, "plan_id", "left")
-    lines = F.array_compact(F.array(
-        F.when(F.col("history") != "", F.concat(F.lit("History and context: "), F.col("history"))),
-        F.when(F.col("landscape") != "", F.concat(F.lit("Landscape: "), F.col("landscape"))),
-        F.when(F.size("points_of_interest") > 0, F.concat(F.lit("Points of interest: "),
-                                                          F.array_join(F.slice("points_of_interest", 1, 6), ", "))),
-        F.when(F.size("flora_fauna") > 0, F.concat(F.lit("Likely species nearby: "),
-                                                   F.array_join(F.slice("flora_fauna", 1, 6), ", "))),
-    ))
-    label = F.coalesce(F.nullif(F.col("activity_start.label"), F.lit("")), F.lit("the start point"))
-    grounding = F.when(F.col("history").isNull(), F.concat(F.lit("Activity near "), label, F.lit(".")))\
-        .otherwise(F.array_join(lines, "\n"))
+    """Leaflet prompt per plan: the task with its output language, and a JSON record of what is known."""
+    f = b.requests.select("plan_id", "lang", "activity_type", "activity_start").join(b.facts, "plan_id", "left")
     names = F.create_map(*[F.lit(x) for kv in LANGUAGE_NAMES.items() for x in kv])
-    lang_name = F.coalesce(F.try_element_at(names, F.col("lang")), F.lit("English"))
-    instruction = F.when(F.col("lang") == "en", F.lit("")).otherwise(
-        F.concat(F.lit(" Write the whole answer in "), lang_name, F.lit(" and do not mix languages.")))
-    return f.select("plan_id", "lang",
-                    F.concat(F.lit(NARRATIVE_SYSTEM), instruction).alias("system"),
-                    F.concat(F.lit("Facts:\n"), grounding, F.lit("\n\nWrite the narrative now.")).alias("prompt"))
+    language = F.coalesce(F.try_element_at(names, F.col("lang")), F.lit("English"))
+    record = F.to_json(F.struct(
+        F.col("activity_start.label").alias("start"), F.col("activity_type").alias("outing"),
+        F.nullif("history", F.lit("")).alias("past"), F.nullif("landscape", F.lit("")).alias("terrain"),
+        F.slice("points_of_interest", 1, 8).alias("sights"), F.slice("flora_fauna", 1, 8).alias("wildlife")))
+    return f.select("plan_id", "lang", F.concat(F.lit(LEAFLET_TASK), language).alias("system"), record.alias("prompt"))
 
 
 def dossier_documents(dossiers: DataFrame, approved: DataFrame) -> DataFrame:

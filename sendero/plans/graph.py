@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.components import component_roots
 from ..operators.ranking import top_k
-from ..session import cut_lineage
 from .places import GEOSEARCH, extracted_names
 
 
@@ -39,31 +39,17 @@ def related_pois(nodes: DataFrame, edges: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select(F.col("src").alias("place"), F.col("rank").cast("int").alias("rank"), F.col("dst").alias("poi"))
 
 
-def place_graph_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected components of places through shared names (min-label propagation).
+def place_graph_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Connected components of places through shared names, labelled by their smallest place.
 
-    Each round gives every name the smallest label of its places and every
-    place the smallest label of its names; rounds stop when no label changes.
-    Lineage is cut every third round in the shared checkpoint folder.
+    Places and names are told apart by a prefix, so that a place and a point of interest
+    of one name are two nodes, and a component's smallest node is a place.
     """
     places = nodes.filter(F.col("label") == "Place").select(F.col("name").alias("place")).distinct()
-    links = edges.select(F.col("src").alias("place"), F.col("dst").alias("node")).distinct()
-    links = cut_lineage(links.join(places, "place", "left_semi"))
-    labels = cut_lineage(places.withColumn("comp", F.col("place")))
-    for i in range(max_rounds):
-        node_min = links.join(labels, "place").groupBy("node").agg(F.min("comp").alias("ncomp"))
-        via = links.join(node_min, "node").groupBy("place").agg(F.min("ncomp").alias("via"))
-        nxt = labels.join(via, "place", "left").select(
-            "place", F.least(F.col("comp"), F.coalesce(F.col("via"), F.col("comp"))).alias("comp"),
-            (F.coalesce(F.col("via"), F.col("comp")) < F.col("comp")).alias("_changed"))
-        if i % 3 != 2:
-            labels = nxt.drop("_changed")
-            continue
-        # every third round: cut lineage and stop once a round changed nothing
-        nxt = cut_lineage(nxt)
-        changed = not nxt.filter("_changed").isEmpty()
-        labels = nxt.drop("_changed")
-        if not changed:
-            break
-    sizes = labels.groupBy("comp").agg(F.count(F.lit(1)).alias("places"))
-    return labels.join(sizes, "comp").select("place", F.col("comp").alias("component"), "places")
+    linked = edges.join(places, edges["src"] == places["place"], "left_semi")
+    links = linked.select(F.concat(F.lit("0"), "src").alias("a"), F.concat(F.lit("1"), "dst").alias("b"))
+    roots = component_roots(links, "a", "b").filter(F.col("node").startswith("0"))
+    roots = roots.select(F.expr("substring(node, 2)").alias("place"), F.expr("substring(root, 2)").alias("root"))
+    labels = places.join(roots, "place", "left").select("place", F.coalesce("root", "place").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("places"))
+    return labels.join(sizes, "component").select("place", "component", "places")

@@ -15,6 +15,7 @@ from ..functions.dates import parse_clock, parse_iso_date, utc_date
 from ..functions.geo import is_unresolved, make_point, zero_point
 from ..functions.names import match_key
 from ..functions.text import is_blank, py_strip
+from .responses import valid_json
 
 # The ten supported activities, in catalogue order.
 ACTIVITIES = (
@@ -59,7 +60,7 @@ def parse_replies(outing_requests: DataFrame) -> DataFrame:
     s = s.withColumn("_s", F.when(F.col("_s").endswith("```"), F.substring(F.col("_s"), F.lit(1), F.length("_s") - 3))
                      .otherwise(F.col("_s")))
     s = s.withColumn("_text", py_strip(F.col("_s")))
-    s = s.withColumn("_ok", F.coalesce(F.col("_text").startswith("{") & F.try_parse_json("_text").isNotNull(),
+    s = s.withColumn("_ok", F.coalesce(F.col("_text").startswith("{") & valid_json(F.col("_text")),
                                        F.lit(False)))
     s = s.withColumn("_doc", F.when(F.col("_ok"), F.from_json("_text", _REPLY_SCHEMA)))
     return s.select("plan_id", "submitted_at", F.col("_ok").alias("parsed"),

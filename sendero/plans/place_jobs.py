@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import iso_instant
-from ..session import scratch_path
+from ..session import cut_lineage, scratch_path
+from ..sources.layers import append_new, ensure_tables, read_layer
 from ..tables import Tables
 from . import audit, places
 
@@ -23,9 +24,12 @@ def run_occurrence_pois(spark: SparkSession, root: str) -> DataFrame:
     return places.occurrence_pois(Tables(spark, root).place_raw)
 
 
-def run_silver_curate_run(spark: SparkSession, root: str) -> DataFrame:
-    """Every run curated: equal to ``silver_curate_run`` for each distinct ``ingested_at``, unioned."""
-    return places.silver_pairs(Tables(spark, root).place_raw)
+def run_silver_curate_run(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Curate every run and append its pairs to silver; a replayed run adds nothing."""
+    store = store or scratch_path(spark, "places")
+    pairs = cut_lineage(places.silver_pairs(Tables(spark, root).place_raw))
+    append_new(pairs, store, "silver", ["ingested_at", "place", "poi"])
+    return read_layer(spark, store, "silver").select(*pairs.columns)
 
 
 def run_weekly_place_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -85,11 +89,11 @@ def run_chain_head(spark: SparkSession, root: str) -> DataFrame:
 def run_audit_chain_append(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Chain pending events and append them to an audit layer in ``store``."""
     store = store or scratch_path(spark, "audit")
-    chained = audit.chain_pending(Tables(spark, root).audit_log)
-    path = f"{store}/chained"
-    chained.write.mode("overwrite").parquet(path)
-    audit.append_audit(spark.read.parquet(path), store)
-    return spark.read.parquet(path)
+    log = Tables(spark, root).audit_log
+    ensure_tables(spark, store, ("audit",))
+    stored = audit.append_audit(cut_lineage(audit.chain_pending(log, read_layer(spark, store, "audit"))), store)
+    pending = log.filter(F.col("hash").isNull()).select("event_id").distinct()
+    return stored.join(pending, "event_id", "left_semi").select(*audit.AUDIT_COLUMNS)
 
 
 def run_audit_chain_verify(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import iso_instant
+from ..session import cut_lineage
 from ..sources.layers import append_new, ensure_tables, read_layer, write_layer
 from .responses import valid_json
 
@@ -134,7 +135,7 @@ def weekly_refresh(bronze: DataFrame, store: str) -> DataFrame:
     """
     spark = bronze.sparkSession
     ensure_tables(spark, store, ("silver", "gold"))
-    pairs = silver_pairs(bronze)
+    pairs = cut_lineage(silver_pairs(bronze))
     append_new(pairs, store, "silver", ["ingested_at", "place", "poi"])
     silver = read_layer(spark, store, "silver")
     gold = gold_places(silver)
@@ -147,11 +148,9 @@ def full_rebuild(bronze: DataFrame, store: str) -> DataFrame:
     """Replace silver with the full geosearch rebuild and rebuild gold from it."""
     spark = bronze.sparkSession
     ensure_tables(spark, store, ("silver", "gold"))
-    silver = full_rebuild_silver(bronze)
-    if not silver.isEmpty():
-        silver.write.mode("overwrite").parquet(f"{store}/silver_full")
-        write_layer(gold_places(spark.read.parquet(f"{store}/silver_full")), store, "gold", "overwrite")
-        return spark.read.parquet(f"{store}/silver_full")
+    silver = cut_lineage(full_rebuild_silver(bronze))
+    if write_layer(silver, store, "silver", "overwrite"):
+        write_layer(cut_lineage(gold_places(read_layer(spark, store, "silver"))), store, "gold", "overwrite")
     return silver
 
 

@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MARK = "~end of text~"
+
 
 def valid_json(payload: Column) -> Column:
-    return F.try_parse_json(payload).isNotNull()
+    """Whether a text is one JSON value and nothing else.
+
+    The parser stops after the first value, so the text is put into a list before a mark:
+    only if the mark is the second item did the text end where its first value does.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f', "{_MARK}"]')))
+    return F.coalesce(F.try_variant_get(listed, "$[1]", "string") == _MARK, F.lit(False))
 
 
 def latest_usable(responses: DataFrame, extra: Column | None = None, keep=("payload",),

@@ -1,10 +1,10 @@
 """Review decisions from the stream: a per-plan status table and chained audit events.
 
-Each micro-batch (1) appends decisions not seen before to a decision log
-(partitioned by plan bucket, so a batch reads only the buckets it touches),
-(2) turns them into audit events chained after each workspace's current
-head and appends those, and (3) recomputes the status of the plans it
-touched and rewrites their bucket partitions of the status table. Event ids
+Each micro-batch (1) turns decisions not seen before into audit events chained
+after each workspace's current head and appends those, (2) recomputes the status
+of the plans it touched and rewrites their bucket partitions of the status table,
+and (3) appends the decisions to a log that is partitioned by plan bucket, so a
+batch reads only the buckets it touches. Event ids
 are derived from the message itself, so a redelivered decision is
 recognised and adds nothing.
 """
@@ -90,15 +90,18 @@ def review_status_stream(spark: SparkSession, clean_dir: str, audit_log: DataFra
         new = cut_lineage(keyed.join(log_of_hit().select("event_id"), "event_id", "left_anti"))
         if new.isEmpty():
             return
-        new.write.mode("append").partitionBy("bucket").parquet(log_dir)
-        existing = audit_log.select(*AUDIT_COLUMNS).unionByName(read_layer(spark, out, "audit").select(*AUDIT_COLUMNS))
+        # The log is written last: a batch that stopped on the way is taken as new again, and its
+        # audit events and status rows, found in place, change nothing.
+        stored = read_layer(spark, out, "audit").select(*AUDIT_COLUMNS)
         pending = as_audit_events(new.drop("bucket"), plan_chains)
-        chained = chain_pending(existing.filter(F.col("hash").isNotNull()).unionByName(pending))
-        append_new(cut_lineage(chained), out, "audit", ["event_id"])
-        fresh = review_status(log_of_hit().drop("bucket"))
+        hashed = audit_log.select(*AUDIT_COLUMNS).filter(F.col("hash").isNotNull())
+        append_new(cut_lineage(chain_pending(hashed.unionByName(pending), stored)), out, "audit", ["event_id"])
+        fields = LOG.fieldNames()
+        fresh = review_status(log_of_hit().select(*fields).unionByName(new.select(*fields)))
         fresh = cut_lineage(fresh.withColumn("bucket", bucket("plan_id", buckets)))
         fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket") \
             .parquet(status_dir)
+        new.write.mode("append").partitionBy("bucket").parquet(log_dir)
 
     run_available(decisions.writeStream.foreachBatch(sink), os.path.join(out, "_checkpoint"))
 

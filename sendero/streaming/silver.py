@@ -24,8 +24,8 @@ def silver_stream(spark: SparkSession, source: str, store: str) -> None:
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         pairs = cut_lineage(silver_pairs(batch))
-        if append_new(pairs, store, "silver", ["ingested_at", "place", "poi"]):
-            gold = cut_lineage(gold_places(read_layer(spark, store, "silver")))
-            write_layer(gold, store, "gold", "overwrite")
+        append_new(pairs, store, "silver", ["ingested_at", "place", "poi"])
+        # also when nothing was new: an earlier try may have stopped between the two tables
+        write_layer(cut_lineage(gold_places(read_layer(spark, store, "silver"))), store, "gold", "overwrite")
 
     run_available(bronze.writeStream.foreachBatch(sink), os.path.join(store, "_checkpoint"))

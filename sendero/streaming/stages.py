@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import cut_lineage
 from .common import bucket, read_batches, read_stream, run_available, write_batch
 
 # Stages the planning service publishes, in pipeline order.
@@ -46,24 +47,34 @@ def clean_events(stage_events: DataFrame) -> DataFrame:
     return p.filter(F.col("reason").isNull()).select("plan_id", "stage", "ts", "value")
 
 
-def stage_events_clean_stream(spark: SparkSession, source: str, out: str, late: str = LATE) -> None:
-    """Stream job: dedupe within the watermark, split valid and quarantined rows, write both.
+def _unseen(batch: DataFrame, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """Rows of a batch that no earlier batch wrote, looked up in the stored rows of the batch's own days."""
+    days = [r.day for r in batch.select("day").distinct().collect()]
+    if not days:
+        return batch
+    stored = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("day", T.StringType())])
+    known = read_batches(batch.sparkSession, path, stored).filter(F.col("day").isin(days) & (F.col("batch_id") != batch_id))
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in ("day", *schema.fieldNames())]
+    return batch.alias("new").join(known.alias("old"), same, "left_anti")
 
-    Each micro-batch is written under its batch id, so a batch replayed after
-    a failure overwrites its own output and the checkpoint makes restarts
-    resume without losing or repeating rows.
+
+def stage_events_clean_stream(spark: SparkSession, source: str, out: str) -> None:
+    """Stream job: drop redeliveries, split valid and quarantined rows, write both.
+
+    A message may arrive any time late. Redeliveries are recognised in the stored rows of
+    the same day, so nothing is kept in memory between batches and no late message is lost.
+    Each micro-batch is written under its batch id, so a batch replayed after a failure
+    overwrites its own output and restarts neither lose nor repeat rows.
     """
-    events = (read_stream(spark, source, RAW).withWatermark("ts", late)
-              .dropDuplicates(["topic", "value", "ts"]))
-    parsed = parse_topic(events)
+    parsed = parse_topic(read_stream(spark, source, RAW))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_batch(batch.filter(F.col("reason").isNull()).select(*CLEAN.fieldNames()),
-                    os.path.join(out, "clean"), batch_id)
-        write_batch(batch.filter(F.col("reason").isNotNull()).select(*QUARANTINE.fieldNames()),
-                    os.path.join(out, "quarantine"), batch_id)
-        batch.unpersist()
+        rows = cut_lineage(batch.dropDuplicates(["topic", "value", "ts"])
+                           .withColumn("day", F.coalesce(F.date_format("ts", "yyyyMMdd"), F.lit("none"))))
+        for name, schema, part in (("clean", CLEAN, F.col("reason").isNull()), ("quarantine", QUARANTINE, F.col("reason").isNotNull())):
+            path = os.path.join(out, name)
+            new = _unseen(rows.filter(part).select("day", *schema.fieldNames()), path, schema, batch_id)
+            write_batch(new, path, batch_id, "day")
 
     run_available(parsed.writeStream.foreachBatch(sink), os.path.join(out, "_checkpoint"))
 

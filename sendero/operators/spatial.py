@@ -23,10 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geo import haversine_km, radius_degrees
+from ..session import cut_lineage
 
-
-HOT_CELL_ROWS = 2_000_000
-HOT_CELL_LIMIT = 100_000
+ROWS_PER_TASK = 2_000_000
+PAIRS_PER_TASK = 500_000_000
 
 
 def _band_cells(band: Column, h: float) -> Column:
@@ -74,31 +74,31 @@ def point_cells(points: DataFrame, radius_km: float, lat: str = "lat", lon: str
     return p.withColumn("_cell", F.explode(cells))
 
 
-def _hot_cells(f: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame | None:
-    """Cells holding more than ``rows_per_task`` feature rows, with how many pieces to split them into.
+def _hot_cells(p: DataFrame, f: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame:
+    """Cells with too much work for one task, and into how many pieces to split their features.
+
+    Both the feature rows and the pairs of point and feature count as work. The cells are
+    written once, so that the planner knows the size of the table when it joins it.
+    """
+    held = f.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    asked = p.groupBy(*keys).agg(F.count(F.lit(1)).alias("_p"))
+    wanted = F.greatest(F.col("_n") / rows_per_task, F.col("_n") * F.col("_p") / PAIRS_PER_TASK)
+    pieces = F.least(F.col("_n"), F.ceil(wanted)).cast("int")
+    return cut_lineage(held.join(asked, keys).select(*keys, pieces.alias("_pieces")).filter("_pieces > 1"))
+
+
+def split_hot_cells(p: DataFrame, f: DataFrame, keys: list[str],
+                    rows_per_task: int | None) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Split cells with too much work into pieces; points are copied to every piece.
 
-    There are at most (rows / rows_per_task) such cells, a bound checked
-    before the table is broadcast; past ``HOT_CELL_LIMIT`` it is joined
-    without a broadcast.
+    A feature's piece follows from the whole row, so features at one position spread too.
     """
-    hot = (f.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-           .filter(F.col("_n") > rows_per_task)
-           .select(*keys, F.ceil(F.col("_n") / rows_per_task).cast("int").alias("_pieces")))
-    n = hot.count()
-    if n == 0:
-        return None
-    return F.broadcast(hot) if n <= HOT_CELL_LIMIT else hot
-
-
-def split_hot_cells(p: DataFrame, f: DataFrame, keys: list[str], rows_per_task: int | None,
-                    f_lat: str, f_lon: str) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Split cells with too many feature rows into pieces; points are copied to every piece."""
-    hot = _hot_cells(f, keys, rows_per_task) if rows_per_task else None
-    if hot is None:
+    hot = _hot_cells(p, f, keys, rows_per_task) if rows_per_task else None
+    if hot is None or hot.isEmpty():
         return p, f, keys
+    hashable = [c for c, kind in f.dtypes if "map<" not in kind]
     f = f.join(hot, keys, "left").withColumn(
-        "_piece", F.pmod(F.xxhash64(F.col(f_lat), F.col(f_lon)), F.coalesce(F.col("_pieces"), F.lit(1)))
-        .cast("int")).drop("_pieces")
+        "_piece", F.pmod(F.xxhash64(*hashable), F.coalesce(F.col("_pieces"), F.lit(1))).cast("int")).drop("_pieces")
     p = p.join(hot, keys, "left").withColumn(
         "_piece", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_pieces"), F.lit(1)) - 1))).drop("_pieces")
     return p, f, keys + ["_piece"]
@@ -107,17 +107,17 @@ def split_hot_cells(p: DataFrame, f: DataFrame, keys: list[str], rows_per_task:
 def within_radius(points: DataFrame, features: DataFrame, radius_km: float,
                   p_lat: str = "lat", p_lon: str = "lon",
                   f_lat: str = "f_lat", f_lon: str = "f_lon",
-                  rows_per_task: int | None = HOT_CELL_ROWS) -> DataFrame:
+                  rows_per_task: int | None = ROWS_PER_TASK) -> DataFrame:
     """All (point row, feature row) pairs within ``radius_km``, with ``distance_km``.
 
     Column names of the two sides must not clash apart from the grid keys.
-    A cell with more than ``rows_per_task`` feature rows is split into pieces
-    by a hash of the feature position; the points of that cell are copied to
-    every piece, so a dense area is spread over several tasks.
+    A cell with more than ``rows_per_task`` feature rows, or too many pairs, is
+    split into pieces by a hash of the feature; the points of that cell are copied
+    to every piece, so a dense area is spread over several tasks.
     """
     p = point_cells(points, radius_km, p_lat, p_lon)
     f = feature_cells(features, radius_km, f_lat, f_lon)
-    p, f, keys = split_hot_cells(p, f, ["_band", "_cell"], rows_per_task, f_lat, f_lon)
+    p, f, keys = split_hot_cells(p, f, ["_band", "_cell"], rows_per_task)
     d = haversine_km(F.col(p_lat), F.col(p_lon), F.col(f_lat), F.col(f_lon))
     return (p.join(f, keys).withColumn("distance_km", d)
             .filter(F.col("distance_km") <= radius_km).drop(*keys))
@@ -126,7 +126,7 @@ def within_radius(points: DataFrame, features: DataFrame, radius_km: float,
 def in_box(points: DataFrame, features: DataFrame, half_deg: float,
            p_lat: str = "lat", p_lon: str = "lon",
            f_lat: str = "f_lat", f_lon: str = "f_lon",
-           rows_per_task: int | None = HOT_CELL_ROWS) -> DataFrame:
+           rows_per_task: int | None = ROWS_PER_TASK) -> DataFrame:
     """Pairs whose feature lies within ±``half_deg`` of the point on both axes (no wrap)."""
     c = 2.0 * half_deg
     la, lo = F.col(p_lat), F.col(p_lon)
@@ -141,5 +141,5 @@ def in_box(points: DataFrame, features: DataFrame, half_deg: float,
          .withColumn("_gx", F.floor(F.col(f_lon) / c).cast("int")))
     inside = (F.col(f_lat).between(la - half_deg, la + half_deg)
               & F.col(f_lon).between(lo - half_deg, lo + half_deg))
-    p, f, keys = split_hot_cells(p, f, ["_gy", "_gx"], rows_per_task, f_lat, f_lon)
+    p, f, keys = split_hot_cells(p, f, ["_gy", "_gx"], rows_per_task)
     return p.join(f, keys).filter(inside).drop(*keys)

@@ -32,6 +32,10 @@ class PlanInputs:
         """
         return cut_lineage(normalize_requests(self.t.outing_requests, self.t.gazetteer))
 
+    def keep_plans(self, plans: DataFrame) -> None:
+        """Leave out all requests but those of ``plans`` from every later step."""
+        self.__dict__["requests"] = cut_lineage(self.requests.join(plans.select("plan_id"), "plan_id", "left_semi"))
+
     @cached_property
     def tracks(self) -> DataFrame:
         return track_summary(self.t.gpx_uploads)

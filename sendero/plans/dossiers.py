@@ -135,6 +135,9 @@ def stage_events(b: PlanBundle, decisions: DataFrame | None = None) -> DataFrame
     def msg(stage, df, value):
         return df.select(topic(stage).alias("topic"), value.alias("value"))
 
+    def size(names):
+        return F.when(F.col(names).isNull(), 0).otherwise(F.size(names))
+
     access_n = b.access.groupBy("plan_id").agg(F.count_if(F.col("kind") != "none").alias("n"))
     modes = b.transport.groupBy("plan_id").agg(F.array_sort(F.collect_list(F.struct("pos", "mode"))).alias("m"))
     rec = b.recommendation
@@ -142,8 +145,8 @@ def stage_events(b: PlanBundle, decisions: DataFrame | None = None) -> DataFrame
         msg("route", b.routes, F.to_json(F.struct("distance_km", "source"))),
         msg("weather", b.weather, F.to_json(F.struct("source", "is_forecast"))),
         msg("access", access_n, F.to_json(F.struct(F.col("n").alias("count")))),
-        msg("culture", b.facts, F.to_json(F.struct(F.size("points_of_interest").alias("pois"),
-                                                   F.size("flora_fauna").alias("species")))),
+        msg("culture", b.requests.select("plan_id").join(b.facts, "plan_id", "left"),
+            F.to_json(F.struct(size("points_of_interest").alias("pois"), size("flora_fauna").alias("species")))),
         msg("transport", modes, F.to_json(F.struct(F.transform("m", lambda x: x["mode"]).alias("modes")))),
         msg("recommend", rec, F.to_json(F.struct(F.size("flags").alias("flags")))),
         msg("recommend_error", rec.filter(F.size("rationale") > 0),
@@ -173,15 +176,26 @@ def grounding_prompts(b: PlanBundle) -> DataFrame:
 def dossier_documents(dossiers: DataFrame, approved: DataFrame) -> DataFrame:
     """Text document per approved plan; empty safety, access, narrative and source sections are dropped."""
     d = dossiers.join(approved.select("plan_id"), "plan_id", "left_semi")
-    i, w, r, f = F.col("inputs"), F.col("weather"), F.col("recommendation"), F.col("place_facts")
-    header = F.concat_ws("\n", F.concat(F.lit("# Outing plan "), F.col("plan_id")),
-                         F.concat(F.lit("Activity: "), i["activity_type"]),
-                         F.concat(F.lit("Date: "), i["activity_date"].cast("string")),
-                         F.concat(F.lit("Start: "), i["activity_start"]["label"]))
+    i, w, r, f, route = (F.col(c) for c in ("inputs", "weather", "recommendation", "place_facts", "route"))
 
     def num(c):
         return F.coalesce(float_text(c), F.lit("n/a"))
 
+    def clock(seconds):
+        return F.format_string("%02d:%02d", F.floor(seconds / 3600), F.floor(seconds / 60) % 60)
+
+    header = F.concat_ws("\n", F.concat(F.lit("# Outing plan "), F.col("plan_id")),
+                         F.concat(F.lit("Activity: "), i["activity_type"]),
+                         F.concat(F.lit("Date: "), i["activity_date"].cast("string")),
+                         F.when(i["start_s"].isNotNull() & i["end_s"].isNotNull(),
+                                F.concat(F.lit("Time: "), clock(i["start_s"]), F.lit(" to "), clock(i["end_s"]))),
+                         F.concat(F.lit("Start: "), i["activity_start"]["label"]),
+                         F.concat(F.lit("End: "), i["activity_end"]["label"]),
+                         F.concat(F.lit("Distance: "), num(route["distance_km"]), F.lit(" km, ascent "),
+                                  num(route["ascent_m"]), F.lit(" m")),
+                         F.concat(F.lit("Route: "), F.when(route["is_loop"], "loop").otherwise("one way"),
+                                  F.lit(", from "), route["source"]))
+
     weather = F.concat_ws("\n", F.lit("## Weather"), F.concat(F.lit("Source: "), w["source"]),
                           F.concat(F.lit("Temperature: "), num(w["temp_min_c"]), F.lit(" to "), num(w["temp_max_c"]), F.lit(" °C")),
                           F.concat(F.lit("Wind: "), num(w["wind_kmh"]), F.lit(" km/h")),

@@ -1,11 +1,15 @@
 """Outing planning jobs over one data folder.
 
 Each ``run_*`` function takes a session and the folder holding the raw
-tables and returns a lazy DataFrame with the job's result.
+tables and returns a lazy DataFrame with the job's result. ``providers`` are
+factories of language models, tried in order; without one that answers, the
+narrative is a fixed sentence saying so.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -231,16 +235,25 @@ def _decisions(p: PlanInputs) -> DataFrame:
     return a.dropDuplicates(["event_id"]).select("plan_id", F.col("action").alias("decision"), note.alias("note"))
 
 
-def run_compose_dossiers(spark: SparkSession, root: str) -> DataFrame:
-    from .dossiers import compose_dossiers, plan_bundle
+def _dossiers(p: PlanInputs, bundle, providers: Sequence[Callable]) -> DataFrame:
+    """Draft dossiers with the narrative that the first answering language model writes."""
+    from .dossiers import compose_dossiers, grounding_prompts
+    from .inference import complete_prompts
+    written = complete_prompts(grounding_prompts(bundle), providers)
+    return compose_dossiers(p, bundle, written.select("plan_id", F.col("completion").alias("narrative")))
+
+
+def run_compose_dossiers(spark: SparkSession, root: str, providers: Sequence[Callable] = ()) -> DataFrame:
+    from .dossiers import plan_bundle
     p = PlanInputs(spark, root)
-    return compose_dossiers(p, plan_bundle(p))
+    return _dossiers(p, plan_bundle(p), providers)
 
 
-def run_plan_outings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def run_plan_outings(spark: SparkSession, root: str, out: str | None = None,
+                     providers: Sequence[Callable] = ()) -> DataFrame:
     """Dossiers with their transport options; stage events are published to ``out``."""
     from ..session import scratch_path
-    from .dossiers import compose_dossiers, plan_bundle, stage_events
+    from .dossiers import plan_bundle, stage_events
     p = PlanInputs(spark, root)
     b = plan_bundle(p)
     out = out or scratch_path(spark, "plan-outings")
@@ -248,7 +261,7 @@ def run_plan_outings(spark: SparkSession, root: str, out: str | None = None) ->
     opts = b.transport.groupBy("plan_id").agg(F.transform(F.array_sort(F.collect_list(F.struct(
         "pos", "mode", "distance_km", "duration_min", "note_keys", F.col("link").alias("map_link")))),
         lambda x: x.dropFields("pos")).alias("transport"))
-    return compose_dossiers(p, b).join(opts, "plan_id", "left")
+    return _dossiers(p, b, providers).join(opts, "plan_id", "left")
 
 
 def run_stage_event_publish(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -266,14 +279,16 @@ def run_grounding_prompts(spark: SparkSession, root: str) -> DataFrame:
     return grounding_prompts(plan_bundle(PlanInputs(spark, root)))
 
 
-def run_dossier_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def run_dossier_export(spark: SparkSession, root: str, out: str | None = None,
+                       providers: Sequence[Callable] = ()) -> DataFrame:
     """Documents of approved plans, written as JSON lines ``{plan_id, document}``."""
-    from ..session import scratch_path
+    from ..session import cut_lineage, scratch_path
     from .audit import plan_status
-    from .dossiers import compose_dossiers, dossier_documents, plan_bundle
+    from .dossiers import dossier_documents, plan_bundle
     p = PlanInputs(spark, root)
-    approved = plan_status(p.t.audit_log).filter(F.col("status") == "approved")
-    docs = dossier_documents(compose_dossiers(p, plan_bundle(p)), approved)
+    approved = cut_lineage(plan_status(p.t.audit_log).filter(F.col("status") == "approved"))
+    p.keep_plans(approved)
+    docs = dossier_documents(_dossiers(p, plan_bundle(p), providers), approved)
     out = out or scratch_path(spark, "dossiers")
     docs.write.mode("overwrite").json(f"{out}/documents")
     return spark.read.schema("plan_id string, document string").json(f"{out}/documents")

@@ -6,7 +6,7 @@ answer, else the straight line between start and end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,22 +102,28 @@ def routed_metrics(plan_responses: DataFrame, requests: DataFrame) -> DataFrame:
         loop.alias("is_loop"))
 
 
+def _straight_line() -> list[Column]:
+    """Route columns of the straight line from a request's start to its end."""
+    d = point_distance_km(F.col("activity_start"), F.col("activity_end"))
+    return [py_round(d, 2).alias("distance_km"), F.lit(0.0).alias("ascent_m"), F.lit(0.0).alias("descent_m"),
+            (d < LOOP_KM).alias("is_loop")]
+
+
 def estimate_routes(requests: DataFrame) -> DataFrame:
     """Straight line from start to end for every request."""
-    d = point_distance_km(F.col("activity_start"), F.col("activity_end"))
-    return requests.select(
-        "plan_id",
-        py_round(d, 2).alias("distance_km"),
-        F.lit(0.0).alias("ascent_m"), F.lit(0.0).alias("descent_m"),
-        (d < LOOP_KM).alias("is_loop"),
-        F.lit("straight-line-estimate").alias("source"),
-    )
+    return requests.select("plan_id", *_straight_line(), F.lit("straight-line-estimate").alias("source"))
+
+
+def _join_tracks(requests: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Add each request's track. Most requests have none; keys of their own keep those spread over all tasks."""
+    key = F.coalesce("track_id", F.concat(F.lit("\0"), "plan_id"))
+    return (requests.withColumn("_track", key)
+            .join(tracks.withColumnRenamed("track_id", "_track"), "_track", "left").drop("_track"))
 
 
 def resolve_route(requests: DataFrame, tracks: DataFrame, routed: DataFrame,
                   plan_responses: DataFrame) -> DataFrame:
     """Valid track, else routed answer, else estimate; ``source`` says which."""
-    est = estimate_routes(requests)
     trk = tracks.filter("valid").select(
         F.col("track_id"), F.struct("distance_km", "ascent_m", "descent_m", "is_loop",
                                     F.col("points").alias("track_points")).alias("t"))
@@ -125,9 +131,7 @@ def resolve_route(requests: DataFrame, tracks: DataFrame, routed: DataFrame,
                                            F.col("coords").cast("long").alias("track_points")).alias("o"))
     tried = plan_responses.filter(F.col("service") == "route").select("plan_id").distinct() \
         .withColumn("tried", F.lit(True))
-    j = (requests.select("plan_id", "track_id")
-         .join(est, "plan_id", "left")
-         .join(trk, "track_id", "left")
+    j = (_join_tracks(requests.select("plan_id", "track_id", *_straight_line()), trk)
          .join(rt, "plan_id", "left")
          .join(tried, "plan_id", "left"))
     est_s = F.struct("distance_km", "ascent_m", "descent_m", "is_loop",
@@ -151,8 +155,7 @@ def _track_label(typed, lat, lon):
 def resolve_endpoints(requests: DataFrame, tracks: DataFrame) -> DataFrame:
     """Start and end points from the typed places and any valid uploaded track."""
     trk = tracks.filter("valid").select("track_id", "start_lat", "start_lon", "end_lat", "end_lon")
-    j = requests.select("plan_id", "mode", "track_id", "activity_start", "activity_end").join(
-        trk, "track_id", "left")
+    j = _join_tracks(requests.select("plan_id", "mode", "track_id", "activity_start", "activity_end"), trk)
     has_track = F.col("start_lat").isNotNull()
     free = F.col("mode") == "freetext"
 

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numbers import fmt_fixed, py_round
-from ..operators.broadcast import broadcast_if_small
 
 CYCLING = ("cycling_road", "cycling_gravel", "cycling_mtb")
 ON_FOOT = ("hiking", "trail_running")
@@ -128,7 +127,7 @@ def base_checklist(kit_items: DataFrame) -> DataFrame:
 
 def equipment_checklist(plans: DataFrame, base: DataFrame) -> DataFrame:
     """Base kit plus weather and timing additions, and the nutrition lines."""
-    p = with_rule_inputs(plans).join(broadcast_if_small(base), "activity_type", "left")
+    p = with_rule_inputs(plans).join(base, "activity_type", "left")
     late = F.col("activity_type").isin(*ON_FOOT) & (F.floor(F.col("end_s") / 3600) >= 19)
     extra = F.array_compact(F.array(
         F.when(F.col("t_max") >= 30, F.lit("eq_sun_protection")),

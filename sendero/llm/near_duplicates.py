@@ -4,7 +4,8 @@ A document's set holds the hashes of its distinct word shingles. Its sketch deal
 buckets and keeps, for the smallest hash of each, the count of leading zeros and a few
 more bits. Runs of registers form bands, and documents that agree on a band are candidates.
 Registers agree by chance now and then; the estimate corrects for that before a candidate
-pair is compared on its whole sets.
+pair is compared on its whole sets. A second sketch with more but shorter registers rules out
+most pairs just below the wanted similarity, whose whole sets would cost far more to bring together.
 
 Equal sets are folded to one document first. Then each band's members are compared with
 its smallest member, which finds the large groups in a number of pairs that grows with the
@@ -34,10 +35,14 @@ MANTISSA_BITS = 10
 BAND_REGISTERS = 6
 BANDS = REGISTERS // BAND_REGISTERS
 CHANCE = 2.0 ** -MANTISSA_BITS * 0.7  # of two different smallest hashes giving the same register
+FINE_REGISTERS = 1024  # of one byte
+FINE_CHANCE = 1 / 255
 DEVIATIONS = 4.0
 BLOCK_MEMBERS = 1024
+HASH_BITS = 54  # beside those that choose the bucket
+NO_HASH = np.uint64(1 << HASH_BITS)
 
-SKETCH_SCHEMA = "doc_id long, n_shingles long, sum_key long, xor_key long, registers binary, bands array<long>"
+SKETCH_SCHEMA = "doc_id long, n_shingles long, sum_key long, xor_key long, registers binary, fine binary, bands array<long>"
 
 
 def shingle_sets(texts: ts.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,19 +63,29 @@ def shingle_sets(texts: ts.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return row[new], hashes[new]
 
 
-def sketch_registers(row: np.ndarray, hashes: np.ndarray, rows: int) -> np.ndarray:
-    """Registers of each row's set; 0 marks a bucket that got no hash."""
+def smallest_hashes(row: np.ndarray, hashes: np.ndarray, rows: int) -> np.ndarray:
+    """The smallest hash in each of the fine buckets of each row's set; ``NO_HASH`` marks an empty one."""
     spread = ts.mix(hashes + np.uint64(0x5851F42D4C957F2D))
-    bucket = (spread & np.uint64(REGISTERS - 1)).astype(np.int64)
-    value = spread >> np.uint64(8)  # 56 bits
-    least = np.full(rows * REGISTERS, np.uint64(1 << 56))
-    np.minimum.at(least, row * REGISTERS + bucket, value)
-    exponent = np.frexp(least.astype(np.float64))[1].clip(MANTISSA_BITS + 1, 57)
-    zeros = 56 - exponent + 1
+    bucket = (spread & np.uint64(FINE_REGISTERS - 1)).astype(np.int64)
+    least = np.full(rows * FINE_REGISTERS, NO_HASH)
+    np.minimum.at(least, row * FINE_REGISTERS + bucket, spread >> np.uint64(64 - HASH_BITS))
+    return least.reshape(rows, FINE_REGISTERS)
+
+
+def sketch_registers(least: np.ndarray) -> np.ndarray:
+    """Leading zeros and mantissa of the smallest hashes, with the fine buckets joined; 0 is empty."""
+    least = least.reshape(len(least), -1, REGISTERS).min(axis=1)
+    exponent = np.frexp(least.astype(np.float64))[1].clip(MANTISSA_BITS + 1, HASH_BITS + 1)
+    zeros = HASH_BITS - exponent + 1
     mantissa = (least >> (exponent - 1 - MANTISSA_BITS).astype(np.uint64)) & np.uint64((1 << MANTISSA_BITS) - 1)
     register = ((zeros << MANTISSA_BITS) | mantissa.astype(np.int64)).astype(np.uint16)
-    register[least == np.uint64(1 << 56)] = 0
-    return register.reshape(rows, REGISTERS)
+    register[least == NO_HASH] = 0
+    return register
+
+
+def fine_registers(least: np.ndarray) -> np.ndarray:
+    """One byte of each fine bucket's smallest hash; 0 is empty."""
+    return np.where(least == NO_HASH, 0, least % np.uint64(255) + np.uint64(1)).astype(np.uint8)
 
 
 def band_keys(registers: np.ndarray) -> np.ndarray:
@@ -83,7 +98,8 @@ def band_keys(registers: np.ndarray) -> np.ndarray:
     return ts.mix(parts.sum(axis=2, dtype=np.uint64) + ts.mix(np.arange(1, BANDS + 1, dtype=np.uint64)))
 
 
-def may_be_similar(equal: np.ndarray, used: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+def may_be_similar(equal: np.ndarray, used: np.ndarray, size_a: np.ndarray, size_b: np.ndarray,
+                   chance: float = CHANCE) -> np.ndarray:
     """Whether sets may reach the wanted similarity, by how many of the ``used`` registers are equal.
 
     The share of equal registers, less the agreement by chance, estimates the similarity. Registers
@@ -91,7 +107,7 @@ def may_be_similar(equal: np.ndarray, used: np.ndarray, size_a: np.ndarray, size
     have little error. Sets of too different sizes cannot be similar.
     """
     share, used = SIMILARITY / 100, np.maximum(used, 1)
-    estimate = (equal / used - CHANCE) / (1 - CHANCE)
+    estimate = (equal / used - chance) / (1 - chance)
     union = (size_a + size_b) / (1 + share)
     deviation = np.sqrt(share * (1 - share) / used * np.maximum(1 - used / union, 0))
     sizes_fit = 100 * np.minimum(size_a, size_b) >= SIMILARITY * np.maximum(size_a, size_b)
@@ -104,7 +120,8 @@ def _sketches(size: int):
             for texts in ts.text_chunks(batch.column(1), 1 << 20):
                 n = texts.rows
                 row, hashes = shingle_sets(texts, size)
-                registers = sketch_registers(row, hashes, n)
+                least = smallest_hashes(row, hashes, n)
+                registers = sketch_registers(least)
                 counts = ts.per_row(row, n)
                 total, parity = np.zeros(n, np.uint64), np.zeros(n, np.uint64)
                 if len(row):
@@ -115,8 +132,9 @@ def _sketches(size: int):
                 keys = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), pa.array(keys.view(np.int64).ravel()))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(texts.first, n), pa.array(counts), pa.array(total.view(np.int64)),
-                     pa.array(parity.view(np.int64)), pa.array([r.tobytes() for r in registers], pa.binary()), keys],
-                    names=["doc_id", "n_shingles", "sum_key", "xor_key", "registers", "bands"])
+                     pa.array(parity.view(np.int64)), pa.array([r.tobytes() for r in registers], pa.binary()),
+                     pa.array([r.tobytes() for r in fine_registers(least)], pa.binary()), keys],
+                    names=["doc_id", "n_shingles", "sum_key", "xor_key", "registers", "fine", "bands"])
     return run
 
 
@@ -135,15 +153,15 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose estimate does not rule out the wanted similarity."""
     for batch in batches:
         if batch.num_rows:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in ("ra", "rb"))
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, FINE_REGISTERS) for c in ("ra", "rb"))
             equal, used = ((a == b) & (a > 0)).sum(axis=1), ((a > 0) | (b > 0)).sum(axis=1)
             sizes = (batch.column(c).to_numpy() for c in ("na", "nb"))
-            yield batch.select(["a", "b"]).filter(pa.array(may_be_similar(equal, used, *sizes)))
+            yield batch.select(["a", "b"]).filter(pa.array(may_be_similar(equal, used, *sizes, FINE_CHANCE)))
 
 
 def likely_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Drop the candidate pairs ``(a, b)`` that their sketches rule out."""
-    s = sketches.select("id", "registers", "n_shingles")
+    """Drop the candidate pairs ``(a, b)`` that their fine sketches rule out."""
+    s = sketches.select("id", "fine", "n_shingles")
     both = pairs.join(s.toDF("b", "rb", "nb"), "b").join(s.toDF("a", "ra", "na"), "a")
     return both.select("a", "b", "ra", "rb", "na", "nb").mapInArrow(_likely, "a long, b long")
 
@@ -245,7 +263,7 @@ def duplicate_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     same = ["n_shingles", "sum_key", "xor_key"]
     classes = cut_lineage(sketches.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id")))
     firsts = cut_lineage(sketches.withColumnRenamed("doc_id", "id").join(classes.select("id"), "id")
-                         .select("id", "n_shingles", "registers", "bands"))
+                         .select("id", "n_shingles", "registers", "fine", "bands"))
     bands = firsts.select("id", F.explode("bands").alias("key"))
     shared = cut_lineage(bands.groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("members"))
                          .filter("members > 1"))
@@ -254,7 +272,7 @@ def duplicate_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     links = cut_lineage(confirmed_pairs(likely_pairs(pairs.distinct(), firsts), docs, shingle_words))
     roots = component_roots(links, "a", "b")
     more = unconnected_candidates(bands, shared.select("key", "members"), roots, firsts)
-    links = links.unionByName(confirmed_pairs(more, docs, shingle_words))
+    links = links.unionByName(confirmed_pairs(likely_pairs(more, firsts), docs, shingle_words))
     roots = component_roots(links, "a", "b")
 
     classes = cut_lineage(classes.join(roots.withColumnRenamed("node", "id"), "id", "left")

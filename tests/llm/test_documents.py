@@ -9,6 +9,7 @@ import zlib
 from array import array
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -102,6 +103,24 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates.duplicate_components(empty).count() == 0
 
 
+@pytest.mark.parametrize("size", [30, 165, 3000])
+def test_sketches_tell_similar_sets(size):
+    """Sets at the wanted similarity always pass both estimates, and clearly different ones never do."""
+    rng = np.random.default_rng(size)
+    for share, wanted in ((0.8, True), (0.4, False)):
+        for _ in range(100):
+            union = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+            common = int(np.ceil(share * size))
+            middle = (common + size) // 2
+            a, b = union[:middle], np.concatenate([union[:common], union[middle:]])
+            least = near_duplicates.smallest_hashes(np.repeat([0, 1], [len(a), len(b)]), np.concatenate([a, b]), 2)
+            for registers, chance in ((near_duplicates.sketch_registers(least), near_duplicates.CHANCE),
+                                      (near_duplicates.fine_registers(least), near_duplicates.FINE_CHANCE)):
+                equal = ((registers[0] == registers[1]) & (registers[0] > 0)).sum()
+                used = (registers > 0).any(axis=0).sum()
+                assert near_duplicates.may_be_similar(equal, used, len(a), len(b), chance) == wanted
+
+
 def test_near_duplicate_chains(spark):
     base = prose(3, 400).split()
     chain = [" ".join(base[k * 12:k * 12 + 180]) for k in range(12)]  # neighbours are similar, the ends are not

@@ -2,9 +2,10 @@
 
 A line counts as boilerplate of its host when the number of distinct documents
 that hold it is above both a fixed number and a share of the host's documents.
-Copies of one document share their smallest word window, by which documents are
-told apart, so a text that was posted many times does not make its own lines
-boilerplate. A document is depleted when hardly any words remain outside such lines.
+Documents are told apart by all their words in order, whatever case and white space,
+so a text that was posted many times does not make its own lines boilerplate, and
+different texts count each, however much they share. A document is depleted when
+hardly any words remain outside such lines.
 
 Null texts count as empty and fail the base rules; a null host is a host of its
 own. Repeated rows each get their own result, and extra columns are not read.
@@ -25,7 +26,6 @@ from . import textscan as ts
 MIN_WORDS = 20
 MAX_REPEATED_SHARE = 30  # per cent of the words
 REPEAT_WINDOW = 8
-IDENTITY_WINDOW = 4
 MIN_LINE_DOCUMENTS = 50
 LINE_HOST_SHARE = 0.05
 MIN_REMAINING_SHARE = 0.2
@@ -45,6 +45,13 @@ def _lines(texts: ts.Texts, words: ts.Words) -> tuple[np.ndarray, np.ndarray, np
     return breaks, line_of_word, np.stack([used, words.row[first]])
 
 
+def _in_order(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """One hash for the words from each start to the next."""
+    lengths = np.diff(starts, append=len(hashes))
+    place = np.arange(len(hashes)) - np.repeat(starts, lengths)
+    return ts.mix(np.add.reduceat(hashes * ts.powers(int(lengths.max()))[place], starts))
+
+
 def _profile(texts: ts.Texts) -> list[np.ndarray | pa.Array]:
     n, data = texts.rows, texts.data
     words = ts.words_of(texts)
@@ -59,12 +66,7 @@ def _profile(texts: ts.Texts) -> list[np.ndarray | pa.Array]:
     np.add.at(cover, again + REPEAT_WINDOW, -1)
     repeat = ts.per_row(words.row[np.cumsum(cover[:-1]) > 0], n)
 
-    identity = np.full(n, np.iinfo(np.uint64).max, np.uint64)
-    window, first = ts.windows_of(words, IDENTITY_WINDOW)
-    np.minimum.at(identity, words.row[first], window)
-    short = n_words < IDENTITY_WINDOW
-    np.minimum.at(identity, words.row[short[words.row]], words.hashes[short[words.row]])
-
+    identity = np.zeros(n, np.uint64)
     breaks, line_of_word, (used, line_row) = _lines(texts, words)
     if len(used):
         exact = ts.hash_spans(ts.LINE_SALT[data], breaks[breaks < len(data)])[used]
@@ -74,8 +76,9 @@ def _profile(texts: ts.Texts) -> list[np.ndarray | pa.Array]:
         folded = ts.words_of(texts, fold_case=True).hashes
         starts = np.searchsorted(line_of_word, np.arange(len(used)))
         lengths = np.diff(starts, append=len(folded))
-        place = np.arange(len(folded)) - np.repeat(starts, lengths)
-        normal = ts.mix(np.add.reduceat(folded * ts.powers(int(lengths.max()))[place], starts))
+        normal = _in_order(folded, starts)
+        worded, starts = np.unique(words.row, return_index=True)
+        identity[worded] = _in_order(folded, starts)
         _, firsts, which = np.unique(ts.keyed(normal, line_row), return_index=True, return_inverse=True)
         held = np.bincount(which, weights=lengths).astype(np.int32)
         order = np.argsort(firsts, kind="stable")

@@ -82,6 +82,15 @@ def test_boilerplate_lines_are_found_and_cut(spark):
     assert kept[5]["n_chars"] == len(prose(5, 40))
 
 
+def test_lines_count_in_every_different_document(spark):
+    passage = prose(7, 200)  # most of each document, so that the documents share nearly all their word windows
+    rows = [(i, f"{passage}\n{prose(1000 + i, 10)}", "shop") for i in range(120)]
+    rows += [(500 + i, prose(8, 60) + " " * (i % 3), "shop") for i in range(120)]  # one text, with other white space
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = quality.frequent_lines(quality.document_profiles(docs)).collect()
+    assert [(r["line"], r["documents"]) for r in found] == [(quality.line_hashes([passage])[0], 120)]
+
+
 def brute_components(texts):
     sets = {}
     for i, text in enumerate(texts):

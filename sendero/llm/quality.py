@@ -1,7 +1,8 @@
 """Quality rules: base text measures and lines that too many documents of a host share.
 
-A line counts as boilerplate of its host when the number of distinct documents
-that hold it is above both a fixed number and a share of the host's documents.
+A line counts as boilerplate of its host when more distinct documents hold it than
+a share of the host's distinct documents. That limit is never above a fixed number,
+so it does not grow with large hosts, and never below a few documents.
 Documents are told apart by all their words in order, whatever case and white space,
 so a text that was posted many times does not make its own lines boilerplate, and
 different texts count each, however much they share. A document is depleted when
@@ -26,7 +27,8 @@ from . import textscan as ts
 MIN_WORDS = 20
 MAX_REPEATED_SHARE = 30  # per cent of the words
 REPEAT_WINDOW = 8
-MIN_LINE_DOCUMENTS = 50
+FEW_DOCUMENTS = 5
+MANY_DOCUMENTS = 50
 LINE_HOST_SHARE = 0.05
 MIN_REMAINING_SHARE = 0.2
 
@@ -112,15 +114,16 @@ def document_profiles(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     return cut_lineage(profiles.withColumn("row", F.monotonically_increasing_id()))
 
 
-def frequent_lines(profiles: DataFrame, min_documents: int = MIN_LINE_DOCUMENTS,
+def frequent_lines(profiles: DataFrame, few: int = FEW_DOCUMENTS, many: int = MANY_DOCUMENTS,
                    host_share: float = LINE_HOST_SHARE) -> DataFrame:
-    """``(host, line, documents)`` of lines in more distinct documents of a host than the limits allow."""
+    """``(host, line, documents)`` of lines in more distinct documents of a host than its limit allows."""
     host = F.coalesce("host", F.lit(""))
-    hosts = profiles.groupBy(host.alias("host")).agg(F.count(F.lit(1)).alias("host_documents"))
+    hosts = profiles.groupBy(host.alias("host")).agg(F.count_distinct("identity").alias("host_documents"))
     lines = profiles.select(host.alias("host"), "identity", F.explode("lines").alias("line"))
     counts = lines.groupBy("host", "line").agg(F.count_distinct("identity").alias("documents"))
-    return (counts.filter(F.col("documents") > min_documents).join(hosts, "host")
-            .filter(F.col("documents") > host_share * F.col("host_documents")).select("host", "line", "documents"))
+    limit = F.greatest(F.lit(few), F.least(F.lit(many), host_share * F.col("host_documents")))
+    return (counts.filter(F.col("documents") > few).join(hosts, "host")
+            .filter(F.col("documents") > limit).select("host", "line", "documents"))
 
 
 def quality_verdicts(profiles: DataFrame, frequent: DataFrame,

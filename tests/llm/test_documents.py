@@ -91,6 +91,15 @@ def test_lines_count_in_every_different_document(spark):
     assert [(r["line"], r["documents"]) for r in found] == [(quality.line_hashes([passage])[0], 120)]
 
 
+def test_line_limit_does_not_grow_with_the_host(spark):
+    rows = [(f"{size} documents", i, [1] if i < holders else []) for size, holders in ((3000, 60), (3001, 50), (40, 8), (41, 5))
+            for i in range(size)]
+    rows += [("40 documents", 0, [1])] * 2000  # copies count neither for the line nor for the host
+    profiles = spark.createDataFrame(rows, "host string, identity long, lines array<long>")
+    found = {r["host"]: r["documents"] for r in quality.frequent_lines(profiles).collect()}
+    assert found == {"3000 documents": 60, "40 documents": 8}
+
+
 def brute_components(texts):
     sets = {}
     for i, text in enumerate(texts):

@@ -160,6 +160,15 @@ def _has_letter(texts: ts.Texts, row: int) -> bool:
     return any(map(str.isalpha, texts.data[texts.offsets[row]:texts.offsets[row + 1]].tobytes().decode("utf-8")))
 
 
+def _lettered(texts: ts.Texts) -> np.ndarray:
+    """Which texts hold a letter."""
+    plain = (texts.data >= 65) & (_LETTER[texts.data] > 0) & (texts.data < 128)
+    found = ts.per_row(np.searchsorted(texts.offsets, np.flatnonzero(plain), side="right") - 1, texts.rows) > 0
+    for i in np.flatnonzero(~found):
+        found[i] = _has_letter(texts, i)
+    return found
+
+
 def predict_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, lang_pred, score, languages``: the main language, its share, and the shares of all selected ones."""
     ship_package()
@@ -170,11 +179,10 @@ def predict_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_
         for batch in batches:
             for texts in ts.text_chunks(batch.column(1)):
                 shares = language_shares(texts, model)
-                plain = (texts.data >= 65) & (_LETTER[texts.data] > 0) & (texts.data < 128)
-                lettered = ts.per_row(np.searchsorted(texts.offsets, np.flatnonzero(plain), side="right") - 1, texts.rows) > 0
+                lettered = _lettered(texts)
                 pred, score, sets = [], [], []
                 for i in range(texts.rows):
-                    if model.langs and (lettered[i] or _has_letter(texts, i)):
+                    if model.langs and lettered[i]:
                         own = shares[i] if shares[i].any() else np.full(len(model.langs), 1 / len(model.langs))
                         pred.append(model.langs[int(own.argmax())])
                         score.append(min(1.0, float(own.max())))
@@ -206,5 +214,14 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 def keep_identified(docs: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """The documents whose main language is known and makes up at least ``min_share`` of the text."""
-    found = identify_languages(docs).filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_share))
-    return docs.join(found.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    shared = docs.sparkSession.sparkContext.broadcast(learn_languages(docs.filter(~held_out())))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = np.zeros(batch.num_rows, bool)
+            for texts in ts.text_chunks(batch.column("text")):
+                share = language_shares(texts, shared.value).max(axis=1, initial=0)
+                keep[texts.first:texts.first + texts.rows] = _lettered(texts) & (share >= min_share)
+            yield batch.filter(pa.array(keep))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -283,6 +283,13 @@ def duplicate_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
 
 
 def first_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """The documents without all but one of each group of near-duplicates."""
-    kept = duplicate_components(docs, shingle_words=shingle_words).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The documents without all but one row of each group of near-duplicates, the one with the smallest id.
+
+    Every row counts as a document of its own here, so ids may be null or repeated.
+    """
+    rows = cut_lineage(docs.withColumn("document_row", F.monotonically_increasing_id()))
+    groups = duplicate_components(rows, "document_row", shingle_words=shingle_words)
+    groups = groups.select(F.col("doc_id").alias("document_row"), "component_id").join(rows.select("document_row", "doc_id"), "document_row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "document_row")
+    kept = groups.groupBy("component_id").agg(F.min_by("document_row", order).alias("document_row"))
+    return rows.join(kept, "document_row", "left_semi").select(docs.columns)

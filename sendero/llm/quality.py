@@ -34,7 +34,7 @@ MIN_REMAINING_SHARE = 0.2
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
-PROFILE_SCHEMA = ("doc_id long, host string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+PROFILE_SCHEMA = ("doc_id long, host string, text_key long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
                   "n_repeat_words long, identity long, lines array<long>, line_words array<int>")
 
 
@@ -99,7 +99,8 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in ts.text_chunks(batch.column(2)):
             own = batch.slice(texts.first, texts.rows)
-            columns = [own.column(0), own.column(1).cast(pa.string()), *map(pa.array, _profile(texts))]
+            columns = [own.column(0), own.column(1).cast(pa.string()), own.column(3),
+                           *map(pa.array, _profile(texts))]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
 
@@ -110,7 +111,7 @@ def document_profiles(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """
     ship_package()
     profiles = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(host).cast("string").alias("host"),
-                           F.col(text).alias("text")).mapInArrow(_profiles, PROFILE_SCHEMA)
+                           F.col(text).alias("text"), F.xxhash64(text).alias("text_key")).mapInArrow(_profiles, PROFILE_SCHEMA)
     return cut_lineage(profiles.withColumn("row", F.monotonically_increasing_id()))
 
 
@@ -179,10 +180,15 @@ def line_hashes(lines: list[str]) -> list[int | None]:
 def clean_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, without their host's boilerplate lines; columns as they came.
 
-    Documents are matched to their verdicts by ``doc_id``, which must be unique here.
+    A verdict follows from the text and its host, so rows are matched by these and ``doc_id``: repeated
+    rows share one verdict, and ids may be null or occur with several texts.
     """
     ship_package()
-    verdicts = judge_documents(docs).filter("kept").select("doc_id", "boilerplate")
-    joined = docs.join(verdicts, "doc_id")
+    key = ["verdict_id", "host", "text_key"]
+    verdicts = (judge_documents(docs).filter("kept").withColumnRenamed("doc_id", "verdict_id")
+                .select(*key, "boilerplate").dropDuplicates(key))
+    same = (F.col("verdict_id").eqNullSafe(docs["doc_id"].cast("long")) & F.col("host").eqNullSafe(docs["source"].cast("string"))
+            & (F.col("text_key") == F.xxhash64(docs["text"])))
+    joined = docs.join(verdicts, same).select(*(docs[c] for c in docs.columns), "boilerplate")
     cleaned = joined.mapInArrow(_strip, joined.schema).drop("boilerplate")
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)

@@ -100,6 +100,15 @@ def test_line_limit_does_not_grow_with_the_host(spark):
     assert found == {"3000 documents": 60, "40 documents": 8}
 
 
+def test_stages_keep_repeated_rows_and_rows_without_id(spark):
+    texts = [(1, prose(20, 60))] * 3 + [(None, prose(21, 60)), (None, prose(22, 60)), (5, prose(23, 60)), (5, prose(24, 60))]
+    rows = [(i, text, "en", "shop", len(text)) for i, text in texts] + [(k, prose(k, 60), "en", None, 0) for k in range(100, 120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    for stage, want in ((quality.clean_documents, Counter(r[:2] for r in rows)), (languages.keep_identified, Counter(r[:2] for r in rows)),
+                        (near_duplicates.first_of_each, Counter({r[:2] for r in rows}))):
+        assert Counter((r["doc_id"], r["text"]) for r in stage(docs).collect()) == want
+
+
 def brute_components(texts):
     sets = {}
     for i, text in enumerate(texts):

@@ -12,6 +12,7 @@ packed as often as they occur, and an empty table gives no sequences.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -56,12 +57,18 @@ class BoundedCache(dict):
 
 @lru_cache(maxsize=2)
 def byte_level_encoder(path: str) -> Callable[[str], bytes]:
-    """Text to token ids as little-endian 32-bit integers, for a file of byte-level merge ranks."""
+    """Text to token ids as little-endian 32-bit integers, for a file of byte-level merge ranks.
+
+    The tokens added to the vocabulary stand in the JSON file beside it; each is one id wherever a text holds it.
+    """
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encode = tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
     known = BoundedCache(lambda chunk: array("I", encode(chunk)).tobytes())
-    return lambda text: b"".join(map(known.__getitem__, _CHUNK.findall(text)))
+    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as tokenizer:
+        added = {t["content"]: array("I", [t["id"]]).tobytes() for t in json.load(tokenizer)["added_tokens"]}
+    split = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})").split
+    return lambda text: b"".join(added.get(part) or b"".join(map(known.__getitem__, _CHUNK.findall(part))) for part in split(text))
 
 
 def _pieces(vocabulary: str, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -33,6 +33,7 @@ TEXTS = [
     " ▁▁ x▁y", "١٢ ²³½ _a__b", "same line here\nsame line here\nother\nsame line here",
     "Licensed under the Apache License, Version 2.0.\nAll rights reserved. (CC-BY 4.0) all  RIGHTS\nreserved",
     "GNU General\nPublic License", "123 456 !", " ".join(["spam ham eggs tea jam fig nut rye"] * 9),
+    "one  <|endoftext|>  two<|endoftext|><|endoftext|>three <|endoftext |>",
 ]
 
 

@@ -1,7 +1,7 @@
 """Licence scan: short phrases at exact places, and notices found by token-set similarity.
 
 A line of text carries a notice when it contains at least 80 per cent of the notice's
-distinct words. The similarity join is exact: words are ordered by how rare they are in
+distinct words, among them those that set the licence apart from others. The similarity join is exact: words are ordered by how rare they are in
 the whole corpus, so a line that qualifies must share one of a notice's few rarest words
 (the prefix); its length and the place of the shared word in both orders rule out most
 other lines, and the rest are counted in full.
@@ -39,6 +39,8 @@ NOTICES = {
     "free and unencumbered software released into the public domain": "unlicense",
 }
 CONTAINMENT = 0.8
+# Words that set a licence apart: a notice with one of them is only found where that word stands.
+DECISIVE = {"apache", "3", "lesser", "nc", "sa", "attribution", "mit", "mozilla", "unencumbered"}
 
 
 def words_of(text: Column) -> Column:
@@ -80,9 +82,10 @@ def notice_index(docs: DataFrame, order: list[str]) -> DataFrame:
     for number, (notice, label) in enumerate(NOTICES.items()):
         tokens = sorted(set(notice.split()), key=order.index)
         least = ceil(CONTAINMENT * len(tokens))
-        rows += [(number, label, tokens, least, place, word) for place, word in enumerate(tokens[:len(tokens) - least + 1])]
+        decisive = [word for word in tokens if word in DECISIVE]
+        rows += [(number, label, tokens, decisive, least, place, word) for place, word in enumerate(tokens[:len(tokens) - least + 1])]
     return docs.sparkSession.createDataFrame(
-        rows, "notice int, label string, tokens array<string>, least int, place int, word string")
+        rows, "notice int, label string, tokens array<string>, decisive array<string>, least int, place int, word string")
 
 
 def matching_notices(lines: DataFrame, index: DataFrame, order: list[str]) -> DataFrame:
@@ -96,7 +99,7 @@ def matching_notices(lines: DataFrame, index: DataFrame, order: list[str]) -> Da
     pairs = (placed.join(F.broadcast(index), "word")  # a few words for each of a fixed list of notices
              .filter((F.size("held") >= F.col("least")) & (F.col("place") + left >= F.col("least"))))
     shared = F.size(F.array_intersect("held", "tokens"))
-    return (pairs.filter(shared >= F.col("least"))
+    return (pairs.filter((shared >= F.col("least")) & (F.size(F.array_except("decisive", "held")) == 0))
             .select("row", "label", (shared / F.size("tokens")).alias("share")))
 
 

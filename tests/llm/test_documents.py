@@ -238,6 +238,17 @@ def test_licences(docs, empty):
     assert licences.scan_licences(empty).count() == 0
 
 
+def licence_labels(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["labels"] for r in licences.scan_licences(docs).orderBy("doc_id").collect()]
+
+
+def test_similar_licences_are_told_apart(spark):
+    texts = ["This work is licensed under the GNU General Public License, version 3.", "GNU Lesser General Public License",
+             "Licensed under CC BY-NC 4.0", "Licensed under CC BY-SA 4.0", "Released under the BSD License", "Released under the MIT License"]
+    assert licence_labels(spark, texts) == ["gpl,gpl-3.0", "gpl,lgpl", "cc-by,cc-by-nc-4.0", "cc-by,cc-by-sa-4.0", "", "mit"]
+
+
 def test_languages(spark, docs, empty, data_root):
     found = by_id(languages.identify_languages(docs))
     assert all(found[i]["lang_pred"] == "und" and found[i]["score"] == 0 for i in (0, 1, 2, 19))

@@ -1,10 +1,12 @@
 """Licence scan: short phrases at exact places, and notices found by token-set similarity.
 
-A line of text carries a notice when it contains at least 80 per cent of the notice's
-distinct words, among them those that set the licence apart from others. The similarity join is exact: words are ordered by how rare they are in
-the whole corpus, so a line that qualifies must share one of a notice's few rarest words
-(the prefix); its length and the place of the shared word in both orders rule out most
-other lines, and the rest are counted in full.
+A block of text carries a notice when it contains at least 80 per cent of the notice's
+distinct words, among them those that set the licence apart from others. Blocks are the
+lines and, for notices that wrap, the words around each rare word of a notice, whatever
+line they stand in. The similarity join is exact: words are ordered by how rare they are
+in the whole corpus, so a block that qualifies must share one of a notice's few rarest
+words (the prefix); its length and the place of the shared word in both orders rule out
+most other blocks, and the rest are counted in full.
 
 Null texts are empty. Repeated rows each get their own result. All steps are DataFrame functions.
 """
@@ -39,6 +41,7 @@ NOTICES = {
     "free and unencumbered software released into the public domain": "unlicense",
 }
 CONTAINMENT = 0.8
+LONGEST = max(len(notice.split()) for notice in NOTICES)
 # Words that set a licence apart: a notice with one of them is only found where that word stands.
 DECISIVE = {"apache", "3", "lesser", "nc", "sa", "attribution", "mit", "mozilla", "unencumbered"}
 
@@ -88,11 +91,11 @@ def notice_index(docs: DataFrame, order: list[str]) -> DataFrame:
         rows, "notice int, label string, tokens array<string>, decisive array<string>, least int, place int, word string")
 
 
-def matching_notices(lines: DataFrame, index: DataFrame, order: list[str]) -> DataFrame:
-    """``row, label, share``: notices that a line of ``(row, line)`` contains to the wanted extent."""
-    # a line's words outside all notices cannot be shared; the rest stand in the corpus order
+def matching_notices(blocks: DataFrame, index: DataFrame, order: list[str]) -> DataFrame:
+    """``row, label, share``: notices that a block of ``(row, block)`` contains to the wanted extent."""
+    # a block's words outside all notices cannot be shared; the rest stand in the corpus order
     ranked = F.array(*map(F.lit, order))
-    words = lines.select("row", words_of(F.col("line")).alias("words"))
+    words = blocks.select("row", words_of(F.col("block")).alias("words"))
     words = words.select("row", F.filter(ranked, lambda w: F.array_contains("words", w)).alias("held"))
     placed = words.select("row", "held", F.posexplode("held").alias("held_place", "word"))
     left = F.least(F.size("tokens") - F.col("place"), F.size("held") - F.col("held_place"))
@@ -103,6 +106,12 @@ def matching_notices(lines: DataFrame, index: DataFrame, order: list[str]) -> Da
             .select("row", "label", (shared / F.size("tokens")).alias("share")))
 
 
+def runs_around(words: Column, rare: Column) -> Column:
+    """The words around each rare one, as far as the longest notice can reach to either side."""
+    places = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.array_contains(rare, F.get(words, i)))
+    return F.transform(places, lambda i: F.concat_ws(" ", F.slice(words, F.greatest(i - LONGEST + 2, F.lit(1)), 2 * LONGEST - 1)))
+
+
 def scan_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Word count, phrase places, labels and the best containment of every document."""
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
@@ -114,12 +123,13 @@ def scan_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     body = docs.select("doc_id", lowered("text").alias("body"))
     body = body.select("doc_id", "body", words_of(F.col("body")).alias("words"))
     lines = F.filter(F.split("body", "\n"), lambda line: F.arrays_overlap(words_of(line), rare))
+    runs = F.when(F.col("body").contains("\n"), runs_around(F.col("words"), rare)).otherwise(F.array().cast("array<string>"))
     scanned = cut_lineage(body.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", F.size("words").cast("long").alias("n_words"),
         phrase_places(F.col("words"), F.col("body")).alias("places"),
-        F.when(F.arrays_overlap("words", rare), lines).alias("lines")))
+        F.when(F.arrays_overlap("words", rare), F.array_union(lines, runs)).alias("blocks")))
 
-    found = matching_notices(scanned.select("row", F.explode("lines").alias("line")), index, order)
+    found = matching_notices(scanned.select("row", F.explode("blocks").alias("block")), index, order)
     found = found.groupBy("row").agg(F.collect_set("label").alias("notices"), F.max("share").alias("share"))
     base = F.array_distinct(F.transform("places", lambda p: p["label"]))
     labels = F.array_union(base, F.coalesce("notices", F.array().cast("array<string>")))

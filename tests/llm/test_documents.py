@@ -249,6 +249,13 @@ def test_similar_licences_are_told_apart(spark):
     assert licence_labels(spark, texts) == ["gpl,gpl-3.0", "gpl,lgpl", "cc-by,cc-by-nc-4.0", "cc-by,cc-by-sa-4.0", "", "mit"]
 
 
+def test_notices_that_wrap_are_found(spark):
+    texts = ["Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
+             "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of it",
+             "# Permission is\n# hereby granted,\n# free of charge,\n# to any person\n# obtaining a copy\n# of this software"]
+    assert licence_labels(spark, texts) == ["bsd", "mpl-2.0", "mit"]
+
+
 def test_languages(spark, docs, empty, data_root):
     found = by_id(languages.identify_languages(docs))
     assert all(found[i]["lang_pred"] == "und" and found[i]["score"] == 0 for i in (0, 1, 2, 19))

@@ -29,7 +29,6 @@ TRAINING_TEXTS = 4000  # about so many labelled texts of each language are learn
 ROUNDS = 12
 PENALTY = 2.0  # times the logarithm of the number of n-grams, for each further language
 NEAR_ONE = 0.02
-MIN_SHARE = 0.5
 
 _LETTER = np.zeros(256, dtype=np.uint8)  # lower-case letters and bytes of other alphabets; the rest is a gap
 _LETTER[97:123] = np.arange(97, 123)
@@ -212,16 +211,19 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "languages")
 
 
-def keep_identified(docs: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
-    """The documents whose main language is known and makes up at least ``min_share`` of the text."""
-    shared = docs.sparkSession.sparkContext.broadcast(learn_languages(docs.filter(~held_out())))
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """The documents that one or more learned languages account for; all of them when there is nothing to learn from."""
+    model = learn_languages(docs.filter(~held_out()))
+    if not model.langs:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = np.zeros(batch.num_rows, bool)
             for texts in ts.text_chunks(batch.column("text")):
-                share = language_shares(texts, shared.value).max(axis=1, initial=0)
-                keep[texts.first:texts.first + texts.rows] = _lettered(texts) & (share >= min_share)
+                recognised = language_shares(texts, shared.value).any(axis=1)
+                keep[texts.first:texts.first + texts.rows] = _lettered(texts) & recognised
             yield batch.filter(pa.array(keep))
 
     return docs.mapInArrow(run, docs.schema)

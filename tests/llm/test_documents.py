@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sendero.llm import languages, licences, near_duplicates, packing, quality, subwords, token_counts
@@ -272,3 +273,12 @@ def test_mixed_text_gets_both_languages(spark, data_root):
     mixed = spark.createDataFrame([(1, parts["de"] + "\n" + parts["es"])], "doc_id long, text string")
     shares = languages.predict_languages(mixed, model).first()["languages"]
     assert set(shares) == {"de", "es"} and all(0.3 < s < 0.7 for s in shares.values())
+
+
+def test_texts_in_several_languages_are_kept(spark, data_root):
+    table = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).filter("n_chars > 1500")
+    parts = [table.filter(f"lang = '{lang}'").first()["text"][:1500] for lang in ("de", "es", "fr")]
+    added = spark.createDataFrame([(-1, "\n".join(parts)), (-2, "12 345 !")], "doc_id long, text string")
+    docs = table.select("doc_id", "text", "lang").unionByName(added, allowMissingColumns=True)
+    assert {r["doc_id"] for r in languages.keep_identified(docs).filter("doc_id < 0").collect()} == {-1}
+    assert languages.keep_identified(added.withColumn("lang", F.lit(None).cast("string"))).count() == 2

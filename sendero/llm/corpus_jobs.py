@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from . import archives, languages, licences, near_duplicates, neighbours, packing, quality, subwords, token_counts
+from . import (archives, languages, licences, near_duplicates, neighbours, packing, passages, quality, subwords,
+               token_counts)
 
 # The pages table does not say when a page was fetched, so its archives carry the date of the crawl.
 CRAWL_DATE = "2026-03-02T00:00:00Z"
@@ -59,3 +60,9 @@ def run_quality_rules(spark: SparkSession, root: str) -> DataFrame:
 def run_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Words and word-piece tokens of every document."""
     return token_counts.count_tokens(read_table(spark, root, "documents"))
+
+
+def run_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that lie in passages of an earlier one, and a digest of the words that are left."""
+    found = passages.repeated_passages(read_table(spark, root, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", "kept_sha256", "removed")

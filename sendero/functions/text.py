@@ -25,6 +25,11 @@ def is_blank(s: Column) -> Column:
     return s.isNull() | (py_strip(s) == "")
 
 
+def is_empty(s: Column) -> Column:
+    """Null or without any character."""
+    return s.isNull() | (s == "")
+
+
 def nonempty(s: Column) -> Column:
     """``s`` unless it is null or ''; Python's truthiness for strings."""
     return F.when(s != "", s)

@@ -7,14 +7,14 @@ output ``requests`` table is the input of every planning stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import parse_clock, parse_iso_date, utc_date
 from ..functions.geo import is_unresolved, make_point, zero_point
 from ..functions.names import match_key
-from ..functions.text import is_blank, py_strip
+from ..functions.text import is_blank, is_empty, py_strip
 from .responses import valid_json
 
 # The ten supported activities, in catalogue order.
@@ -36,13 +36,9 @@ POINT_FIELDS = ("departure_origin", "activity_start", "activity_end")
 _REPLY_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k in REPLY_FIELDS])
 
 
-def clean_reply(reply):
-    """Strip whitespace and one Markdown code fence around the reply text."""
-    s = py_strip(reply)
-    s = F.when(s.startswith("```json"), F.substring(s, 8, 1 << 30)).when(
-        s.startswith("```"), F.substring(s, 4, 1 << 30)).otherwise(s)
-    s = F.when(s.endswith("```"), F.substring(s, F.lit(1), F.length(s) - 3)).otherwise(s)
-    return py_strip(s)
+def without(text: Column, prefix: str) -> Column:
+    """The text after one leading ``prefix``, if it has one."""
+    return F.when(text.startswith(prefix), F.substring(text, len(prefix) + 1, 1 << 30)).otherwise(text)
 
 
 def parse_replies(outing_requests: DataFrame) -> DataFrame:
@@ -55,8 +51,7 @@ def parse_replies(outing_requests: DataFrame) -> DataFrame:
             .select("plan_id", "submitted_at", "reply")
             .dropDuplicates(["plan_id", "submitted_at"]))
     s = rows.withColumn("_s", py_strip(F.col("reply")))
-    s = s.withColumn("_s", F.when(F.col("_s").startswith("```json"), F.substring("_s", 8, 1 << 30))
-                     .when(F.col("_s").startswith("```"), F.substring("_s", 4, 1 << 30)).otherwise(F.col("_s")))
+    s = s.withColumn("_s", without(F.col("_s"), "```json")).withColumn("_s", without(F.col("_s"), "```"))
     s = s.withColumn("_s", F.when(F.col("_s").endswith("```"), F.substring(F.col("_s"), F.lit(1), F.length("_s") - 3))
                      .otherwise(F.col("_s")))
     s = s.withColumn("_text", py_strip(F.col("_s")))
@@ -142,14 +137,14 @@ def normalize_requests(outing_requests: DataFrame, gazetteer: DataFrame) -> Data
 
     date_text = F.col("r_activity_date")
     submitted_day = utc_date(F.col("submitted_at"))
-    free_date = F.when(is_blank(date_text), submitted_day).otherwise(parse_iso_date(date_text))
+    free_date = F.when(is_empty(date_text), submitted_day).otherwise(parse_iso_date(date_text))
     r = r.withColumn("_free_date", free_date)
-    date_bad = free & ~is_blank(date_text) & F.col("_free_date").isNull()
+    date_bad = free & ~is_empty(date_text) & F.col("_free_date").isNull()
     activity_date = F.when(free, F.col("_free_date")).otherwise(F.coalesce(F.col("activity_date"), submitted_day))
 
     def clock(c, default):
         text = F.when(free, F.col(f"r_{c}")).otherwise(F.col(c))
-        text = F.when(is_blank(text), F.lit(default)).otherwise(text)
+        text = F.when(is_empty(text), F.lit(default)).otherwise(text)
         return parse_clock(text)
 
     r = r.withColumn("_start_s", clock("start_time", DEFAULT_START)).withColumn("_end_s", clock("end_time", DEFAULT_END))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import iso_instant
-from ..session import cut_lineage
+from ..session import cut_lineage, path_exists
 from ..sources.layers import append_new, ensure_tables, read_layer, write_layer
 from .responses import valid_json
 
@@ -140,7 +140,10 @@ def weekly_refresh(bronze: DataFrame, store: str) -> DataFrame:
     silver = read_layer(spark, store, "silver")
     gold = gold_places(silver)
     write_layer(gold, store, "gold", "overwrite")
-    run_counts(bronze, pairs).write.mode("append").parquet(f"{store}/run_counts")
+    counts = run_counts(bronze, pairs)
+    if path_exists(spark, f"{store}/run_counts"):  # a replayed run is counted already
+        counts = counts.join(spark.read.parquet(f"{store}/run_counts").select("ingested_at"), "ingested_at", "left_anti")
+    counts.write.mode("append").parquet(f"{store}/run_counts")
     return read_layer(spark, store, "gold")
 
 
@@ -179,7 +182,7 @@ def bronze_quarantine(bronze: DataFrame) -> DataFrame:
     b = bronze.withColumn("_v", v)
     is_array = F.coalesce(shape.startswith("ARRAY"), F.lit(False))
     reason = (F.when(F.col("status") != 200, "status")
-              .when(F.col("_v").isNull(), "bad_json")
+              .when(~valid_json(F.col("payload")), "bad_json")
               .when(~is_array, "shape"))
     return b.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
         "place", "source", "status", "ingested_at", "reason",

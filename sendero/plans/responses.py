@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MARK = "~end of text~"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def valid_json(payload: Column) -> Column:
@@ -14,8 +15,13 @@ def valid_json(payload: Column) -> Column:
     The parser stops after the first value, so the text is put into a list before a mark:
     only if the mark is the second item did the text end where its first value does.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f', "{_MARK}"]')))
-    return F.coalesce(F.try_variant_get(listed, "$[1]", "string") == _MARK, F.lit(False))
+    items = F.from_json(F.concat(F.lit("["), payload, F.lit(f', "{_MARK}"]')), "array<string>", _STRICT)
+    return F.coalesce((F.size(items) == 2) & (F.get(items, 1) == _MARK), F.lit(False))
+
+
+def json_object(payload: Column) -> Column:
+    """Whether a text is one JSON object and nothing else."""
+    return valid_json(payload) & payload.rlike(r"^[ \t\r\n]*\{")
 
 
 def latest_usable(responses: DataFrame, extra: Column | None = None, keep=("payload",),

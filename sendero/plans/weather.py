@@ -169,7 +169,7 @@ def resolve_weather(requests: DataFrame, plan_responses: DataFrame,
               .when(use_nat, F.col("nat"))
               .when(use_fc, F.coalesce(F.col("fc"), unavailable))
               .otherwise(F.coalesce(F.col("base"), unavailable)))
-    path2 = F.col("activity_date").isNotNull() & ~use_nat & use_fc
+    path2 = F.col("activity_date").isNotNull() & ~use_nat & use_fc & F.col("fc").isNotNull()
     return j.select(
         "plan_id", lead_c.cast("int").alias("lead_days"), chosen.alias("w"),
         F.when(path2, F.col("elevation_m")).alias("altitude_warning_m"),

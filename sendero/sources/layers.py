@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..session import path_exists
+
 BRONZE = T.StructType([
     T.StructField("place", T.StringType()), T.StructField("lat", T.DoubleType()),
     T.StructField("lon", T.DoubleType()), T.StructField("source", T.StringType()),
@@ -35,20 +37,13 @@ def layer_path(base: str, name: str) -> str:
     return os.path.join(base, name)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
 def ensure_tables(spark: SparkSession, base: str, names=("bronze", "silver", "gold", "audit")) -> list[str]:
     """Create each missing layer as an empty Parquet table; return the layer names present."""
     for name in names:
         path = layer_path(base, name)
-        if not _exists(spark, path):
+        if not path_exists(spark, path):
             spark.createDataFrame([], LAYER_SCHEMAS[name]).write.mode("ignore").parquet(path)
-    return [n for n in names if _exists(spark, layer_path(base, n))]
+    return [n for n in names if path_exists(spark, layer_path(base, n))]
 
 
 def read_layer(spark: SparkSession, base: str, name: str) -> DataFrame:

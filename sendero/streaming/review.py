@@ -21,7 +21,7 @@ from ..plans.audit import AUDIT_COLUMNS, chain_pending
 from ..sources.layers import append_new, ensure_tables, read_layer
 from ..session import cut_lineage
 from .common import bucket, read_batches, read_stream, run_available
-from .stages import CLEAN, LATE
+from .stages import CLEAN
 
 DECISION = T.StructType([T.StructField("decision", T.StringType()), T.StructField("note", T.StringType())])
 LOG = T.StructType([
@@ -69,13 +69,12 @@ def as_audit_events(new: DataFrame, plan_chains: DataFrame) -> DataFrame:
 
 
 def review_status_stream(spark: SparkSession, clean_dir: str, audit_log: DataFrame, out: str,
-                         late: str = LATE, buckets: int = 16) -> None:
+                         buckets: int = 16) -> None:
     """Stream job maintaining ``status`` and appending chained decisions to ``audit``."""
     ensure_tables(spark, out, ("audit",))
     log_dir, status_dir = os.path.join(out, "decisions"), os.path.join(out, "status")
     plan_chains = audit_log.groupBy("plan_id").agg(F.min("chain_id").alias("chain_id"))
-    decisions = decision_events(read_stream(spark, clean_dir, CLEAN).withWatermark("ts", late)
-                                .dropDuplicates(["plan_id", "value", "ts"]))
+    decisions = decision_events(read_stream(spark, clean_dir, CLEAN))  # however late; the log tells repeats
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.dropDuplicates(["event_id"]).withColumn("bucket", bucket("plan_id", buckets))

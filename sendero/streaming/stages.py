@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..plans.responses import json_object
 from ..session import cut_lineage
 from .common import bucket, read_batches, read_stream, run_available, write_batch
 
@@ -32,11 +33,10 @@ def parse_topic(df: DataFrame) -> DataFrame:
     """Adds ``plan_id, stage`` and ``reason`` (null for a valid message)."""
     parts = F.split(F.col("topic"), "/", -1)
     shape_ok = (F.size(parts) == 4) & (F.get(parts, 0) == "outings") & (F.get(parts, 1) == "plan")
-    kind = F.expr("schema_of_variant(try_parse_json(value))")
     reason = (F.when(~F.coalesce(shape_ok, F.lit(False)), F.lit("bad_topic"))
               .when(F.get(parts, 2) == "", F.lit("empty_plan_id"))
               .when(~F.get(parts, 3).isin(*STAGES), F.lit("unknown_stage"))
-              .when(~F.coalesce(kind.startswith("OBJECT"), F.lit(False)), F.lit("bad_value")))
+              .when(~F.coalesce(json_object(F.col("value")), F.lit(False)), F.lit("bad_value")))
     return df.select("topic", "value", "ts", F.get(parts, 2).alias("plan_id"),
                      F.get(parts, 3).alias("stage"), reason.alias("reason"))
 

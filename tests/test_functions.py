@@ -6,7 +6,6 @@ from sendero.functions.canonical_json import canonical_body_text, export_line_te
 from sendero.functions.dates import parse_clock
 from sendero.functions.geo import haversine_km
 from sendero.functions.numbers import float_text, fmt_fixed, py_round
-from sendero.plans.intake import clean_reply
 
 
 def one(spark, expr, schema="x double"):
@@ -68,9 +67,3 @@ def test_export_line_keeps_payload_key_order():
 def test_clock_parsing(spark):
     df = spark.createDataFrame([("09:00",), ("23:59:59",), ("24:00",), ("9:00",), ("12:60",), ("",)], "t string")
     assert [r[0] for r in df.select(parse_clock(F.col("t"))).collect()] == [32400, 86399, None, None, None, None]
-
-
-def test_reply_cleaning(spark):
-    replies = ["```json\n{\"a\": 1}\n```", "  \n{\"a\": 1}  \n", "```\n{\"a\": 1}```", " {\"a\": 1} "]
-    df = spark.createDataFrame([(r,) for r in replies], "r string")
-    assert all(r[0] == '{"a": 1}' for r in df.select(clean_reply(F.col("r"))).collect())

@@ -36,6 +36,12 @@ class PlanInputs:
         """Leave out all requests but those of ``plans`` from every later step."""
         self.__dict__["requests"] = cut_lineage(self.requests.join(plans.select("plan_id"), "plan_id", "left_semi"))
 
+    def take(self, submissions: DataFrame) -> None:
+        """Plan these submissions instead of the whole table, with their own recorded answers and tracks."""
+        self.t.outing_requests = submissions
+        for name, key in (("plan_responses", "plan_id"), ("gpx_uploads", "track_id")):
+            setattr(self.t, name, getattr(self.t, name).join(submissions.select(key).distinct(), key, "left_semi"))
+
     @cached_property
     def tracks(self) -> DataFrame:
         return track_summary(self.t.gpx_uploads)

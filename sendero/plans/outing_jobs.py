@@ -235,7 +235,7 @@ def _decisions(p: PlanInputs) -> DataFrame:
     return a.dropDuplicates(["event_id"]).select("plan_id", F.col("action").alias("decision"), note.alias("note"))
 
 
-def _dossiers(p: PlanInputs, bundle, providers: Sequence[Callable]) -> DataFrame:
+def draft_dossiers(p: PlanInputs, bundle, providers: Sequence[Callable]) -> DataFrame:
     """Draft dossiers with the narrative that the first answering language model writes."""
     from .dossiers import compose_dossiers, grounding_prompts
     from .inference import complete_prompts
@@ -246,7 +246,7 @@ def _dossiers(p: PlanInputs, bundle, providers: Sequence[Callable]) -> DataFrame
 def run_compose_dossiers(spark: SparkSession, root: str, providers: Sequence[Callable] = ()) -> DataFrame:
     from .dossiers import plan_bundle
     p = PlanInputs(spark, root)
-    return _dossiers(p, plan_bundle(p), providers)
+    return draft_dossiers(p, plan_bundle(p), providers)
 
 
 def run_plan_outings(spark: SparkSession, root: str, out: str | None = None,
@@ -261,7 +261,7 @@ def run_plan_outings(spark: SparkSession, root: str, out: str | None = None,
     opts = b.transport.groupBy("plan_id").agg(F.transform(F.array_sort(F.collect_list(F.struct(
         "pos", "mode", "distance_km", "duration_min", "note_keys", F.col("link").alias("map_link")))),
         lambda x: x.dropFields("pos")).alias("transport"))
-    return _dossiers(p, b, providers).join(opts, "plan_id", "left")
+    return draft_dossiers(p, b, providers).join(opts, "plan_id", "left")
 
 
 def run_stage_event_publish(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -288,7 +288,7 @@ def run_dossier_export(spark: SparkSession, root: str, out: str | None = None,
     p = PlanInputs(spark, root)
     approved = cut_lineage(plan_status(p.t.audit_log).filter(F.col("status") == "approved"))
     p.keep_plans(approved)
-    docs = dossier_documents(_dossiers(p, plan_bundle(p), providers), approved)
+    docs = dossier_documents(draft_dossiers(p, plan_bundle(p), providers), approved)
     out = out or scratch_path(spark, "dossiers")
     docs.write.mode("overwrite").json(f"{out}/documents")
     return spark.read.schema("plan_id string, document string").json(f"{out}/documents")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import haversine_km, is_unresolved
 from ..functions.text import is_blank, py_strip
+from ..operators.lines import line_edges, near_edges
 from ..operators.ranking import first_distinct, ordered_list, top_k
 from ..operators.spatial import in_box, within_radius
 
@@ -44,6 +45,33 @@ def feature_rows(geo_features: DataFrame, condition: Column | None = None) -> Da
                     F.col("lat").alias("f_lat"), F.col("lon").alias("f_lon"))
 
 
+def article_rows() -> Column:
+    return F.col("source") == "wikipedia"
+
+
+def heritage_rows() -> Column:
+    return (F.col("source") == "wikidata") & F.try_element_at(F.col("tags"), F.lit("type_id")).isin(*HERITAGE_TYPES) \
+        & F.col("name").isNotNull() & (F.col("name") != "")
+
+
+def observation_rows() -> Column:
+    return (F.col("source") == "inaturalist") & (F.try_element_at(F.col("tags"), F.lit("quality_grade")) == "research")
+
+
+def protected_rows() -> Column:
+    et, tags = F.col("element_type"), F.col("tags")
+    return (F.col("source") == "osm") & (
+        (et.isin("node", "way") & (F.try_element_at(tags, F.lit("leisure")) == "nature_reserve"))
+        | ((et == "relation") & F.try_element_at(tags, F.lit("boundary")).isin("protected_area", "national_park")))
+
+
+def access_rows() -> Column:
+    et, tags = F.col("element_type"), F.col("tags")
+    return (F.col("source") == "osm") & (
+        (et.isin("node", "way") & F.map_contains_key(tags, "access"))
+        | ((et == "node") & F.map_contains_key(tags, "barrier")))
+
+
 def _near(points, geo_features, cond, radius_km, shared):
     """Point-feature rows for ``cond`` within ``radius_km``, reusing ``shared`` pairs when given."""
     if shared is not None:
@@ -52,8 +80,9 @@ def _near(points, geo_features, cond, radius_km, shared):
 
 
 def shared_pairs(points: DataFrame, geo_features: DataFrame, radius_km: float = 10.0) -> DataFrame:
-    """One spatial join at the largest radius that every radius lookup can filter."""
-    return point_features(points, feature_rows(geo_features), radius_km)
+    """One spatial join at the largest radius, of the features that some radius lookup reads."""
+    read = article_rows() | heritage_rows() | observation_rows() | protected_rows() | access_rows()
+    return point_features(points, feature_rows(geo_features, F.coalesce(read, F.lit(False))), radius_km)
 
 
 def point_features(points: DataFrame, features: DataFrame, radius_km: float) -> DataFrame:
@@ -105,7 +134,7 @@ def _nonempty(c: Column) -> Column:
 
 def articles_at(points: DataFrame, geo_features: DataFrame, radius_km: float = 8.0, k: int = 5,
                 shared: DataFrame | None = None) -> DataFrame:
-    pf = _near(points, geo_features, F.col("source") == "wikipedia", radius_km, shared)
+    pf = _near(points, geo_features, article_rows(), radius_km, shared)
     near = top_k(pf, PT, _by_distance(), k).filter(~is_blank(F.col("name")))
     near = top_k(near, PT, [F.col("_rn")], k, "_pos")
     return near.select(*PT, (F.col("_pos") - 1).cast("int").alias("pos"), "feature_id",
@@ -120,8 +149,7 @@ def nearby_articles(requests, geo_features, radius_km=8.0, k=5):
 
 
 def heritage_at(points, geo_features, radius_km=8.0, k=10, shared=None):
-    cond = (F.col("source") == "wikidata") & F.try_element_at(F.col("tags"), F.lit("type_id")).isin(*HERITAGE_TYPES) \
-        & F.col("name").isNotNull() & (F.col("name") != "")
+    cond = heritage_rows()
     pf = _near(points, geo_features, cond, radius_km, shared)
     ranked = pf.withColumn("_o", F.struct(*_by_distance()))
     return first_distinct(ranked, PT, "name", "_o", k)
@@ -148,7 +176,7 @@ def nearby_occurrences(requests, geo_features, half_deg=0.1, records=40, n=12):
 
 
 def observations_at(points, geo_features, radius_km=10.0, records=30, n=10, shared=None):
-    cond = (F.col("source") == "inaturalist") & (F.try_element_at(F.col("tags"), F.lit("quality_grade")) == "research")
+    cond = observation_rows()
     pf = _near(points, geo_features, cond, radius_km, shared)
     first = top_k(pf, PT, [F.col("votes").desc_nulls_last(), *_by_distance()], records)
     named = first.withColumn("nm", F.coalesce(_nonempty(F.col("name")), _nonempty(_tag("taxon_name")))) \
@@ -163,10 +191,7 @@ def nearby_observations(requests, geo_features, radius_km=10.0, records=30, n=10
 
 
 def protected_at(points, geo_features, radius_km=8.0, records=15, shared=None):
-    et, tags = F.col("element_type"), F.col("tags")
-    cond = (F.col("source") == "osm") & (
-        (et.isin("node", "way") & (F.try_element_at(tags, F.lit("leisure")) == "nature_reserve"))
-        | ((et == "relation") & F.try_element_at(tags, F.lit("boundary")).isin("protected_area", "national_park")))
+    cond = protected_rows()
     pf = _near(points, geo_features, cond, radius_km, shared)
     first = top_k(pf, PT, _by_distance(), records)
     named = first.withColumn("nm", F.coalesce(_nonempty(_tag("name")), _nonempty(F.col("name")))) \
@@ -181,10 +206,7 @@ def nearby_protected_areas(requests, geo_features, radius_km=8.0, records=15):
 
 
 def access_at(points, geo_features, radius_km=1.5, records=30, shared=None):
-    et, tags = F.col("element_type"), F.col("tags")
-    cond = (F.col("source") == "osm") & (
-        (et.isin("node", "way") & F.map_contains_key(tags, "access"))
-        | ((et == "node") & F.map_contains_key(tags, "barrier")))
+    tags, cond = F.col("tags"), access_rows()
     pf = _near(points, geo_features, cond, radius_km, shared)
     first = top_k(pf, PT, _by_distance(), records)
     acc = F.try_element_at(tags, F.lit("access"))
@@ -212,6 +234,28 @@ def access_notes(requests, geo_features, radius_km=1.5, records=30):
     return notes.unionByName(none)
 
 
+def track_access(track_points: DataFrame, geo_features: DataFrame, radius_km: float = 1.5) -> DataFrame:
+    """Access restrictions and barriers along each track: how many elements, and the nearest one.
+
+    Elements are map nodes, and ways with an access tag as lines through all their vertices.
+    """
+    kind, tags = F.col("element_type"), F.col("tags")
+    access, barrier = (F.try_element_at(tags, F.lit(tag)) for tag in ("access", "barrier"))
+    notes = F.array_compact(F.array(
+        F.when(access.isin(*ACCESS_VALUES), F.struct(F.lit("access").alias("kind"), access.alias("value"))),
+        F.when(barrier.isin(*BARRIER_VALUES), F.struct(F.lit("barrier").alias("kind"), barrier.alias("value")))))
+    elements = geo_features.filter((F.col("source") == "osm") & ((kind == "node") | ((kind == "way") & access.isNotNull())))
+    elements = elements.withColumn("notes", notes).filter(F.size("notes") > 0)
+    edges = line_edges(elements.select("feature_id", "vertex", "lat", "lon", "notes"), "feature_id", "vertex")
+    points = track_points.select("track_id", "lat", "lon").distinct()
+    nearest = near_edges(points, edges, radius_km).groupBy("track_id", "feature_id", "notes").agg(F.min("distance_km").alias("km"))
+    found = nearest.select("track_id", "feature_id", "km", F.explode("notes").alias("n"))
+    best = F.min(F.struct("km", "feature_id"))
+    return found.groupBy("track_id", "n.kind", "n.value").agg(
+        F.count_distinct("feature_id").alias("elements"), best.alias("b")).select(
+        "track_id", "kind", "value", "elements", F.col("b.feature_id").alias("nearest_id"), F.col("b.km").alias("nearest_km"))
+
+
 def _lists(requests: DataFrame, parts: dict[str, DataFrame]) -> DataFrame:
     """One row per located plan with each part collapsed into an ordered array."""
     out = plan_points(requests).select("plan_id")

@@ -114,6 +114,18 @@ def run_transport_options(spark: SparkSession, root: str) -> DataFrame:
     return transport.transport_options(p.requests, transport.travel_legs(p.t.plan_responses)).drop("bike_km")
 
 
+def run_transport_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Labels and notes of the transport options in each request's language."""
+    p = PlanInputs(spark, root)
+    options = transport.transport_options(p.requests, transport.travel_legs(p.t.plan_responses))
+    return transport.transport_texts(p.requests, options, p.t.message_texts)
+
+
+def run_track_access(spark: SparkSession, root: str) -> DataFrame:
+    """Access restrictions and barriers along each uploaded track."""
+    return enrich.track_access(run_gpx_track_points(spark, root), PlanInputs(spark, root).t.geo_features)
+
+
 def run_directions_links(spark: SparkSession, root: str,
                          base: str = transport.DEFAULT_MAPS_BASE) -> DataFrame:
     p = PlanInputs(spark, root)

@@ -42,14 +42,19 @@ def without(text: Column, prefix: str) -> Column:
 
 
 def parse_replies(outing_requests: DataFrame) -> DataFrame:
-    """One row per free-text submission with the eight reply fields as text.
+    """One row per free-text submission with the eight reply fields as text."""
+    rows = (outing_requests.filter(F.col("mode") == "freetext")
+            .select("plan_id", "submitted_at", "reply")
+            .dropDuplicates(["plan_id", "submitted_at"]))
+    return read_replies(rows).select("plan_id", "submitted_at", "parsed", *REPLY_FIELDS)
+
+
+def read_replies(rows: DataFrame) -> DataFrame:
+    """Adds ``parsed`` and the reply fields that the column ``reply`` holds.
 
     Each step is its own column so the cleaning and the JSON parse run once
     per row (Spark does not inline a costly column that is used twice).
     """
-    rows = (outing_requests.filter(F.col("mode") == "freetext")
-            .select("plan_id", "submitted_at", "reply")
-            .dropDuplicates(["plan_id", "submitted_at"]))
     s = rows.withColumn("_s", py_strip(F.col("reply")))
     s = s.withColumn("_s", without(F.col("_s"), "```json")).withColumn("_s", without(F.col("_s"), "```"))
     s = s.withColumn("_s", F.when(F.col("_s").endswith("```"), F.substring(F.col("_s"), F.lit(1), F.length("_s") - 3))
@@ -58,8 +63,7 @@ def parse_replies(outing_requests: DataFrame) -> DataFrame:
     s = s.withColumn("_ok", F.coalesce(F.col("_text").startswith("{") & valid_json(F.col("_text")),
                                        F.lit(False)))
     s = s.withColumn("_doc", F.when(F.col("_ok"), F.from_json("_text", _REPLY_SCHEMA)))
-    return s.select("plan_id", "submitted_at", F.col("_ok").alias("parsed"),
-                    *[F.col("_doc")[k].alias(k) for k in REPLY_FIELDS])
+    return s.select(*rows.columns, F.col("_ok").alias("parsed"), *[F.col("_doc")[k].alias(k) for k in REPLY_FIELDS])
 
 
 def best_gazetteer_matches(gazetteer: DataFrame) -> DataFrame:

@@ -24,6 +24,17 @@ def run_parse_replies(spark: SparkSession, root: str) -> DataFrame:
     return intake.parse_replies(PlanInputs(spark, root).t.outing_requests)
 
 
+def run_freetext_intake(spark: SparkSession, root: str, providers: Sequence[Callable] = (), out: str | None = None) -> DataFrame:
+    """Fields of users' own descriptions; those that no model could read are listed under ``out``."""
+    from ..session import scratch_path
+    from .freetext import freetext_intake
+    out = out or scratch_path(spark, "freetext-intake")
+    t = PlanInputs(spark, root).t
+    found, unread = freetext_intake(t.intake_texts, t.gazetteer, providers)
+    unread.write.mode("overwrite").parquet(f"{out}/unread")
+    return found
+
+
 def run_geocode(spark: SparkSession, root: str) -> DataFrame:
     t = PlanInputs(spark, root).t
     names = intake.reply_names(intake.parse_replies(t.outing_requests))

@@ -15,28 +15,42 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from ..sources.fetch import ingest_raw
 from ..sources.layers import append_new, ensure_tables, read_layer, write_layer
 from . import places, vectors
-from .inference import embed_texts
 
 
-def scan_layer(spark: SparkSession, store: str, name: str, run_ts: str | None = None) -> DataFrame:
-    """A whole layer, or (for bronze with ``run_ts``) one run's successful rows."""
-    df = read_layer(spark, store, name)
-    if name == "bronze" and run_ts is not None:
-        df = df.filter((F.col("ingested_at") == run_ts) & (F.col("status") == 200))
-    return df
+def gold_points(gold: DataFrame, store: str, encoder_factory: Callable, encoder: str, refreshed_at: str) -> DataFrame:
+    """One point a gold place, with the vector of its text; the id is a hash of (place, lat, lon), so re-runs replace."""
+    places_ = gold.withColumn("text", F.concat(F.col("place"), F.lit(": "), F.array_join("pois", ", ")))
+    key = F.sha2(F.concat_ws("|", "place", F.col("lat").cast("string"), F.col("lon").cast("string")), 256)
+    found = vectors.text_vectors(places_, store, encoder_factory, encoder)
+    return places_.join(found, "text").select(key.alias("id"), "vector", "place", "lat", "lon", "pois", "text",
+                                              F.lit(refreshed_at).alias("refreshed_at"))
 
 
-def gold_vectors(gold: DataFrame, encoder_factory: Callable, refreshed_at: str) -> DataFrame:
-    """Embed each gold place's text; the id is a hash of (place, lat, lon), so re-runs replace."""
-    text = F.concat(F.col("place"), F.lit(": "), F.array_join(F.col("pois"), ", "))
-    t = gold.withColumn("text", text)
-    v = embed_texts(t, "text", encoder_factory, "document")
-    key = F.sha2(F.concat_ws("|", "place", F.col("lat").cast("string"), F.col("lon").cast("string")), 256)
-    return v.select(key.alias("id"), "vector", "place", "lat", "lon", "pois", "text",
-                    F.lit(refreshed_at).alias("refreshed_at"))
+def store_points(points: DataFrame, store: str, run_ts: str, base: DataFrame | None) -> DataFrame:
+    """Upsert points into ``base``, or else into the newest snapshot, and write the snapshot of this run."""
+    spark = points.sparkSession
+    base = base if base is not None else vectors.latest_snapshot(spark, store)
+    merged = vectors.upsert_vectors(base, points) if base is not None else points
+    path = f"{store}/vectors/run={run_ts.replace(':', '')}"
+    cut_lineage(merged).write.mode("overwrite").parquet(path)  # a run that is repeated reads its own snapshot
+    return spark.read.parquet(path)
+
+
+def full_rebuild_vectors(bronze: DataFrame, store: str, encoder_factory: Callable, run_ts: str, encoder: str = "default",
+                         vector_store: DataFrame | None = None) -> DataFrame:
+    """Rebuild silver and gold from all geosearch responses and embed every gold place; returns its points.
+
+    Points of places without a gold row stay in the store.
+    """
+    spark = bronze.sparkSession
+    places.full_rebuild(bronze, store)
+    points = cut_lineage(gold_points(read_layer(spark, store, "gold"), store, encoder_factory, encoder, run_ts))
+    store_points(points, store, run_ts, vector_store)
+    return points
 
 
 def refresh_summary(spark: SparkSession, seeds: DataFrame, demand_candidates: int, bronze: DataFrame,
@@ -49,7 +63,7 @@ def refresh_summary(spark: SparkSession, seeds: DataFrame, demand_candidates: in
 
 def refresh_places(spark: SparkSession, store: str, audit_log: DataFrame, fetch_factory: Callable,
                    encoder_factory: Callable, run_ts: str, as_of: str, vector_store: DataFrame | None = None,
-                   pause_s: float = 1.0) -> DataFrame:
+                   pause_s: float = 1.0, encoder: str = "default") -> DataFrame:
     """Run one incremental refresh into the layers under ``store``; returns the run summary."""
     from pyspark.sql import Observation
 
@@ -69,16 +83,6 @@ def refresh_places(spark: SparkSession, store: str, audit_log: DataFrame, fetch_
     gold = places.gold_places(read_layer(spark, store, "silver"))
     write_layer(gold, store, "gold", "overwrite")
     gold = read_layer(spark, store, "gold")
-    base = vector_store
-    if base is None and _exists(spark, f"{store}/vectors"):
-        base = spark.read.parquet(f"{store}/vectors")
-    fresh = gold_vectors(gold, encoder_factory, run_ts)
-    snapshot = vectors.upsert_vectors(base, fresh) if base is not None else fresh
-    snapshot = vectors.write_snapshot(snapshot, f"{store}/vectors_{run_dir}")
+    points = gold_points(gold, store, encoder_factory, encoder, run_ts)
+    snapshot = store_points(points, store, run_ts, vector_store)
     return refresh_summary(spark, seeds, demand, run, gold, snapshot)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import path_exists
+from ..session import cut_lineage, path_exists
 
 BRONZE = T.StructType([
     T.StructField("place", T.StringType()), T.StructField("lat", T.DoubleType()),
@@ -51,14 +52,22 @@ def read_layer(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def write_layer(df: DataFrame, base: str, name: str, mode: str, partition_by=None) -> bool:
-    """Write ``df`` to a layer; an empty frame is not written. Returns whether it wrote."""
-    if df.isEmpty():
-        return False
-    w = df.select(*LAYER_SCHEMAS[name].fieldNames()).write.mode(mode)
+    """Write ``df`` to a layer and return whether it had rows; without any, nothing is overwritten.
+
+    The rows are computed once, so remote calls behind them are made once. A table that replaces a
+    layer is written aside first, so it may be made from that layer.
+    """
+    rows = df.select(*LAYER_SCHEMAS[name].fieldNames())
+    if mode == "overwrite":
+        rows = cut_lineage(rows)
+        if rows.isEmpty():
+            return False
+    seen = Observation()
+    w = rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(layer_path(base, name))
-    return True
+    return seen.get["rows"] > 0
 
 
 def append_new(df: DataFrame, base: str, name: str, keys) -> bool:

@@ -10,6 +10,7 @@ RAW_TABLES = (
     "place_raw",
     "audit_log",
     "outing_requests",
+    "intake_texts",
     "gpx_uploads",
     "geo_features",
     "gazetteer",

@@ -5,6 +5,9 @@ Expectation-maximisation estimates the languages' proportions. A language is onl
 added to a text's set while the gain in likelihood exceeds a penalty that grows
 with the text's length, so most texts come out with one language.
 
+A background model knows the same letters without their order. A text that it explains better than the
+languages do, by more than that penalty, is in none of them: chance letters, code or a language not learned.
+
 Null texts and texts without a letter are ``und`` with score 0. Rows with a null
 language are not learned from; repeated rows each get their own result. Without any
 labelled text there is nothing to learn, and every text is ``und``.
@@ -16,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +30,7 @@ UNKNOWN = "und"
 GRAM_BYTES = 4
 BUCKETS = 1 << 16
 TRAINING_TEXTS = 4000  # about so many labelled texts of each language are learned from, at most
+MOST_LANGUAGES = 100  # the most frequent values of the language column; a model takes about a megabyte for each
 ROUNDS = 12
 PENALTY = 2.0  # times the logarithm of the number of n-grams, for each further language
 NEAR_ONE = 0.02
@@ -57,9 +62,17 @@ def gram_counts(texts: ts.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return key[starts] // BUCKETS, key[starts] % BUCKETS, np.diff(starts, append=len(key))
 
 
+def _without_order(texts: ts.Texts) -> ts.Texts:
+    """The texts with their bytes in an order that only depends on their places, so the same wherever it is worked out."""
+    lengths = np.diff(texts.offsets)
+    place = np.arange(len(texts.data)) - np.repeat(texts.offsets[:-1], lengths)
+    order = np.lexsort((ts.mix(place.astype(np.uint64) + np.uint64(1)), np.repeat(np.arange(texts.rows), lengths)))
+    return texts._replace(data=texts.data[order])
+
+
 def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """N-gram counts by language, summed over the whole partition."""
-    totals: dict[str, np.ndarray] = {}
+    """N-gram counts by language, summed over the whole partition; those of unordered letters have no language."""
+    totals: dict[str | None, np.ndarray] = {}
     for batch in batches:
         langs = np.array(batch.column("lang").to_pylist(), dtype=object)
         for texts in ts.text_chunks(batch.column("text")):
@@ -69,6 +82,9 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 mine = (own == lang)[row]
                 total = totals.setdefault(lang, np.zeros(BUCKETS, np.int64))
                 total += np.bincount(bucket[mine], weights=count[mine], minlength=BUCKETS).astype(np.int64)
+            _, bucket, count = gram_counts(_without_order(texts))
+            total = totals.setdefault(None, np.zeros(BUCKETS, np.int64))
+            total += np.bincount(bucket, weights=count, minlength=BUCKETS).astype(np.int64)
     for lang, total in totals.items():
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used), pa.string()), pa.array(used.astype(np.int32)),
@@ -77,10 +93,11 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class LanguageModel:
-    """Smoothed n-gram probabilities of each language."""
+    """Smoothed n-gram probabilities of each language, and of their letters without order."""
 
-    def __init__(self, langs: list[str], counts: np.ndarray):
+    def __init__(self, langs: list[str], counts: np.ndarray, unordered: np.ndarray):
         self.langs = langs
+        self.log_background = np.log((unordered + 0.5) / (unordered + 0.5).sum())
         share = (counts + 0.5) / (counts + 0.5).sum(axis=0)
         self.probability = share
         self.log_probability = np.log(share)
@@ -90,18 +107,20 @@ def learn_languages(labelled: DataFrame, training_texts: int = TRAINING_TEXTS) -
     """Fit n-gram models on at most about ``training_texts`` texts a language, chosen by a hash of the text."""
     ship_package()
     known = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    frequent = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES)
+    sizes = {r["lang"]: r["count"] for r in frequent.collect()}
     if not sizes:
-        return LanguageModel([], np.zeros((BUCKETS, 0)))
+        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(BUCKETS))
     limit = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, training_texts / n))])
     chance = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
     grams = (known.filter(chance < limit[F.col("lang")]).mapInArrow(_learn, "lang string, bucket int, n long")
              .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow())
-    langs = sorted(set(grams["lang"].to_pylist()))
-    counts = np.zeros((BUCKETS, len(langs)))
-    at = np.searchsorted(np.array(langs), np.array(grams["lang"].to_pylist())) if langs else []
-    counts[grams["bucket"].to_numpy(), at] = grams["n"].to_numpy()
-    return LanguageModel(langs, counts)
+    names = grams["lang"].to_pylist()
+    langs = sorted({*names} - {None})
+    place = {lang: i for i, lang in enumerate([*langs, None])}
+    counts = np.zeros((BUCKETS, len(place)))
+    counts[grams["bucket"].to_numpy(), [place[name] for name in names]] = grams["n"].to_numpy()
+    return LanguageModel(langs, counts[:, :-1], counts[:, -1])
 
 
 def _mixture(p: np.ndarray, count: np.ndarray, starts: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -154,6 +173,14 @@ def language_shares(texts: ts.Texts, model: LanguageModel) -> np.ndarray:
     return out
 
 
+def recognised(texts: ts.Texts, shares: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """Which texts their languages explain about as well as the unordered letters, or better."""
+    row, bucket, count = gram_counts(texts)
+    spoken = np.log(np.maximum((model.probability[bucket] * shares[row]).sum(axis=1), 1e-300))
+    gain = np.bincount(row, weights=count * (spoken - model.log_background[bucket]), minlength=texts.rows)
+    return shares.any(axis=1) & (gain > -PENALTY * np.log(np.bincount(row, weights=count, minlength=texts.rows) + 1))
+
+
 def _has_letter(texts: ts.Texts, row: int) -> bool:
     """Exact for texts of any alphabet."""
     return any(map(str.isalpha, texts.data[texts.offsets[row]:texts.offsets[row + 1]].tobytes().decode("utf-8")))
@@ -212,7 +239,10 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents that one or more learned languages account for; all of them when there is nothing to learn from."""
+    """The documents that one or more learned languages account for; all of them when there is nothing to learn from.
+
+    A document without a language is given its main one. Other columns stay as they are.
+    """
     model = learn_languages(docs.filter(~held_out()))
     if not model.langs:
         return docs
@@ -221,9 +251,13 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = np.zeros(batch.num_rows, bool)
+            main = np.zeros(batch.num_rows, np.int64)
             for texts in ts.text_chunks(batch.column("text")):
-                recognised = language_shares(texts, shared.value).any(axis=1)
-                keep[texts.first:texts.first + texts.rows] = _lettered(texts) & recognised
-            yield batch.filter(pa.array(keep))
+                own, shares = slice(texts.first, texts.first + texts.rows), language_shares(texts, shared.value)
+                keep[own] = _lettered(texts) & recognised(texts, shares, shared.value)
+                main[own] = shares.argmax(axis=1)
+            at = batch.schema.get_field_index("lang")
+            known = pa.array(shared.value.langs, batch.schema.field(at).type).take(pa.array(main))
+            yield batch.set_column(at, batch.schema.field(at), pc.coalesce(batch.column(at), known)).filter(pa.array(keep))
 
     return docs.mapInArrow(run, docs.schema)

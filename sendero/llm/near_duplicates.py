@@ -287,9 +287,10 @@ def first_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFr
 
     Every row counts as a document of its own here, so ids may be null or repeated.
     """
-    rows = cut_lineage(docs.withColumn("document_row", F.monotonically_increasing_id()))
-    groups = duplicate_components(rows, "document_row", shingle_words=shingle_words)
-    groups = groups.select(F.col("doc_id").alias("document_row"), "component_id").join(rows.select("document_row", "doc_id"), "document_row")
+    rows = cut_lineage(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("document_row")))
+    groups = duplicate_components(rows, "document_row", "doc.text", shingle_words=shingle_words)
+    groups = (groups.select(F.col("doc_id").alias("document_row"), "component_id")
+              .join(rows.select("document_row", "doc.doc_id"), "document_row"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "document_row")
     kept = groups.groupBy("component_id").agg(F.min_by("document_row", order).alias("document_row"))
-    return rows.join(kept, "document_row", "left_semi").select(docs.columns)
+    return rows.join(kept, "document_row", "left_semi").select("doc.*")

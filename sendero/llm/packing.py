@@ -24,12 +24,14 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ..session import cut_lineage, ship_package
 
 SEQUENCE_TOKENS = 1024
 GROUP_PIECES = 4096
 END_TOKEN = 0
+LONG_BLANK = 10_000  # characters of white space in a row
 
 # The split pattern that belongs to the byte-level vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -64,9 +66,20 @@ def byte_level_encoder(path: str) -> Callable[[str], bytes]:
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encode = tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    known = BoundedCache(lambda chunk: array("I", encode(chunk)).tobytes())
     with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as tokenizer:
-        added = {t["content"]: array("I", [t["id"]]).tobytes() for t in json.load(tokenizer)["added_tokens"]}
+        whole = tokenizer.read()
+    added = {t["content"]: array("I", [t["id"]]).tobytes() for t in json.loads(whole)["added_tokens"]}
+
+    @lru_cache(maxsize=1)
+    def patient() -> Tokenizer:
+        return Tokenizer.from_str(whole)
+
+    def ids(chunk: str) -> bytes:
+        if chunk[:LONG_BLANK].isspace() and len(chunk) >= LONG_BLANK:  # the split pattern would run out of stack
+            return array("I", patient().encode(chunk, add_special_tokens=False).ids).tobytes()
+        return array("I", encode(chunk)).tobytes()
+
+    known = BoundedCache(ids)
     split = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})").split
     return lambda text: b"".join(added.get(part) or b"".join(map(known.__getitem__, _CHUNK.findall(part))) for part in split(text))
 
@@ -134,18 +147,18 @@ def first_fit_decreasing(sizes: list[int], room: int) -> list[tuple[int, int]]:
 def pack_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES,
                 seed: int = 17) -> DataFrame:
     """Give every piece a sequence and an offset; sequences of different groups have different ids."""
-    pieces = cut_lineage(pieces)
+    pieces = cut_lineage(pieces.withColumn("packing_row", F.monotonically_increasing_id()))
     groups = max(1, -(-pieces.count() // group_pieces))
 
     def fill(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
+        table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending"), ("packing_row", "ascending")])
         placed = first_fit_decreasing(table["length"].to_pylist(), sequence_tokens)
         base = table["packing_group"][0].as_py() << 32
-        return (table.drop_columns(["packing_group"])
+        return (table.drop_columns(["packing_group", "packing_row"])
                 .append_column("sequence_id", pa.array([base + s for s, _ in placed], pa.int64()))
                 .append_column("offset", pa.array([o for _, o in placed], pa.int64())))
 
-    dealt = pieces.withColumn("packing_group", F.pmod(F.xxhash64("doc_id", "start", F.lit(seed)), F.lit(groups)))
+    dealt = pieces.withColumn("packing_group", F.pmod(F.xxhash64("packing_row", F.lit(seed)), F.lit(groups)))
     return dealt.groupBy("packing_group").applyInArrow(fill, PIECE_SCHEMA + ", sequence_id long, offset long")
 
 

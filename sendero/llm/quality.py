@@ -187,8 +187,11 @@ def clean_documents(docs: DataFrame) -> DataFrame:
     key = ["verdict_id", "host", "text_key"]
     verdicts = (judge_documents(docs).filter("kept").withColumnRenamed("doc_id", "verdict_id")
                 .select(*key, "boilerplate").dropDuplicates(key))
-    same = (F.col("verdict_id").eqNullSafe(docs["doc_id"].cast("long")) & F.col("host").eqNullSafe(docs["source"].cast("string"))
-            & (F.col("text_key") == F.xxhash64(docs["text"])))
-    joined = docs.join(verdicts, same).select(*(docs[c] for c in docs.columns), "boilerplate")
-    cleaned = joined.mapInArrow(_strip, joined.schema).drop("boilerplate")
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))
+    same = (F.col("verdict_id").eqNullSafe(F.col("doc.doc_id").cast("long")) & F.col("host").eqNullSafe(F.col("doc.source").cast("string"))
+            & (F.col("text_key") == F.xxhash64("doc.text")))
+    joined = rows.join(verdicts, same).select("doc", F.col("doc.text").alias("text"), "boilerplate")
+    joined = joined.withColumn("doc", F.col("doc").dropFields("text"))
+    cleaned = joined.mapInArrow(_strip, joined.schema)
+    changed = {"text": F.col("text"), "n_chars": F.length("text")}
+    return cleaned.select(*((changed[c] if c in changed else F.col("doc")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns))

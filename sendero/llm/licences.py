@@ -1,12 +1,12 @@
 """Licence scan: short phrases at exact places, and notices found by token-set similarity.
 
 A block of text carries a notice when it contains at least 80 per cent of the notice's
-distinct words, among them those that set the licence apart from others. Blocks are the
-lines and, for notices that wrap, the words around each rare word of a notice, whatever
-line they stand in. The similarity join is exact: words are ordered by how rare they are
-in the whole corpus, so a block that qualifies must share one of a notice's few rarest
-words (the prefix); its length and the place of the shared word in both orders rule out
-most other blocks, and the rest are counted in full.
+distinct words, among them those that set the licence apart from others. Blocks are runs
+of words, wherever lines break, that are a quarter longer than the notice, so words that
+are scattered over a text are no notice. The similarity join is exact: words are ordered by
+how rare they are in the whole corpus, so a block that qualifies must share one of a notice's
+few rarest words (the prefix). Only the words around those are looked at; their number and the
+place of the shared word in both orders rule out most notices, and the rest are counted in full.
 
 Null texts are empty. Repeated rows each get their own result. All steps are DataFrame functions.
 """
@@ -41,7 +41,7 @@ NOTICES = {
     "free and unencumbered software released into the public domain": "unlicense",
 }
 CONTAINMENT = 0.8
-LONGEST = max(len(notice.split()) for notice in NOTICES)
+LONGEST = ceil(max(len(notice.split()) for notice in NOTICES) / CONTAINMENT)  # words in a block
 # Words that set a licence apart: a notice with one of them is only found where that word stands.
 DECISIVE = {"apache", "3", "lesser", "nc", "sa", "attribution", "mit", "mozilla", "unencumbered"}
 
@@ -86,30 +86,36 @@ def notice_index(docs: DataFrame, order: list[str]) -> DataFrame:
         tokens = sorted(set(notice.split()), key=order.index)
         least = ceil(CONTAINMENT * len(tokens))
         decisive = [word for word in tokens if word in DECISIVE]
-        rows += [(number, label, tokens, decisive, least, place, word) for place, word in enumerate(tokens[:len(tokens) - least + 1])]
+        length = ceil(len(notice.split()) / CONTAINMENT)
+        rows += [(number, label, tokens, decisive, least, length, place, word) for place, word in enumerate(tokens[:len(tokens) - least + 1])]
     return docs.sparkSession.createDataFrame(
-        rows, "notice int, label string, tokens array<string>, decisive array<string>, least int, place int, word string")
+        rows, "notice int, label string, tokens array<string>, decisive array<string>, least int, length int, place int, word string")
 
 
 def matching_notices(blocks: DataFrame, index: DataFrame, order: list[str]) -> DataFrame:
-    """``row, label, share``: notices that a block of ``(row, block)`` contains to the wanted extent."""
+    """``row, label, share``: notices that a run of words in ``(row, words)`` contains to the wanted extent."""
     # a block's words outside all notices cannot be shared; the rest stand in the corpus order
     ranked = F.array(*map(F.lit, order))
-    words = blocks.select("row", words_of(F.col("block")).alias("words"))
-    words = words.select("row", F.filter(ranked, lambda w: F.array_contains("words", w)).alias("held"))
-    placed = words.select("row", "held", F.posexplode("held").alias("held_place", "word"))
+    words = blocks.select("row", "words", F.filter(ranked, lambda w: F.array_contains("words", w)).alias("held"))
+    placed = words.select("row", "words", "held", F.posexplode("held").alias("held_place", "word"))
     left = F.least(F.size("tokens") - F.col("place"), F.size("held") - F.col("held_place"))
     pairs = (placed.join(F.broadcast(index), "word")  # a few words for each of a fixed list of notices
              .filter((F.size("held") >= F.col("least")) & (F.col("place") + left >= F.col("least"))))
-    shared = F.size(F.array_intersect("held", "tokens"))
-    return (pairs.filter((shared >= F.col("least")) & (F.size(F.array_except("decisive", "held")) == 0))
-            .select("row", "label", (shared / F.size("tokens")).alias("share")))
+
+    def held_from(start: Column) -> Column:
+        """How many of the notice's words stand in its length from a word on; none without the decisive ones."""
+        run = F.slice("words", start, F.col("length"))
+        return F.when(F.size(F.array_except("decisive", run)) == 0, F.size(F.array_intersect("tokens", run))).otherwise(0)
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - F.col("length") + 1, F.lit(1)))
+    counted = pairs.select("row", "label", "least", "tokens", F.array_max(F.transform(starts, held_from)).alias("shared"))
+    return counted.filter("shared >= least").select("row", "label", (F.col("shared") / F.size("tokens")).alias("share"))
 
 
 def runs_around(words: Column, rare: Column) -> Column:
-    """The words around each rare one, as far as the longest notice can reach to either side."""
+    """The words around each rare one, as far as a block of the longest notice can reach to either side."""
     places = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.array_contains(rare, F.get(words, i)))
-    return F.transform(places, lambda i: F.concat_ws(" ", F.slice(words, F.greatest(i - LONGEST + 2, F.lit(1)), 2 * LONGEST - 1)))
+    return F.transform(places, lambda i: F.slice(words, F.greatest(i - LONGEST + 2, F.lit(1)), F.least(i, F.lit(LONGEST - 1)) + LONGEST))
 
 
 def scan_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -122,14 +128,12 @@ def scan_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     rare = F.array(*map(F.lit, prefix))
     body = docs.select("doc_id", lowered("text").alias("body"))
     body = body.select("doc_id", "body", words_of(F.col("body")).alias("words"))
-    lines = F.filter(F.split("body", "\n"), lambda line: F.arrays_overlap(words_of(line), rare))
-    runs = F.when(F.col("body").contains("\n"), runs_around(F.col("words"), rare)).otherwise(F.array().cast("array<string>"))
     scanned = cut_lineage(body.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", F.size("words").cast("long").alias("n_words"),
         phrase_places(F.col("words"), F.col("body")).alias("places"),
-        F.when(F.arrays_overlap("words", rare), F.array_union(lines, runs)).alias("blocks")))
+        F.when(F.arrays_overlap("words", rare), F.array_distinct(runs_around(F.col("words"), rare))).alias("blocks")))
 
-    found = matching_notices(scanned.select("row", F.explode("blocks").alias("block")), index, order)
+    found = matching_notices(scanned.select("row", F.explode("blocks").alias("words")), index, order)
     found = found.groupBy("row").agg(F.collect_set("label").alias("notices"), F.max("share").alias("share"))
     base = F.array_distinct(F.transform("places", lambda p: p["label"]))
     labels = F.array_union(base, F.coalesce("notices", F.array().cast("array<string>")))

@@ -17,6 +17,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import ahocorasick
 import pyarrow as pa
@@ -82,8 +83,24 @@ class PieceTable:
         return parts, steps
 
     def merge(self, text: str) -> list[str]:
-        """Pieces of a short text, by merging in place."""
-        return self._merge_steps(text)[0]
+        """The pieces that the same merges leave, found with a heap, so that long runs of one character take no time either."""
+        parts, n = list(text), len(text)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        open_ = [(-self.score[a + b], i, a + b) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.score]
+        heapify(open_)
+        while open_:
+            _, i, piece = heappop(open_)
+            j = after[i]
+            if j >= n or parts[i] + parts[j] != piece:  # one of the two has merged with another since
+                continue
+            parts[i], parts[j], after[i] = piece, "", after[j]
+            if after[j] < n:
+                before[after[j]] = i
+            after[j] = n
+            for left, right in ((before[i], i), (i, after[i])):
+                if left >= 0 and right < n and (joined := parts[left] + parts[right]) in self.score:
+                    heappush(open_, (-self.score[joined], left, joined))
+        return [part for part in parts if part]
 
     @staticmethod
     def _edges(piece: str, steps: list[tuple[float, str, bool, bool]]) -> tuple[list, list] | None:

@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from array import array
 from collections import Counter
@@ -228,12 +229,11 @@ def test_licences(docs, empty):
         assert r["first_word"] == min((k for k, _ in places), default=None) and r["last_word"] == max((k for k, _ in places), default=None)
         assert r["base_labels"] == ",".join(sorted({n for _, n in places}))
         extra = set()
-        for line in (TEXTS[i] or "").lower().split("\n"):
-            held = set(re.findall(r"[a-z0-9]+", line))
-            for notice, label in licences.NOTICES.items():
-                tokens = set(notice.split())
-                if len(held & tokens) >= math.ceil(0.8 * len(tokens)):
-                    extra.add(label)
+        for notice, label in licences.NOTICES.items():
+            tokens, length = set(notice.split()), math.ceil(len(notice.split()) / 0.8)
+            runs = [set(own[k:k + length]) for k in range(max(1, len(own) - length + 1))]
+            if any(len(run & tokens) >= math.ceil(0.8 * len(tokens)) and tokens & licences.DECISIVE <= run for run in runs):
+                extra.add(label)
         assert set(filter(None, r["labels"].split(","))) == extra | {n for _, n in places} and 0 <= r["score"] <= 1
     assert by_id(licences.scan_licences(docs))[17]["labels"] == "apache-2.0,cc-by,reserved"
     assert licences.scan_licences(empty).count() == 0
@@ -257,6 +257,22 @@ def test_notices_that_wrap_are_found(spark):
     assert licence_labels(spark, texts) == ["bsd", "mpl-2.0", "mit"]
 
 
+def test_scattered_words_are_no_notice(spark):
+    story = ("the film was released {0} under the name of a {0} professor at MIT who kept the license " * 3).format("and shown all over the country")
+    notice = "Some words. Released under\nthe MIT license. More words."
+    texts = [story, story.replace(" ", "\n", 5), story + notice, notice.replace("\n", " "), notice + story.replace(" ", "\n")]
+    assert licence_labels(spark, texts) == ["", "", "mit", "mit", "mit"]
+
+
+def test_long_runs_of_spaces_have_the_library_s_pieces():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    table, model = subwords.piece_table(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    for text in [" " * 1_000_000, "a" + " " * 16_001 + "b", *("x" + " " * n + "the  y" for n in range(40))]:
+        begun = time.time()
+        ids = table.encode(text)
+        assert time.time() - begun < 30 and ids == array("I", model.encode(text, add_bos=True, add_eos=True)).tobytes()
+
+
 def test_languages(spark, docs, empty, data_root):
     found = by_id(languages.identify_languages(docs))
     assert all(found[i]["lang_pred"] == "und" and found[i]["score"] == 0 for i in (0, 1, 2, 19))

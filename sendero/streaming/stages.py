@@ -9,14 +9,18 @@ first-arrival tracking and window counts keep.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
+from typing import Any
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..plans.responses import json_object
-from ..session import cut_lineage
-from .common import bucket, read_batches, read_stream, run_available, write_batch
+from ..session import cut_lineage, ship_package
+from .common import read_batches, read_stream, run_available, write_batch
 
 # Stages the planning service publishes, in pipeline order.
 STAGES = ("route", "weather", "access", "culture", "transport", "transport_error", "recommend",
@@ -88,12 +92,10 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 
 READY_STAGES = ("route", "weather", "recommend", "access", "culture")
-FIRSTS = T.StructType([T.StructField("plan_id", T.StringType()), T.StructField("stage", T.StringType()),
-                       T.StructField("first_ts", T.TimestampType())])
-
-
-FIRSTS_STORED = T.StructType(FIRSTS.fields + [T.StructField("batch_id", T.LongType()),
-                                              T.StructField("bucket", T.IntegerType())])
+READY = T.StructType([T.StructField("plan_id", T.StringType()), T.StructField("route_weather_at", T.TimestampType()),
+                      T.StructField("draft_inputs_at", T.TimestampType()), T.StructField("version", T.LongType())])
+_STEPS = (("route", "weather"), ("recommend", "access", "culture"))
+_UNSEEN = (1 << 63) - 1
 
 
 def readiness(firsts: DataFrame, within_s: int = 600) -> DataFrame:
@@ -114,36 +116,55 @@ def readiness(firsts: DataFrame, within_s: int = 600) -> DataFrame:
     return out.filter(F.col("route_weather_at").isNotNull() | F.col("draft_inputs_at").isNotNull())
 
 
-def join_stages_stream(spark: SparkSession, clean_dir: str, out: str, within_s: int = 600,
-                       late: str = LATE, buckets: int = 16) -> None:
-    """Stream job: track each plan's first arrival per stage and keep a readiness table.
-
-    State is one row per (plan, stage, day window) and is dropped once the
-    watermark passes the window. After each batch the readiness of the plans
-    it touched is recomputed and their bucket partitions of the readiness
-    table are rewritten, so a plan appears once its inputs are complete.
+def _ready_at(firsts: dict[str, int], within_us: int) -> list[int | None]:
+    """For each step, when the last of its inputs came, if all came close enough together."""
+    times = [[firsts[stage] for stage in step] for step in _STEPS]
+    return [max(t) if max(t) < _UNSEEN and max(t) - min(t) <= within_us else None for t in times]
+
+
+def _follow_plan(within_us: int) -> Callable[[tuple, Iterator[pd.DataFrame], Any], Iterator[pd.DataFrame]]:
+    def follow(key: tuple, frames: Iterator[pd.DataFrame], state: Any) -> Iterator[pd.DataFrame]:
+        """Keep the first time of each stage of one plan; give a row only when its readiness changes."""
+        *known, version = state.get if state.exists else (*[_UNSEEN] * len(READY_STAGES), 0)
+        firsts = dict(zip(READY_STAGES, known))
+        before = _ready_at(firsts, within_us)
+        for frame in frames:
+            for stage, time in frame.groupby("stage")["at_us"].min().items():
+                firsts[stage] = min(firsts[stage], int(time))
+        now = _ready_at(firsts, within_us)
+        version += now != before
+        state.update((*firsts.values(), version))
+        if now != before:
+            yield pd.DataFrame({"plan_id": [key[0]], "route_weather_us": pd.array(now[:1], "Int64"),
+                                "draft_inputs_us": pd.array(now[1:], "Int64"), "version": [version]})
+    return follow
+
+
+def join_stages_stream(spark: SparkSession, clean_dir: str, out: str, within_s: int = 600) -> None:
+    """Stream job: tell when the inputs of each plan's recommendation and draft are all there.
+
+    The state store holds one time for each of five stages of a plan, however many messages come, so no batch
+    reads earlier ones. A first message counts for good, so late ones may still change a plan's row. Rows are only
+    added, each with its version.
     """
-    clean = read_stream(spark, clean_dir, CLEAN).filter(F.col("stage").isin(*READY_STAGES))
-    firsts = (clean.withWatermark("ts", late)
-              .groupBy("plan_id", "stage", F.window("ts", "1 day"))
-              .agg(F.min("ts").alias("first_ts")).select("plan_id", "stage", "first_ts"))
-    firsts_dir, ready_dir = os.path.join(out, "firsts"), os.path.join(out, "ready")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("bucket", bucket("plan_id", buckets))
-        keyed.write.mode("overwrite").partitionBy("bucket").parquet(
-            os.path.join(firsts_dir, f"batch_id={batch_id}"))
-        # at most ``buckets`` small integers: the buckets this batch touched
-        hit = [r.bucket for r in keyed.select("bucket").distinct().collect()]
-        if not hit:
-            return
-        history = spark.read.schema(FIRSTS_STORED).option("basePath", firsts_dir).parquet(firsts_dir) \
-            .filter(F.col("bucket").isin(hit))
-        fresh = readiness(history.select(*FIRSTS.fieldNames()), within_s)
-        fresh.withColumn("bucket", bucket("plan_id", buckets)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(ready_dir)
-
-    run_available(firsts.writeStream.outputMode("update").foreachBatch(sink), os.path.join(out, "_checkpoint"))
+    ship_package()
+    clean = read_stream(spark, clean_dir, CLEAN).filter(F.col("stage").isin(*READY_STAGES) & F.col("ts").isNotNull())
+    state = ", ".join(f"{stage} long" for stage in (*READY_STAGES, "version"))
+    ready = clean.select("plan_id", "stage", F.unix_micros("ts").alias("at_us")).groupBy("plan_id").applyInPandasWithState(
+        _follow_plan(within_s * 1_000_000), "plan_id string, route_weather_us long, draft_inputs_us long, version long",
+        state, "update", GroupStateTimeout.NoTimeout)
+    rows = ready.select("plan_id", F.timestamp_micros("route_weather_us").alias("route_weather_at"),
+                        F.timestamp_micros("draft_inputs_us").alias("draft_inputs_at"), "version")
+    run_available(rows.writeStream.outputMode("update").foreachBatch(
+        lambda batch, i: write_batch(batch, os.path.join(out, "ready"), i)), os.path.join(out, "_checkpoint"))
+
+
+def read_ready(spark: SparkSession, out: str) -> DataFrame:
+    """The newest row of each plan that has a step with all inputs."""
+    rows = read_batches(spark, os.path.join(out, "ready"), READY)
+    times = READY.fieldNames()[1:3]
+    newest = rows.groupBy("plan_id").agg(F.max_by(F.struct(*times), "version").alias("r")).select("plan_id", "r.*")
+    return newest.filter(F.coalesce(*times).isNotNull())
 
 
 def stage_counts_stream(spark: SparkSession, clean_dir: str, out: str, late: str = LATE) -> None:

@@ -1,5 +1,6 @@
 import os
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -75,3 +76,26 @@ def test_review_stream_matches_batch_and_chains_decisions(spark, sf001):
     hashed = log.filter("hash is not null").unionByName(appended)
     found = {r.event_id for r in audit_chain_verify(hashed).filter("finding = 'altered'").collect()}
     assert not (found & {r.event_id for r in appended.collect()})
+
+
+def test_readiness_follows_late_messages_without_rereading(spark, tmp_path):
+    """Made-up messages in three deliveries; the last one brings an earlier first route."""
+    clean, out = str(tmp_path / "clean"), str(tmp_path / "out")
+
+    def at(hour, minute=0):
+        return datetime(2025, 6, 1, hour, minute)
+
+    deliveries = [
+        [("a", "route", at(9)), ("a", "weather", at(9, 5)), ("b", "recommend", at(9)), ("b", "access", at(9, 1)), ("c", "route", at(9))],
+        [("b", "culture", at(9, 10)), ("c", "weather", at(12)), ("c", "route", at(12)), ("a", "route", at(10))],
+        [("a", "route", at(8)), ("d", "route", at(7)), ("d", "weather", at(7))],
+    ]
+    seen = []
+    for n, rows in enumerate(deliveries):
+        spark.createDataFrame([(p, s, t, "{}") for p, s, t in rows], stages.CLEAN).write.mode("append").parquet(clean)
+        stages.join_stages_stream(spark, clean, out)
+        seen.append({tuple(r) for r in stages.read_ready(spark, out).collect()})
+        firsts = spark.read.parquet(clean).groupBy("plan_id", "stage").agg(F.min("ts").alias("first_ts"))
+        assert seen[n] == {tuple(r) for r in stages.readiness(firsts).collect()}
+    assert seen[1] == {("a", at(9, 5), None), ("b", None, at(9, 10))} and {r[0] for r in seen[2]} == {"b", "d"}
+    assert spark.read.parquet(str(tmp_path / "out" / "ready")).count() == 4

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import monday_of
-from . import enrich, intake, recommend as rec, routes, rules, transport, weather
+from . import enrich, intake, recommend as rec, reports, routes, rules, transport, weather
 from .context import PlanInputs
 from .intake import REQUEST_COLUMNS
 from .messages import localize_messages
@@ -226,6 +226,19 @@ def run_access_notes(spark: SparkSession, root: str) -> DataFrame:
     return enrich.access_notes(p.requests, p.t.geo_features)
 
 
+def run_access_notes_by_area(spark: SparkSession, root: str) -> DataFrame:
+    """How many outings of each area and month meet each access restriction or barrier."""
+    p = PlanInputs(spark, root)
+    notes = enrich.access_notes(p.requests, p.t.geo_features)
+    return reports.access_notes_by_area(p.requests, notes, enrich.admin_context(p.requests, p.t.gazetteer))
+
+
+def run_replan_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Plans to plan again, and why."""
+    p = PlanInputs(spark, root)
+    return reports.replan_queue(p.requests, p.t.audit_log)
+
+
 def run_likely_species(spark: SparkSession, root: str) -> DataFrame:
     p = PlanInputs(spark, root)
     return enrich.likely_species(p.requests, p.t.geo_features)

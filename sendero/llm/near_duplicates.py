@@ -8,8 +8,10 @@ pair is compared on its whole sets. A second sketch with more but shorter regist
 most pairs just below the wanted similarity, whose whole sets would cost far more to bring together.
 
 Equal sets are folded to one document first. Then each band's members are compared with
-its smallest member, which finds the large groups in a number of pairs that grows with the
-rows. Members of a band that are not connected after that are compared with each other.
+its leader, which finds the large groups in a number of pairs that grows with the rows. The
+leader is the member that shares most bands with others: in a group of edited copies that is
+a text close to the original, which is nearer to each copy than the copies are to each other.
+Members of a band that are not connected after that are compared with each other.
 
 Null texts and texts without words have an empty set and are linked with nothing. Document
 ids must be unique; rows with a null id are left out.
@@ -231,12 +233,23 @@ def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pairs(rest)
 
 
-def unconnected_candidates(bands: DataFrame, sizes: DataFrame, roots: DataFrame, sketches: DataFrame) -> DataFrame:
+def leader_pairs(members: DataFrame) -> DataFrame:
+    """Each member ``id`` of a band ``key`` with the band's leader, each pair once.
+
+    A document leads where it meets more documents over all its bands than the others do; ties go to the smallest id.
+    """
+    reach = members.groupBy("id").agg(F.sum("members").alias("reach"))
+    leaders = members.join(reach, "id").groupBy("key").agg(F.max_by("id", F.struct("reach", -F.col("id"))).alias("leader"))
+    return (members.join(leaders, "key").filter("id != leader")
+            .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
+
+
+def unconnected_candidates(members: DataFrame, roots: DataFrame, sketches: DataFrame) -> DataFrame:
     """Likely pairs among members of a band that belong to different components so far.
 
     A large band is cut into blocks, and each task compares one block with one other.
     """
-    members = (bands.join(sizes, "key").join(roots.withColumnRenamed("node", "id"), "id", "left")
+    members = (members.join(roots.withColumnRenamed("node", "id"), "id", "left")
                .withColumn("root", F.coalesce("root", "id")))
     members = cut_lineage(members)
     mixed = members.groupBy("key").agg(F.min("root").alias("first"), F.max("root").alias("last")).filter("first < last")
@@ -265,13 +278,12 @@ def duplicate_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     firsts = cut_lineage(sketches.withColumnRenamed("doc_id", "id").join(classes.select("id"), "id")
                          .select("id", "n_shingles", "registers", "fine", "bands"))
     bands = firsts.select("id", F.explode("bands").alias("key"))
-    shared = cut_lineage(bands.groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("members"))
-                         .filter("members > 1"))
+    sizes = cut_lineage(bands.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1"))
+    members = cut_lineage(bands.join(sizes, "key"))
 
-    pairs = bands.join(shared, "key").filter("id > first").select(F.col("first").alias("a"), F.col("id").alias("b"))
-    links = cut_lineage(confirmed_pairs(likely_pairs(pairs.distinct(), firsts), docs, shingle_words))
+    links = cut_lineage(confirmed_pairs(likely_pairs(leader_pairs(members), firsts), docs, shingle_words))
     roots = component_roots(links, "a", "b")
-    more = unconnected_candidates(bands, shared.select("key", "members"), roots, firsts)
+    more = unconnected_candidates(members, roots, firsts)
     links = links.unionByName(confirmed_pairs(likely_pairs(more, firsts), docs, shingle_words))
     roots = component_roots(links, "a", "b")
 

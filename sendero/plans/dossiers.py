@@ -46,40 +46,9 @@ def plan_bundle(p: PlanInputs) -> PlanBundle:
     req = p.requests
     p.share_routes()
     pts = enrich.distinct_points(enrich.plan_points(req))
-    shared = cut_lineage(enrich.shared_pairs(pts, t.geo_features, 10.0))
-
-    def per(df):
-        return enrich._per_plan(req, df)
-
-    arts = per(enrich.articles_at(pts, t.geo_features, shared=shared))
-    herit = per(enrich.heritage_at(pts, t.geo_features, shared=shared))
-    prot = per(enrich.protected_at(pts, t.geo_features, shared=shared))
-    occ = per(enrich.occurrences_at(pts, t.geo_features))
-    obs = per(enrich.observations_at(pts, t.geo_features, shared=shared))
-    notes = per(enrich.access_at(pts, t.geo_features, shared=shared))
-    has_notes = notes.select("plan_id").distinct()
-    none = req.select("plan_id").join(has_notes, "plan_id", "left_anti").select(
-        "plan_id", F.lit(0).alias("pos"), F.lit("none").alias("kind"), F.lit("").alias("value"),
-        F.lit("uncertain").alias("certainty"))
-    access = notes.unionByName(none)
-    lists = enrich._lists(req, {
-        "a": arts.select("plan_id", "pos", "title"), "b": herit.select("plan_id", "pos", "name"),
-        "c": prot.select("plan_id", "pos", "name"), "occ": occ.select("plan_id", "pos", "name"),
-        "obs": obs.select("plan_id", "pos", "name"),
-        "snip": arts.filter(F.col("extract") != "").select("plan_id", "pos", "extract"),
-        "cite": arts.filter(F.col("url") != "").select("plan_id", "pos", "url"),
-    })
-    admin = enrich.admin_context(req, t.gazetteer)
-    third = F.coalesce(F.get(F.col("snip"), 2), F.lit(""))
-    adm = F.coalesce(F.col("admin"), F.lit(""))
-    from ..functions.text import py_strip
-    facts = lists.join(admin, "plan_id", "left").select(
-        "plan_id",
-        F.array_join(F.slice(F.col("snip"), 1, 2), " ").alias("history"),
-        py_strip(F.when(adm != "", F.concat(adm, F.lit(". "), third)).otherwise(third)).alias("landscape"),
-        enrich.merged_pois(F.col("a"), F.col("b"), F.col("c")).alias("points_of_interest"),
-        enrich.likely_species_lists(F.col("occ"), F.col("obs")).alias("flora_fauna"),
-        F.col("cite").alias("citations"))
+    shared = cut_lineage(enrich.shared_pairs(pts, t.geo_features))
+    access = enrich.access_notes(req, t.geo_features, shared=shared)
+    facts = enrich.place_facts(req, t.geo_features, t.gazetteer, shared)
     legs = transport.travel_legs(t.plan_responses)
     opts = transport.transport_options(req, legs)
     links = transport.directions_links(req, opts)

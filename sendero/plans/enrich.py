@@ -16,6 +16,7 @@ from ..functions.text import is_blank, py_strip
 from ..operators.lines import line_edges, near_edges
 from ..operators.ranking import first_distinct, ordered_list, top_k
 from ..operators.spatial import in_box, within_radius
+from ..session import cut_lineage
 
 PT = ["plat", "plon"]
 
@@ -79,9 +80,10 @@ def _near(points, geo_features, cond, radius_km, shared):
     return point_features(points, feature_rows(geo_features, cond), radius_km)
 
 
-def shared_pairs(points: DataFrame, geo_features: DataFrame, radius_km: float = 10.0) -> DataFrame:
-    """One spatial join at the largest radius, of the features that some radius lookup reads."""
-    read = article_rows() | heritage_rows() | observation_rows() | protected_rows() | access_rows()
+def shared_pairs(points: DataFrame, geo_features: DataFrame, radius_km: float = 10.0, read: Column | None = None) -> DataFrame:
+    """One spatial join at the largest radius, of the features that some radius lookup reads (or those of ``read``)."""
+    if read is None:
+        read = article_rows() | heritage_rows() | observation_rows() | protected_rows() | access_rows()
     return point_features(points, feature_rows(geo_features, F.coalesce(read, F.lit(False))), radius_km)
 
 
@@ -223,10 +225,10 @@ def access_at(points, geo_features, radius_km=1.5, records=30, shared=None):
         *PT, (F.col("_r") - 1).cast("int").alias("pos"), "kind", "value", F.lit("likely").alias("certainty"))
 
 
-def access_notes(requests, geo_features, radius_km=1.5, records=30):
+def access_notes(requests, geo_features, radius_km=1.5, records=30, shared=None):
     """Likely access restrictions and barriers per plan, or one 'none found' note."""
     pts = distinct_points(plan_points(requests))
-    notes = _per_plan(requests, access_at(pts, geo_features, radius_km, records))
+    notes = _per_plan(requests, access_at(pts, geo_features, radius_km, records, shared))
     has = notes.select("plan_id").distinct()
     none = requests.select("plan_id").join(has, "plan_id", "left_anti").select(
         "plan_id", F.lit(0).alias("pos"), F.lit("none").alias("kind"), F.lit("").alias("value"),
@@ -256,13 +258,13 @@ def track_access(track_points: DataFrame, geo_features: DataFrame, radius_km: fl
         "track_id", "kind", "value", "elements", F.col("b.feature_id").alias("nearest_id"), F.col("b.km").alias("nearest_km"))
 
 
-def _lists(requests: DataFrame, parts: dict[str, DataFrame]) -> DataFrame:
-    """One row per located plan with each part collapsed into an ordered array."""
-    out = plan_points(requests).select("plan_id")
+def _lists(points: DataFrame, parts: dict[str, DataFrame]) -> DataFrame:
+    """One row per start point with each part, whose last column holds the values, collapsed into an ordered array."""
+    out = points
     for name, df in parts.items():
-        out = out.join(ordered_list(df, ["plan_id"], df.columns[-1], "pos", name), "plan_id", "left")
+        out = out.join(ordered_list(df, PT, df.columns[-1], "pos", name), PT, "left")
     empty = F.array().cast("array<string>")
-    return out.select("plan_id", *[F.coalesce(F.col(n), empty).alias(n) for n in parts])
+    return out.select(*PT, *[F.coalesce(F.col(n), empty).alias(n) for n in parts])
 
 
 def likely_species_lists(occ: DataFrame, obs: DataFrame, limit: int = 15) -> Column:
@@ -279,11 +281,15 @@ def merged_pois(a: Column, b: Column, c: Column) -> Column:
 def likely_species(requests, geo_features):
     """Occurrence names then observation names, first 15 distinct."""
     pts = distinct_points(plan_points(requests))
-    l = _lists(requests, {
-        "occ": _per_plan(requests, occurrences_at(pts, geo_features)).select("plan_id", "pos", "name"),
-        "obs": _per_plan(requests, observations_at(pts, geo_features)).select("plan_id", "pos", "name"),
-    })
-    return l.select("plan_id", likely_species_lists(F.col("occ"), F.col("obs")).alias("species"))
+    found = _lists(pts, {"occ": occurrences_at(pts, geo_features).select(*PT, "pos", "name"),
+                         "obs": observations_at(pts, geo_features).select(*PT, "pos", "name")})
+    return _per_plan(requests, found.select(*PT, likely_species_lists(F.col("occ"), F.col("obs")).alias("species")))
+
+
+def _poi_parts(points: DataFrame, geo_features: DataFrame, articles: DataFrame, shared: DataFrame) -> dict[str, DataFrame]:
+    return {"a": articles.select(*PT, "pos", "title"),
+            "b": heritage_at(points, geo_features, shared=shared).select(*PT, "pos", "name"),
+            "c": protected_at(points, geo_features, shared=shared).select(*PT, "pos", "name")}
 
 
 def merge_pois(requests, geo_features):
@@ -291,16 +297,10 @@ def merge_pois(requests, geo_features):
 
     The three lookups filter one shared join at their common radius (8 km).
     """
-    from ..session import cut_lineage
-
     pts = distinct_points(plan_points(requests))
-    shared = cut_lineage(shared_pairs(pts, geo_features, 8.0))
-    l = _lists(requests, {
-        "a": _per_plan(requests, articles_at(pts, geo_features, shared=shared)).select("plan_id", "pos", "title"),
-        "b": _per_plan(requests, heritage_at(pts, geo_features, shared=shared)).select("plan_id", "pos", "name"),
-        "c": _per_plan(requests, protected_at(pts, geo_features, shared=shared)).select("plan_id", "pos", "name"),
-    })
-    return l.select("plan_id", merged_pois(F.col("a"), F.col("b"), F.col("c")).alias("pois"))
+    shared = cut_lineage(shared_pairs(pts, geo_features, 8.0, article_rows() | heritage_rows() | protected_rows()))
+    found = _lists(pts, _poi_parts(pts, geo_features, articles_at(pts, geo_features, shared=shared), shared))
+    return _per_plan(requests, found.select(*PT, merged_pois(F.col("a"), F.col("b"), F.col("c")).alias("pois")))
 
 
 def nearest_entry(points: DataFrame, gazetteer: DataFrame, max_km: float) -> DataFrame:
@@ -334,44 +334,40 @@ def reverse_geocode_labels(requests, gazetteer, max_km=2.0):
         .otherwise(F.lit("")).alias("label"))
 
 
+def admin_at(points: DataFrame, gazetteer: DataFrame, max_km: float = 10.0) -> DataFrame:
+    """Administrative area of each point from the nearest address within ``max_km``, else ''."""
+    near = nearest_entry(points, gazetteer, max_km)
+    return points.join(near, PT, "left").select(
+        *PT, F.when(F.col("entry_id").isNotNull(), admin_text(F.col("address"))).otherwise(F.lit("")).alias("admin"))
+
+
 def admin_context(requests, gazetteer, max_km=10.0):
-    """Administrative area of each start point from the nearest address within ``max_km``."""
-    pp = plan_points(requests)
-    near = nearest_entry(distinct_points(pp), gazetteer, max_km)
-    return pp.join(near, PT, "left").select(
-        "plan_id", F.when(F.col("entry_id").isNotNull(), admin_text(F.col("address"))).otherwise(F.lit("")).alias("admin"))
+    """Administrative area of each request's start point."""
+    return _per_plan(requests, admin_at(distinct_points(plan_points(requests)), gazetteer, max_km))
 
 
-def place_facts(requests, geo_features, gazetteer):
+def place_facts(requests: DataFrame, geo_features: DataFrame, gazetteer: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """History, landscape, points of interest, species and citations per located plan.
 
-    All radius lookups filter one shared join at the largest radius (10 km),
-    materialised once; only the occurrence box and the address lookup join
-    separately.
+    All radius lookups filter one join at the largest radius, ``shared`` if it is there already; only the
+    occurrence box and the address lookup join separately. Facts are put together once per start point.
     """
-    from ..session import cut_lineage
-
     pts = distinct_points(plan_points(requests))
-    shared = cut_lineage(shared_pairs(pts, geo_features, 10.0))
-    arts = _per_plan(requests, articles_at(pts, geo_features, shared=shared))
-    l = _lists(requests, {
-        "a": arts.select("plan_id", "pos", "title"),
-        "b": _per_plan(requests, heritage_at(pts, geo_features, shared=shared)).select("plan_id", "pos", "name"),
-        "c": _per_plan(requests, protected_at(pts, geo_features, shared=shared)).select("plan_id", "pos", "name"),
-        "occ": _per_plan(requests, occurrences_at(pts, geo_features)).select("plan_id", "pos", "name"),
-        "obs": _per_plan(requests, observations_at(pts, geo_features, shared=shared)).select("plan_id", "pos", "name"),
-        "snip": arts.filter(F.col("extract") != "").select("plan_id", "pos", "extract"),
-        "cite": arts.filter(F.col("url") != "").select("plan_id", "pos", "url"),
-    })
-    j = l.join(admin_context(requests, gazetteer), "plan_id", "left")
+    if shared is None:
+        shared = cut_lineage(shared_pairs(pts, geo_features))
+    arts = articles_at(pts, geo_features, shared=shared)
+    found = _lists(pts, _poi_parts(pts, geo_features, arts, shared) | {
+        "occ": occurrences_at(pts, geo_features).select(*PT, "pos", "name"),
+        "obs": observations_at(pts, geo_features, shared=shared).select(*PT, "pos", "name"),
+        "snip": arts.filter(F.col("extract") != "").select(*PT, "pos", "extract"),
+        "cite": arts.filter(F.col("url") != "").select(*PT, "pos", "url"),
+    }).join(admin_at(pts, gazetteer), PT, "left")
     third = F.coalesce(F.get(F.col("snip"), 2), F.lit(""))
-    admin_c = F.coalesce(F.col("admin"), F.lit(""))
-    landscape = py_strip(F.when(admin_c != "", F.concat(admin_c, F.lit(". "), third)).otherwise(third))
-    return j.select(
-        "plan_id",
+    landscape = py_strip(F.when(F.col("admin") != "", F.concat("admin", F.lit(". "), third)).otherwise(third))
+    return _per_plan(requests, found.select(
+        *PT,
         F.array_join(F.slice(F.col("snip"), 1, 2), " ").alias("history"),
         landscape.alias("landscape"),
         merged_pois(F.col("a"), F.col("b"), F.col("c")).alias("points_of_interest"),
         likely_species_lists(F.col("occ"), F.col("obs")).alias("flora_fauna"),
-        F.col("cite").alias("citations"),
-    )
+        F.col("cite").alias("citations")))

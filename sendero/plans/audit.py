@@ -22,6 +22,8 @@ from ..functions.dates import iso_instant, utc_date
 from ..session import cut_lineage, ship_package
 
 AUDIT_COLUMNS = ("chain_id", "event_id", "ts", "actor", "action", "plan_id", "payload", "prev_hash", "hash")
+# Steps that the trail of an approved plan must hold, each with who records it.
+EVIDENCE_STEPS = (("submit_inputs", "user"), ("draft_ready", "system"), ("approve", "reviewer"), ("pdf_generated", "system"))
 # Review decisions a reviewer can record, in the order the app offers them.
 DECISIONS = ("approve", "modify", "regenerate_section", "save_draft", "reject",
              "acknowledge", "share", "schedule_reminder")
@@ -131,6 +133,27 @@ def audit_chain_verify(audit: DataFrame) -> DataFrame:
     return altered.unionByName(broken).unionByName(fork).unionByName(dup).distinct()
 
 
+def approval_evidence(audit: DataFrame) -> DataFrame:
+    """Whether each approved plan has a whole and untampered trail from submission to document.
+
+    ``missing`` lists steps without any row, ``unsound`` those whose rows are all unhashed or have a finding.
+    """
+    step = F.concat_ws("/", "action", "actor")
+    steps = audit.filter(step.isin(*(f"{action}/{actor}" for action, actor in EVIDENCE_STEPS)))
+    findings = audit_chain_verify(audit).select("event_id", "hash", F.lit(True).alias("found")).distinct()
+    sound = F.col("hash").isNotNull() & F.col("found").isNull()
+    trail = steps.join(findings, ["event_id", "hash"], "left").groupBy("plan_id").agg(
+        F.collect_set("action").alias("present"), F.collect_set(F.when(sound, F.col("action"))).alias("sound"))
+    approved = plan_status(audit).filter(F.col("status") == "approved").select("plan_id", F.col("decided_at").alias("approved_at"))
+    wanted = F.array(*(F.lit(action) for action, _ in EVIDENCE_STEPS))
+    none = F.array().cast("array<string>")
+    missing = F.array_except(wanted, F.coalesce("present", none))
+    unsound = F.array_except(F.array_except(wanted, missing), F.coalesce("sound", none))
+    return approved.join(trail, "plan_id", "left").select(
+        "plan_id", "approved_at", missing.alias("missing"), unsound.alias("unsound"),
+        ((F.size(missing) == 0) & (F.size(unsound) == 0)).alias("complete"))
+
+
 def audit_chain_order(audit: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Root and depth of every hashed row, from hash links only (pointer jumping).
 

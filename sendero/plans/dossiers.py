@@ -11,13 +11,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.geo import is_unresolved
 from ..functions.numbers import float_text
 from ..session import cut_lineage
 from . import enrich, transport
 from .context import PlanInputs
+from .messages import localize_messages
 from .recommend import recommend
 
 # English names of the interface languages, used in the narrative language instruction.
@@ -29,6 +31,8 @@ LEAFLET_TASK = ("Task: the scenery text of a printed outing leaflet, 90 to 140 w
 DISCLAIMER = ("Planning aid only: check conditions, access rules and forecasts on the day; "
               "the organiser remains responsible for safety.")
 
+MEETING_HINT = "Car park or public transport stop closest to the start"
+
 
 @dataclass
 class PlanBundle:
@@ -130,6 +134,60 @@ def stage_events(b: PlanBundle, decisions: DataFrame | None = None) -> DataFrame
     return out
 
 
+def fault_messages(requests: DataFrame, weather: DataFrame, recommendation: DataFrame, plan_responses: DataFrame) -> DataFrame:
+    """Messages on planning steps that fell short, so that no fault goes unseen: ``plan_id, topic, value``.
+
+    ``transport_error``: car routes were asked for and no answer was usable, so distances are estimates.
+    ``recommend_error``: the plan has no recommendation, with the reason.
+    ``compose_warning``: the draft lacks its weather or its recommendation. A plan without faults has no row.
+    """
+    car = F.col("service").startswith("car_leg")
+    latest = plan_responses.filter(car).groupBy("plan_id").agg(F.max_by("status", F.struct("fetched_at", "service")).alias("status"))
+    legs = transport.travel_legs(plan_responses).filter(car).select("plan_id").distinct()
+    travels = requests.filter(~is_unresolved(F.col("departure_origin"))).select("plan_id")
+    unrouted = latest.join(travels, "plan_id", "left_semi").join(legs, "plan_id", "left_anti")
+    answer = F.when(F.col("status") == 200, F.lit("an unusable answer")).otherwise(F.concat(F.lit("status "), F.col("status").cast("string")))
+
+    reason = F.get("rationale", 0)
+    parts = requests.select("plan_id").join(weather.select("plan_id", "source"), "plan_id", "left").join(
+        recommendation.select("plan_id", reason.alias("reason"), F.lit(True).alias("made")), "plan_id", "left")
+    lacking = F.array_compact(F.array(F.when(F.coalesce("source", F.lit("none")) == "none", F.lit("weather")),
+                                      F.when(F.col("made").isNull() | F.col("reason").isNotNull(), F.lit("recommendation"))))
+    stages = {
+        "transport_error": (unrouted, F.struct(F.concat(F.lit("No car route: "), answer).alias("error"))),
+        "recommend_error": (parts.filter("reason is not null"), F.struct("reason")),
+        "compose_warning": (parts.withColumn("lacking", lacking).filter(F.size("lacking") > 0),
+                            F.struct(F.concat(F.lit("Draft without "), F.array_join("lacking", " and ")).alias("reason"))),
+    }
+    found = [rows.select("plan_id", F.concat_ws("/", F.lit("outings/plan"), "plan_id", F.lit(stage)).alias("topic"), F.to_json(value).alias("value"))
+             for stage, (rows, value) in stages.items()]
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
+def dossier_headers(requests: DataFrame, endpoints: DataFrame, routes: DataFrame, message_texts: DataFrame, approved: DataFrame) -> DataFrame:
+    """Header fields of each approved plan's document, with where to meet: near the start, and at the start."""
+    english = localize_messages(message_texts).filter(F.col("lang") == "en").select(F.col("key").alias("activity_key"), "text")
+
+    def clock(seconds: str) -> Column:
+        s = F.col(seconds)
+        text = F.format_string("%02d:%02d:%02d", *(F.floor(x).cast("int") for x in (s / 3600, s / 60 % 60, s % 60)))
+        return F.when(s.isNotNull(), text)
+
+    def place(point: str) -> Column:
+        at = F.concat(float_text(F.col(f"{point}.lat")), F.lit(", "), float_text(F.col(f"{point}.lon")))
+        return F.coalesce(F.nullif(F.col(f"{point}.label"), F.lit("")), at)
+
+    meet = F.coalesce(F.nullif(F.col("start.label"), F.lit("")), F.lit("Start point"))
+    return (requests.join(approved.select("plan_id"), "plan_id", "left_semi")
+            .select("plan_id", F.concat(F.lit("activity_"), "activity_type").alias("activity_key"), "activity_date", "start_s", "end_s")
+            .join(english, "activity_key", "left").join(endpoints, "plan_id", "left").join(routes, "plan_id", "left")
+            .select("plan_id", F.coalesce("text", "activity_key").alias("activity"), "activity_date",
+                    clock("start_s").alias("start_time"), clock("end_s").alias("end_time"),
+                    place("start").alias("start"), place("end").alias("end"), "distance_km", "ascent_m",
+                    F.when(F.col("is_loop"), "Loop").otherwise("Point to point").alias("route_type"), F.col("source").alias("track_source"),
+                    F.array(F.lit(MEETING_HINT), meet).alias("meeting_points")))
+
+
 def grounding_prompts(b: PlanBundle) -> DataFrame:
     """Leaflet prompt per plan: the task with its output language, and a JSON record of what is known."""
     f = b.requests.select("plan_id", "lang", "activity_type", "activity_start").join(b.facts, "plan_id", "left")

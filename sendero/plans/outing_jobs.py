@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import monday_of
-from . import enrich, intake, recommend as rec, reports, routes, rules, transport, weather
+from . import alternatives, enrich, intake, recommend as rec, reports, routes, rules, transport, weather
 from .context import PlanInputs
 from .intake import REQUEST_COLUMNS
 from .messages import localize_messages
@@ -239,6 +239,18 @@ def run_replan_queue(spark: SparkSession, root: str) -> DataFrame:
     return reports.replan_queue(p.requests, p.t.audit_log)
 
 
+def run_service_health_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Calls, faults and unserved plans of each outside service per day."""
+    return reports.service_health_daily(PlanInputs(spark, root).t.plan_responses)
+
+
+def run_known_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Known tracks for plans whose route is a straight line, with the risks that the line hides."""
+    p = PlanInputs(spark, root)
+    p.share_routes()
+    return alternatives.known_tracks(p.requests, p.routes, p.tracks, p.shared_rule_plans)
+
+
 def run_likely_species(spark: SparkSession, root: str) -> DataFrame:
     p = PlanInputs(spark, root)
     return enrich.likely_species(p.requests, p.t.geo_features)
@@ -310,6 +322,26 @@ def run_stage_event_publish(spark: SparkSession, root: str, out: str | None = No
     return spark.read.schema("topic string, value string").json(f"{out}/events")
 
 
+def run_planning_fault_messages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Error and warning messages of the planning steps, published as JSON lines under ``out``."""
+    from ..session import scratch_path
+    from .dossiers import fault_messages
+    p = PlanInputs(spark, root)
+    recommended = rec.recommend(p.requests, p.shared_rule_plans, p.t.kit_items, p.t.message_texts)
+    out = out or scratch_path(spark, "planning-faults")
+    fault_messages(p.requests, p.weather, recommended, p.t.plan_responses).write.mode("overwrite").json(f"{out}/faults")
+    return spark.read.schema("plan_id string, topic string, value string").json(f"{out}/faults")
+
+
+def run_dossier_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Header fields and meeting points of each approved plan's document."""
+    from .audit import plan_status
+    from .dossiers import dossier_headers
+    p = PlanInputs(spark, root)
+    approved = plan_status(p.t.audit_log).filter(F.col("status") == "approved")
+    return dossier_headers(p.requests, routes.resolve_endpoints(p.requests, p.tracks), p.routes, p.t.message_texts, approved)
+
+
 def run_grounding_prompts(spark: SparkSession, root: str) -> DataFrame:
     from .dossiers import grounding_prompts, plan_bundle
     return grounding_prompts(plan_bundle(PlanInputs(spark, root)))

@@ -102,6 +102,11 @@ def run_audit_chain_verify(spark: SparkSession, root: str, store: str | None = N
     return spark.read.parquet(f"{store}/findings")
 
 
+def run_approval_evidence(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each approved plan has a whole and untampered trail."""
+    return audit.approval_evidence(Tables(spark, root).audit_log)
+
+
 def run_audit_chain_order(spark: SparkSession, root: str) -> DataFrame:
     return audit.audit_chain_order(Tables(spark, root).audit_log)
 

@@ -1,4 +1,4 @@
-"""Reports over planned outings: access restrictions by area and month, and plans that should be planned again."""
+"""Reports over planned outings: access restrictions by area and month, plans to plan again, and the health of outside services."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import iso_instant, utc_date
 from ..functions.geo import is_unresolved
 from .audit import plan_status
+from .responses import valid_json
 from .weather import FORECAST_MAX_LEAD
 
 
@@ -60,3 +61,20 @@ def replan_queue(requests: DataFrame, audit_log: DataFrame) -> DataFrame:
     weather = (far.select("plan_id", due.alias("due")).join(rejected, "plan_id", "left_anti").join(trail.select("plan_id", "drafted"), "plan_id", "left")
                .filter(~F.coalesce(utc_date(F.col("drafted")) >= F.col("due"), F.lit(False))))
     return changes.unionByName(weather.select("plan_id", F.lit("weather").alias("reason"), "due", F.lit(None).cast("string").alias("note")))
+
+
+def service_health_daily(plan_responses: DataFrame) -> DataFrame:
+    """Per UTC day and service: calls, failed and unusable answers, plans, and plans that never got a usable answer.
+
+    A later successful retry clears a plan on every day. Copies of a call count once.
+    """
+    answered = F.col("status") == 200
+    calls = plan_responses.groupBy("plan_id", "service", "fetched_at").agg(
+        F.max(answered).alias("answered"), F.max(answered & valid_json(F.col("payload"))).alias("usable"))
+    days = calls.groupBy("plan_id", "service", utc_date(F.col("fetched_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("calls"), F.count_if(~F.col("answered")).alias("failed"),
+        F.count_if(F.col("answered") & ~F.col("usable")).alias("unusable"))
+    served = calls.filter("usable").select("plan_id", "service", F.lit(True).alias("served")).distinct()
+    return days.join(served, ["plan_id", "service"], "left").groupBy("day", "service").agg(
+        *(F.sum(c).alias(c) for c in ("calls", "failed", "unusable")),
+        F.count(F.lit(1)).alias("plans"), F.count_if(F.col("served").isNull()).alias("unserved"))

@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from sendero.plans import alternatives, audit, dossiers, outing_jobs, reports
+from sendero.plans import alternatives, audit, dossiers, reports
 from sendero.plans.context import PlanInputs
 
 POINT = "struct<lat:double,lon:double,label:string>"
@@ -42,16 +42,16 @@ def test_known_tracks_fit_both_ends_in_order_and_show_hidden_risks(spark):
 
 
 def test_known_tracks_equal_a_search_of_all_pairs(spark, data_root):
-    root = os.path.join(data_root, "sf0.01")
-    p = PlanInputs(spark, root)
-    estimated = {r.plan_id for r in p.routes.collect() if r.source in alternatives.ESTIMATED}
-    tracks = [r for r in p.tracks.filter("valid").collect() if (r.start_lat, r.start_lon) != (0, 0) != (r.end_lat, r.end_lon)]
-    want = set()
-    for r in p.requests.collect():
-        s, e = ((q.lat, q.lon) for q in (r.activity_start, r.activity_end))
-        if r.plan_id in estimated and s != (0, 0) and e != (0, 0):
-            want |= {(r.plan_id, t.track_id) for t in tracks if km(s, (t.start_lat, t.start_lon)) < 0.3 and km(e, (t.end_lat, t.end_lon)) < 0.3}
-    found = [(r.plan_id, r.track_id) for r in outing_jobs.run_known_tracks(spark, root).collect()]
+    tracks = PlanInputs(spark, os.path.join(data_root, "sf0.1")).tracks.filter("valid").collect()
+    known = spark.createDataFrame(tracks, TRACK)
+    lines = {f"{t.track_id}{i}": ((t.start_lat + move, t.start_lon), (t.end_lat, t.end_lon - move))  # made up: ends moved by up to 0.4 km
+             for t in tracks for i, move in enumerate((0.0, 0.0015, 0.0026, 0.0036))}
+    requests = spark.createDataFrame([(p, (*s, ""), (*e, "")) for p, (s, e) in lines.items()], f"plan_id string, activity_start {POINT}, activity_end {POINT}")
+    routes = requests.select("plan_id", F.lit(1.0).alias("distance_km"), F.lit("router_error").alias("source"))
+    want = {(p, t.track_id) for p, (s, e) in lines.items() for t in tracks
+            if km(s, (t.start_lat, t.start_lon)) < 0.3 and km(e, (t.end_lat, t.end_lon)) < 0.3}
+    found = [(r.plan_id, r.track_id) for r in alternatives.known_tracks(requests, routes, known, spark.createDataFrame([], RULES)).collect()]
+    assert len(tracks) < len(want) < len(lines) * len(tracks)
     assert len(found) == len(set(found)) and set(found) == want
 
 

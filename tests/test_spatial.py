@@ -3,7 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from sendero.functions.geo import haversine_km
-from sendero.operators.spatial import in_box, within_radius
+from sendero.operators.spatial import features_within, in_box, most_voted, nearest_features, within_radius
 
 
 def _points(spark, rows, a, b):
@@ -76,3 +76,50 @@ def test_split_hot_box_cells_give_the_same_pairs(spark):
     plain = {(r.pid, r.fid) for r in in_box(pts, feats, 0.1, rows_per_task=None).select("pid", "fid").collect()}
     split = {(r.pid, r.fid) for r in in_box(pts, feats, 0.1, rows_per_task=5).select("pid", "fid").collect()}
     assert split == plain and plain
+
+
+def _points_and_features(spark):
+    """Made-up points and features, most of them in one dense area; every third feature has a second row."""
+    points = _points(spark, _random_rows(160, 9), "plat", "plon").drop("pid")
+    rows = [(i % 600, lat, lon, "osm", f"n{i % 50}", float(i % 4)) for i, lat, lon in _random_rows(800, 10)]
+    return points, spark.createDataFrame(rows, "feature_id long, f_lat double, f_lon double, source string, name string, votes double")
+
+
+def _brute(points, features, near):
+    km = haversine_km(F.col("plat"), F.col("plon"), F.col("f_lat"), F.col("f_lon"))
+    return points.crossJoin(features).withColumn("km", km).filter(near).collect()
+
+
+def test_nearest_features_equal_brute_force(spark):
+    points, features = _points_and_features(spark)
+    box = F.col("f_lat").between(F.col("plat") - 0.1, F.col("plat") + 0.1) & F.col("f_lon").between(F.col("plon") - 0.1, F.col("plon") + 0.1)
+    for group, radius, half in (("feature_id", 8.0, None), ("name", 8.0, None), ("feature_id", 15.8, 0.1)):
+        best = {}
+        for r in _brute(points, features, F.col("km") <= radius if half is None else box):
+            groups = best.setdefault((r.plat, r.plon), {})
+            groups[r[group]] = min(groups.get(r[group], (1e9, 0)), (r.km, r.feature_id))
+        want = {(*at, n + 1, g) for at, groups in best.items() for n, g in enumerate(sorted(groups, key=groups.get)[:5])}
+        found = nearest_features(points, features, radius, 5, group, half_deg=half)
+        assert {(r.plat, r.plon, r._rn, r[group]) for r in found.collect()} == want and want
+
+
+def test_most_voted_features_equal_brute_force(spark):
+    points, features = _points_and_features(spark)
+    features = features.dropDuplicates(["feature_id"])
+    best = {}
+    for r in _brute(points, features, F.col("km") <= 8.0):
+        best.setdefault((r.plat, r.plon), []).append((-r.votes, r.km, r.feature_id))
+    want = {(*at, n + 1, x[2]) for at, found in best.items() for n, x in enumerate(sorted(found)[:6])}
+    assert {(r.plat, r.plon, r._rn, r.feature_id) for r in most_voted(points, features, 8.0, 6).collect()} == want and want
+
+
+def test_pairs_of_points_and_features_are_not_shuffled(spark):
+    points, features = _points_and_features(spark)
+    for near, how in ((F.col("km") <= 8.0, {"radius_km": 8.0}), (F.abs(F.col("f_lat") - F.col("plat")) <= 0.1, {"half_deg": 0.1})):
+        pairs = features_within(points, features, **how)
+        plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+        assert "Aggregate" not in plan.split("Join")[0]
+        rows = pairs.collect()
+        assert len(rows) == len({(r.plat, r.plon, r.feature_id) for r in rows})
+        want = {(r.plat, r.plon, r.feature_id) for r in _brute(points, features, near) if "radius_km" in how or abs(r.f_lon - r.plon) <= 0.1}
+        assert {(r.plat, r.plon, r.feature_id) for r in rows} == want and want

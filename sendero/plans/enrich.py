@@ -15,10 +15,11 @@ from ..functions.geo import haversine_km, is_unresolved
 from ..functions.text import is_blank, py_strip
 from ..operators.lines import line_edges, near_edges
 from ..operators.ranking import first_distinct, ordered_list, top_k
-from ..operators.spatial import features_within, in_box, within_radius
+from ..operators.spatial import features_within, nearest_features, within_radius
 from ..session import cut_lineage
 
 PT = ["plat", "plon"]
+KM_PER_DEGREE = 111.2
 
 # Wikidata classes that count as heritage sites.
 HERITAGE_TYPES = ("Q839954", "Q747074", "Q23442", "Q1194038", "Q5588651",
@@ -95,6 +96,14 @@ def point_features(points: DataFrame, features: DataFrame, radius_km: float) ->
     return pairs.groupBy(*PT, "feature_id").agg(best.alias("x")).select(*PT, "feature_id", "x.*")
 
 
+def _details(found: DataFrame, features: DataFrame, *columns: Column) -> DataFrame:
+    """The ranked features of each point with ``columns`` of the feature's row nearest to it."""
+    rows = features.select("feature_id", "f_lat", "f_lon", F.struct(*columns).alias("_x"))
+    km = haversine_km(F.col("plat"), F.col("plon"), F.col("f_lat"), F.col("f_lon"))
+    return found.join(rows, "feature_id").groupBy(*PT, "_rn", "feature_id").agg(
+        F.min_by("_x", km).alias("_x")).select(*PT, "_rn", "feature_id", "_x.*")
+
+
 def radius_join(requests: DataFrame, geo_features: DataFrame, radius_km: float = 8.0,
                 condition: Column | None = None) -> DataFrame:
     """``plan_id, feature_id, source, distance_km`` for features within the radius."""
@@ -115,14 +124,6 @@ def bbox_join(requests: DataFrame, geo_features: DataFrame, half_deg: float = 0.
     return features_within(plan_points(requests), f, half_deg=half_deg).drop(*PT, "source")
 
 
-def _box_points(points: DataFrame, geo_features: DataFrame, half_deg: float) -> DataFrame:
-    f = feature_rows(geo_features, F.col("source") == "gbif")
-    pairs = in_box(points, f, half_deg, "plat", "plon", "f_lat", "f_lon")
-    pairs = pairs.withColumn("distance_km", haversine_km(F.col("plat"), F.col("plon"), F.col("f_lat"), F.col("f_lon")))
-    best = F.min_by(F.struct("distance_km", "name", "tags"), F.col("distance_km"))
-    return pairs.groupBy(*PT, "feature_id").agg(best.alias("x")).select(*PT, "feature_id", "x.*")
-
-
 def _tag(name: str) -> Column:
     return F.coalesce(F.try_element_at(F.col("tags"), F.lit(name)), F.lit(""))
 
@@ -131,6 +132,12 @@ def _nonempty(c: Column) -> Column:
     return F.when(c != "", c)
 
 
+def _first_names(first: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` distinct names of each point's ranked features; features without a name are skipped."""
+    named = first.filter(F.col("nm").isNotNull())
+    return first_distinct(named, PT, "nm", "_rn", n).withColumnRenamed("nm", "name")
+
+
 def articles_at(points: DataFrame, geo_features: DataFrame, radius_km: float = 8.0, k: int = 5,
                 shared: DataFrame | None = None) -> DataFrame:
     pf = _near(points, geo_features, article_rows(), radius_km, shared)
@@ -161,11 +168,10 @@ def nearby_heritage(requests, geo_features, radius_km=8.0, k=10):
 
 
 def occurrences_at(points, geo_features, half_deg=0.1, records=40, n=12):
-    bp = _box_points(points, geo_features, half_deg).filter(_tag("basisOfRecord") == "HUMAN_OBSERVATION")
-    first = top_k(bp, PT, _by_distance(), records)
-    named = first.withColumn("nm", F.coalesce(_nonempty(F.col("name")), _nonempty(_tag("scientificName")))) \
-        .filter(F.col("nm").isNotNull())
-    return first_distinct(named, PT, "nm", "_rn", n).withColumnRenamed("nm", "name")
+    f = feature_rows(geo_features, (F.col("source") == "gbif") & (_tag("basisOfRecord") == "HUMAN_OBSERVATION"))
+    first = nearest_features(points, f, 1.4143 * KM_PER_DEGREE * half_deg, records, half_deg=half_deg)
+    name = F.coalesce(_nonempty(F.col("name")), _nonempty(_tag("scientificName")))
+    return _first_names(_details(first, f, name.alias("nm")), n)
 
 
 def nearby_occurrences(requests, geo_features, half_deg=0.1, records=40, n=12):

@@ -8,6 +8,8 @@ window top-k and an ordered first-distinct list.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from ..functions.geo import haversine_km, is_unresolved
 from ..functions.text import is_blank, py_strip
 from ..operators.lines import line_edges, near_edges
 from ..operators.ranking import first_distinct, ordered_list, top_k
-from ..operators.spatial import features_within, nearest_features, within_radius
+from ..operators.spatial import features_within, most_voted, nearest_features, within_radius
 from ..session import cut_lineage
 
 PT = ["plat", "plon"]
@@ -180,13 +182,10 @@ def nearby_occurrences(requests, geo_features, half_deg=0.1, records=40, n=12):
     return _per_plan(requests, occurrences_at(pts, geo_features, half_deg, records, n))
 
 
-def observations_at(points, geo_features, radius_km=10.0, records=30, n=10, shared=None):
-    cond = observation_rows()
-    pf = _near(points, geo_features, cond, radius_km, shared)
-    first = top_k(pf, PT, [F.col("votes").desc_nulls_last(), *_by_distance()], records)
-    named = first.withColumn("nm", F.coalesce(_nonempty(F.col("name")), _nonempty(_tag("taxon_name")))) \
-        .filter(F.col("nm").isNotNull())
-    return first_distinct(named, PT, "nm", "_rn", n).withColumnRenamed("nm", "name")
+def observations_at(points, geo_features, radius_km=10.0, records=30, n=10):
+    f = feature_rows(geo_features, observation_rows()).withColumn("votes", F.coalesce(F.col("votes").cast("double"), F.lit(-math.inf)))
+    name = F.coalesce(_nonempty(F.col("name")), _nonempty(_tag("taxon_name")))
+    return _first_names(_details(most_voted(points, f, radius_km, records), f, name.alias("nm")), n)
 
 
 def nearby_observations(requests, geo_features, radius_km=10.0, records=30, n=10):
@@ -361,7 +360,7 @@ def place_facts(requests: DataFrame, geo_features: DataFrame, gazetteer: DataFra
     arts = articles_at(pts, geo_features, shared=shared)
     found = _lists(pts, _poi_parts(pts, geo_features, arts, shared) | {
         "occ": occurrences_at(pts, geo_features).select(*PT, "pos", "name"),
-        "obs": observations_at(pts, geo_features, shared=shared).select(*PT, "pos", "name"),
+        "obs": observations_at(pts, geo_features).select(*PT, "pos", "name"),
         "snip": arts.filter(F.col("extract") != "").select(*PT, "pos", "extract"),
         "cite": arts.filter(F.col("url") != "").select(*PT, "pos", "url"),
     }).join(admin_at(pts, gazetteer), PT, "left")

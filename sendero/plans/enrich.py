@@ -194,13 +194,10 @@ def nearby_observations(requests, geo_features, radius_km=10.0, records=30, n=10
     return _per_plan(requests, observations_at(pts, geo_features, radius_km, records, n))
 
 
-def protected_at(points, geo_features, radius_km=8.0, records=15, shared=None):
-    cond = protected_rows()
-    pf = _near(points, geo_features, cond, radius_km, shared)
-    first = top_k(pf, PT, _by_distance(), records)
-    named = first.withColumn("nm", F.coalesce(_nonempty(_tag("name")), _nonempty(F.col("name")))) \
-        .filter(F.col("nm").isNotNull())
-    return first_distinct(named, PT, "nm", "_rn", records).withColumnRenamed("nm", "name")
+def protected_at(points, geo_features, radius_km=8.0, records=15):
+    f = feature_rows(geo_features, protected_rows())
+    name = F.coalesce(_nonempty(_tag("name")), _nonempty(F.col("name")))
+    return _first_names(_details(nearest_features(points, f, radius_km, records), f, name.alias("nm")), records)
 
 
 def nearby_protected_areas(requests, geo_features, radius_km=8.0, records=15):
@@ -291,7 +288,7 @@ def likely_species(requests, geo_features):
 def _poi_parts(points: DataFrame, geo_features: DataFrame, articles: DataFrame, shared: DataFrame) -> dict[str, DataFrame]:
     return {"a": articles.select(*PT, "pos", "title"),
             "b": heritage_at(points, geo_features, shared=shared).select(*PT, "pos", "name"),
-            "c": protected_at(points, geo_features, shared=shared).select(*PT, "pos", "name")}
+            "c": protected_at(points, geo_features).select(*PT, "pos", "name")}
 
 
 def merge_pois(requests, geo_features):

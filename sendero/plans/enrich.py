@@ -156,11 +156,9 @@ def nearby_articles(requests, geo_features, radius_km=8.0, k=5):
     return _per_plan(requests, articles_at(pts, geo_features, radius_km, k))
 
 
-def heritage_at(points, geo_features, radius_km=8.0, k=10, shared=None):
-    cond = heritage_rows()
-    pf = _near(points, geo_features, cond, radius_km, shared)
-    ranked = pf.withColumn("_o", F.struct(*_by_distance()))
-    return first_distinct(ranked, PT, "name", "_o", k)
+def heritage_at(points, geo_features, radius_km=8.0, k=10):
+    found = nearest_features(points, feature_rows(geo_features, heritage_rows()), radius_km, k, "name")
+    return found.select(*PT, (F.col("_rn") - 1).cast("int").alias("pos"), "name")
 
 
 def nearby_heritage(requests, geo_features, radius_km=8.0, k=10):
@@ -287,7 +285,7 @@ def likely_species(requests, geo_features):
 
 def _poi_parts(points: DataFrame, geo_features: DataFrame, articles: DataFrame, shared: DataFrame) -> dict[str, DataFrame]:
     return {"a": articles.select(*PT, "pos", "title"),
-            "b": heritage_at(points, geo_features, shared=shared).select(*PT, "pos", "name"),
+            "b": heritage_at(points, geo_features).select(*PT, "pos", "name"),
             "c": protected_at(points, geo_features).select(*PT, "pos", "name")}
 
 

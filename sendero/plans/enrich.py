@@ -140,14 +140,12 @@ def _first_names(first: DataFrame, n: int) -> DataFrame:
     return first_distinct(named, PT, "nm", "_rn", n).withColumnRenamed("nm", "name")
 
 
-def articles_at(points: DataFrame, geo_features: DataFrame, radius_km: float = 8.0, k: int = 5,
-                shared: DataFrame | None = None) -> DataFrame:
-    pf = _near(points, geo_features, article_rows(), radius_km, shared)
-    near = top_k(pf, PT, _by_distance(), k).filter(~is_blank(F.col("name")))
+def articles_at(points: DataFrame, geo_features: DataFrame, radius_km: float = 8.0, k: int = 5) -> DataFrame:
+    f = feature_rows(geo_features, article_rows())
+    near = _details(nearest_features(points, f, radius_km, k), f, F.col("name").alias("title"), _tag("extract").alias("extract"),
+                    _tag("description").alias("description"), _tag("url").alias("url")).filter(~is_blank(F.col("title")))
     near = top_k(near, PT, [F.col("_rn")], k, "_pos")
-    return near.select(*PT, (F.col("_pos") - 1).cast("int").alias("pos"), "feature_id",
-                       F.col("name").alias("title"), _tag("extract").alias("extract"),
-                       _tag("description").alias("description"), _tag("url").alias("url"))
+    return near.select(*PT, (F.col("_pos") - 1).cast("int").alias("pos"), "feature_id", "title", "extract", "description", "url")
 
 
 def nearby_articles(requests, geo_features, radius_km=8.0, k=5):
@@ -296,7 +294,7 @@ def merge_pois(requests, geo_features):
     """
     pts = distinct_points(plan_points(requests))
     shared = cut_lineage(shared_pairs(pts, geo_features, 8.0, article_rows() | heritage_rows() | protected_rows()))
-    found = _lists(pts, _poi_parts(pts, geo_features, articles_at(pts, geo_features, shared=shared), shared))
+    found = _lists(pts, _poi_parts(pts, geo_features, articles_at(pts, geo_features), shared))
     return _per_plan(requests, found.select(*PT, merged_pois(F.col("a"), F.col("b"), F.col("c")).alias("pois")))
 
 
@@ -352,7 +350,7 @@ def place_facts(requests: DataFrame, geo_features: DataFrame, gazetteer: DataFra
     pts = distinct_points(plan_points(requests))
     if shared is None:
         shared = cut_lineage(shared_pairs(pts, geo_features))
-    arts = articles_at(pts, geo_features, shared=shared)
+    arts = articles_at(pts, geo_features)
     found = _lists(pts, _poi_parts(pts, geo_features, arts, shared) | {
         "occ": occurrences_at(pts, geo_features).select(*PT, "pos", "name"),
         "obs": observations_at(pts, geo_features).select(*PT, "pos", "name"),

@@ -2,9 +2,9 @@
 
 ``plan_bundle`` runs the whole planning flow for a table of requests: routes,
 weather, access notes, place facts, transport options and the localised
-recommendation, all joined on ``plan_id``. The spatial lookups share one
-join at the largest radius, materialised once. Dossiers, stage events,
-narrative prompts and exported documents are built from the bundle.
+recommendation, all joined on ``plan_id``. Access notes and place facts are
+materialised once. Dossiers, stage events, narrative prompts and exported
+documents are built from the bundle.
 """
 
 from __future__ import annotations
@@ -49,10 +49,8 @@ def plan_bundle(p: PlanInputs) -> PlanBundle:
     t = p.t
     req = p.requests
     p.share_routes()
-    pts = enrich.distinct_points(enrich.plan_points(req))
-    shared = cut_lineage(enrich.shared_pairs(pts, t.geo_features))
-    access = enrich.access_notes(req, t.geo_features, shared=shared)
-    facts = enrich.place_facts(req, t.geo_features, t.gazetteer, shared)
+    access = cut_lineage(enrich.access_notes(req, t.geo_features))
+    facts = cut_lineage(enrich.place_facts(req, t.geo_features, t.gazetteer))
     legs = transport.travel_legs(t.plan_responses)
     opts = transport.transport_options(req, legs)
     links = transport.directions_links(req, opts)

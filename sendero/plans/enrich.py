@@ -1,9 +1,10 @@
 """Place enrichment around each request's start point.
 
 Lookups run once per distinct start point, then join back to plans, so a
-popular start place is searched once however many plans use it. Every
-lookup is a grid spatial join (``operators.spatial``) followed by a per-point
-window top-k and an ordered first-distinct list.
+popular start place is searched once however many plans use it. A lookup
+that lists the first few features (``operators.spatial.nearest_features``)
+reads only as far around a point as those can lie, and fetches names and tags
+for them alone.
 """
 
 from __future__ import annotations
@@ -76,28 +77,6 @@ def access_rows() -> Column:
         | ((et == "node") & F.map_contains_key(tags, "barrier")))
 
 
-def _near(points, geo_features, cond, radius_km, shared):
-    """Point-feature rows for ``cond`` within ``radius_km``, reusing ``shared`` pairs when given."""
-    if shared is not None:
-        return shared.filter(cond & (F.col("distance_km") <= radius_km))
-    return point_features(points, feature_rows(geo_features, cond), radius_km)
-
-
-def shared_pairs(points: DataFrame, geo_features: DataFrame, radius_km: float = 10.0, read: Column | None = None) -> DataFrame:
-    """One spatial join at the largest radius, of the features that some radius lookup reads (or those of ``read``)."""
-    if read is None:
-        read = article_rows() | heritage_rows() | observation_rows() | protected_rows() | access_rows()
-    return point_features(points, feature_rows(geo_features, F.coalesce(read, F.lit(False))), radius_km)
-
-
-def point_features(points: DataFrame, features: DataFrame, radius_km: float) -> DataFrame:
-    """Per point and feature id, the nearest vertex within the radius and the feature's attributes."""
-    pairs = within_radius(points, features, radius_km, "plat", "plon", "f_lat", "f_lon")
-    best = F.min_by(F.struct("distance_km", "source", "element_type", "name", "tags", "votes"),
-                    F.col("distance_km"))
-    return pairs.groupBy(*PT, "feature_id").agg(best.alias("x")).select(*PT, "feature_id", "x.*")
-
-
 def _details(found: DataFrame, features: DataFrame, *columns: Column) -> DataFrame:
     """The ranked features of each point with ``columns`` of the feature's row nearest to it."""
     rows = features.select("feature_id", "f_lat", "f_lon", F.struct(*columns).alias("_x"))
@@ -116,10 +95,6 @@ def _per_plan(requests: DataFrame, per_point: DataFrame) -> DataFrame:
     return plan_points(requests).join(per_point, PT).drop(*PT)
 
 
-def _by_distance():
-    return [F.col("distance_km"), F.col("feature_id")]
-
-
 def bbox_join(requests: DataFrame, geo_features: DataFrame, half_deg: float = 0.1) -> DataFrame:
     """``plan_id, feature_id, distance_km`` for occurrence records in the box around the start."""
     f = feature_rows(geo_features, F.col("source") == "gbif")
@@ -202,12 +177,11 @@ def nearby_protected_areas(requests, geo_features, radius_km=8.0, records=15):
     return _per_plan(requests, protected_at(pts, geo_features, radius_km, records))
 
 
-def access_at(points, geo_features, radius_km=1.5, records=30, shared=None):
-    tags, cond = F.col("tags"), access_rows()
-    pf = _near(points, geo_features, cond, radius_km, shared)
-    first = top_k(pf, PT, _by_distance(), records)
-    acc = F.try_element_at(tags, F.lit("access"))
-    bar = F.try_element_at(tags, F.lit("barrier"))
+def access_at(points, geo_features, radius_km=1.5, records=30):
+    f, tags = feature_rows(geo_features, access_rows()), F.col("tags")
+    first = _details(nearest_features(points, f, radius_km, records), f, F.try_element_at(tags, F.lit("access")).alias("acc"),
+                     F.try_element_at(tags, F.lit("barrier")).alias("bar"))
+    acc, bar = F.col("acc"), F.col("bar")
     notes = F.array_compact(F.array(
         F.when(acc.isin(*ACCESS_VALUES), F.struct(F.lit(0).alias("o"), F.lit("access").alias("kind"), acc.alias("value"))),
         F.when(bar.isin(*BARRIER_VALUES), F.struct(F.lit(1).alias("o"), F.lit("barrier").alias("kind"), bar.alias("value"))),
@@ -220,10 +194,10 @@ def access_at(points, geo_features, radius_km=1.5, records=30, shared=None):
         *PT, (F.col("_r") - 1).cast("int").alias("pos"), "kind", "value", F.lit("likely").alias("certainty"))
 
 
-def access_notes(requests, geo_features, radius_km=1.5, records=30, shared=None):
+def access_notes(requests, geo_features, radius_km=1.5, records=30):
     """Likely access restrictions and barriers per plan, or one 'none found' note."""
     pts = distinct_points(plan_points(requests))
-    notes = _per_plan(requests, access_at(pts, geo_features, radius_km, records, shared))
+    notes = _per_plan(requests, access_at(pts, geo_features, radius_km, records))
     has = notes.select("plan_id").distinct()
     none = requests.select("plan_id").join(has, "plan_id", "left_anti").select(
         "plan_id", F.lit(0).alias("pos"), F.lit("none").alias("kind"), F.lit("").alias("value"),
@@ -281,20 +255,16 @@ def likely_species(requests, geo_features):
     return _per_plan(requests, found.select(*PT, likely_species_lists(F.col("occ"), F.col("obs")).alias("species")))
 
 
-def _poi_parts(points: DataFrame, geo_features: DataFrame, articles: DataFrame, shared: DataFrame) -> dict[str, DataFrame]:
+def _poi_parts(points: DataFrame, geo_features: DataFrame, articles: DataFrame) -> dict[str, DataFrame]:
     return {"a": articles.select(*PT, "pos", "title"),
             "b": heritage_at(points, geo_features).select(*PT, "pos", "name"),
             "c": protected_at(points, geo_features).select(*PT, "pos", "name")}
 
 
 def merge_pois(requests, geo_features):
-    """Article titles, then heritage names, then protected areas not yet listed.
-
-    The three lookups filter one shared join at their common radius (8 km).
-    """
+    """Article titles, then heritage names, then protected areas not yet listed."""
     pts = distinct_points(plan_points(requests))
-    shared = cut_lineage(shared_pairs(pts, geo_features, 8.0, article_rows() | heritage_rows() | protected_rows()))
-    found = _lists(pts, _poi_parts(pts, geo_features, articles_at(pts, geo_features), shared))
+    found = _lists(pts, _poi_parts(pts, geo_features, articles_at(pts, geo_features)))
     return _per_plan(requests, found.select(*PT, merged_pois(F.col("a"), F.col("b"), F.col("c")).alias("pois")))
 
 
@@ -341,17 +311,14 @@ def admin_context(requests, gazetteer, max_km=10.0):
     return _per_plan(requests, admin_at(distinct_points(plan_points(requests)), gazetteer, max_km))
 
 
-def place_facts(requests: DataFrame, geo_features: DataFrame, gazetteer: DataFrame, shared: DataFrame | None = None) -> DataFrame:
+def place_facts(requests: DataFrame, geo_features: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """History, landscape, points of interest, species and citations per located plan.
 
-    All radius lookups filter one join at the largest radius, ``shared`` if it is there already; only the
-    occurrence box and the address lookup join separately. Facts are put together once per start point.
+    Facts are put together once per start point.
     """
     pts = distinct_points(plan_points(requests))
-    if shared is None:
-        shared = cut_lineage(shared_pairs(pts, geo_features))
-    arts = articles_at(pts, geo_features)
-    found = _lists(pts, _poi_parts(pts, geo_features, arts, shared) | {
+    arts = cut_lineage(articles_at(pts, geo_features))
+    found = _lists(pts, _poi_parts(pts, geo_features, arts) | {
         "occ": occurrences_at(pts, geo_features).select(*PT, "pos", "name"),
         "obs": observations_at(pts, geo_features).select(*PT, "pos", "name"),
         "snip": arts.filter(F.col("extract") != "").select(*PT, "pos", "extract"),

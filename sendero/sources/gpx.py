@@ -8,12 +8,12 @@ explodes, partitions and aggregates the points like any other table.
 from __future__ import annotations
 
 import xml.etree.ElementTree as ET
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from ..session import cut_lineage, ship_package
 
@@ -26,11 +26,9 @@ POINT_TYPE = T.StructType([
     T.StructField("ele", T.DoubleType()),
     T.StructField("time", T.StringType()),
 ])
-PARSED_TYPE = T.StructType([
-    T.StructField("valid", T.BooleanType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("points", T.ArrayType(POINT_TYPE)),
-])
+FILES_AT_ONCE = 100  # parsed points take many times the room of their text, so they are handed on early
+ARROW_POINT = pa.struct([("trk", pa.int32()), ("seg", pa.int32()), ("seq", pa.int64()), ("lat", pa.float64()),
+                         ("lon", pa.float64()), ("ele", pa.float64()), ("time", pa.string())])
 
 
 def _local(tag: str) -> str:
@@ -81,10 +79,14 @@ def parse_gpx_text(content):
     return {"valid": True, "reason": None, "points": points}
 
 
-@pandas_udf(PARSED_TYPE)
-def _parse_gpx(content: pd.Series) -> pd.DataFrame:
-    rows = [parse_gpx_text(None if c is None else c) for c in content]
-    return pd.DataFrame(rows, columns=["valid", "reason", "points"])
+def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``track_id, valid, reason, points`` for batches of ``track_id, content``, a few files at a time."""
+    for batch in batches:
+        schema = pa.schema([batch.schema.field("track_id"), ("valid", pa.bool_()), ("reason", pa.string()), ("points", pa.list_(ARROW_POINT))])
+        for start in range(0, batch.num_rows, FILES_AT_ONCE):
+            files = batch.slice(start, FILES_AT_ONCE).to_pylist()
+            rows = [{"track_id": f["track_id"], **parse_gpx_text(f["content"])} for f in files]
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
 
 def latest_uploads(gpx_uploads: DataFrame) -> DataFrame:
@@ -96,8 +98,10 @@ def latest_uploads(gpx_uploads: DataFrame) -> DataFrame:
 def parse_uploads(gpx_uploads: DataFrame) -> DataFrame:
     """``track_id, valid, reason, points`` for each track's latest upload."""
     ship_package()
-    return latest_uploads(gpx_uploads).select(
-        "track_id", _parse_gpx(F.col("content")).alias("g")).select("track_id", "g.*")
+    latest = latest_uploads(gpx_uploads).select("track_id", "content")
+    columns = [latest.schema["track_id"], T.StructField("valid", T.BooleanType()), T.StructField("reason", T.StringType()),
+               T.StructField("points", T.ArrayType(POINT_TYPE))]
+    return latest.mapInArrow(_parse_files, T.StructType(columns))
 
 
 def read_tracks(gpx_uploads: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -81,3 +81,16 @@ def test_transport_texts_fill_slots_once(spark):
                    "b": ("To ", ["3.5 km {by} {bike\n}{", "tr_taxi"]), "c": ("To Lac", ["{km} km {by} {bike\n}{", "tr_taxi"])}
     empty = transport_texts(requests, options, texts.filter(F.lit(False))).collect()
     assert {(r.label, *r.notes) for r in empty} == {("tr_other", "tr_cycling", "tr_taxi")}
+
+
+def test_parsed_tracks_are_handed_on_a_few_files_at_a_time():
+    import pyarrow as pa
+
+    from sendero.sources.gpx import FILES_AT_ONCE, _parse_files
+    made_up = '<gpx><trk><trkseg><trkpt lat="1" lon="2"/></trkseg></trk></gpx>'
+    files = pa.RecordBatch.from_pylist([{"track_id": str(i), "content": made_up if i else None} for i in range(2 * FILES_AT_ONCE + 1)])
+    parts = list(_parse_files(iter([files])))
+    assert [x.num_rows for x in parts] == [FILES_AT_ONCE, FILES_AT_ONCE, 1]
+    rows = [r for x in parts for r in x.to_pylist()]
+    assert [r["track_id"] for r in rows] == files["track_id"].to_pylist()
+    assert rows[0]["reason"] == "empty" and rows[-1]["points"][0]["lon"] == 2.0

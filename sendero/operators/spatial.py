@@ -72,6 +72,14 @@ def _touched_cells(rows: DataFrame, lat: str, lon: str, h: Column) -> DataFrame:
     return p.withColumn("_cell", F.explode(cells))
 
 
+def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` dealt out by ``keys`` over as many tasks as a shuffle has.
+
+    Points and features are small, so adaptive execution would leave them in a task or two, which then make all pairs.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def feature_cells(features: DataFrame, radius_km: float, lat: str = "lat", lon: str = "lon") -> DataFrame:
     """Adds ``_band, _cell``: the one grid cell holding each feature row."""
     return _own_cell(features, lat, lon, F.lit(radius_degrees(radius_km)))
@@ -127,7 +135,7 @@ def within_radius(points: DataFrame, features: DataFrame, radius_km: float,
     f = feature_cells(features, radius_km, f_lat, f_lon)
     p, f, keys = split_hot_cells(p, f, ["_band", "_cell"], rows_per_task)
     d = haversine_km(F.col(p_lat), F.col(p_lon), F.col(f_lat), F.col(f_lon))
-    return (p.join(f, keys).withColumn("distance_km", d)
+    return (_spread(p, keys).join(_spread(f, keys), keys).withColumn("distance_km", d)
             .filter(F.col("distance_km") <= radius_km).drop(*keys))
 
 
@@ -233,12 +241,13 @@ def nearest_features(points: DataFrame, features: DataFrame, radius_km: float, k
     p = points.select(*pt, *by).join(near, [*pt, *by], "left").withColumns(
         {"_level": F.coalesce("_level", F.lit(0)), "_reach": F.least(F.coalesce("_reach", F.lit(radius_km)), F.lit(radius_km))})
 
-    pairs = _touched_cells(p, "plat", "plon", h).join(f, grid).withColumn(
+    pairs = _spread(_touched_cells(p, "plat", "plon", h), grid).join(_spread(f, grid), grid).withColumn(
         "distance_km", haversine_km(F.col("plat"), F.col("plon"), F.col("f_lat"), F.col("f_lon")))
     pairs = pairs.filter(F.col("distance_km") <= F.col("_reach"))
     if half_deg is not None:
         pairs = pairs.filter(F.col("f_lat").between(F.col("plat") - half_deg, F.col("plat") + half_deg)
                              & F.col("f_lon").between(F.col("plon") - half_deg, F.col("plon") + half_deg))
+    pairs = _spread(pairs.select(*dict.fromkeys([*pt, group, "_id", "distance_km"])), pt)  # one shuffle serves both steps below
     first = pairs.groupBy(*pt, group).agg(F.min(F.struct("distance_km", F.col("_id").alias("feature_id"))).alias("_first"))
     columns = dict.fromkeys([*pt, group, "feature_id", "distance_km", "_rn"])
     return top_k(first, pt, [F.col("_first")], k).withColumns(
@@ -262,6 +271,6 @@ def most_voted(points: DataFrame, features: DataFrame, radius_km: float, k: int)
     above = within_radius(p, f, radius_km, *pt).filter(F.col("_bar").isNull() | (F.col("votes") > F.col("_bar")))
     level = nearest_features(p.filter(F.col("_bar").isNotNull()).withColumnRenamed("_bar", "votes"), f, radius_km, k, by=["votes"])
     level = level.join(own, pt).select(*pt, "feature_id", F.col("_bar").alias("votes"), "distance_km")
-    found = above.select(*pt, "feature_id", "votes", "distance_km").unionByName(level)
+    found = _spread(above.select(*pt, "feature_id", "votes", "distance_km").unionByName(level), pt)
     first = found.groupBy(*pt, "feature_id").agg(F.min(F.struct("distance_km", (-F.col("votes")).alias("v"))).alias("_x"))
     return top_k(first.select(*pt, "feature_id", "_x.*"), pt, [F.col("v"), F.col("distance_km"), F.col("feature_id")], k).drop("v")

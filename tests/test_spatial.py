@@ -123,3 +123,10 @@ def test_pairs_of_points_and_features_are_not_shuffled(spark):
         assert len(rows) == len({(r.plat, r.plon, r.feature_id) for r in rows})
         want = {(r.plat, r.plon, r.feature_id) for r in _brute(points, features, near) if "radius_km" in how or abs(r.f_lon - r.plon) <= 0.1}
         assert {(r.plat, r.plon, r.feature_id) for r in rows} == want and want
+
+
+def test_pairs_are_made_in_several_tasks_however_small_the_tables(spark):
+    points, features = _points_and_features(spark)
+    pairs = within_radius(points, features, 8.0, "plat", "plon")
+    assert pairs.select(F.spark_partition_id()).distinct().count() > 1
+    assert nearest_features(points, features, 8.0, 5)._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") == 3

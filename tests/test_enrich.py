@@ -53,3 +53,13 @@ def test_feature_distance_is_nearest_vertex(spark):
             (7, 1, "osm", "way", 40.01, -4.0, "w", {}, None)]
     got = enrich.radius_join(req, spark.createDataFrame(rows, FEATURES), 8.0).collect()
     assert len(got) == 1 and abs(got[0].distance_km - 1.111949) < 1e-5
+
+
+def test_nearest_entry_looks_only_as_far_as_it_can_lie(spark):
+    """Made-up entries 10 m apart, two of them at one place: each point finds its nearest, ties to the smaller id."""
+    entries = spark.range(400).selectExpr("id as entry_id", "concat('e', id) as name", "map('city', 'x') as address",
+                                          "40.0 + 0.0001 * int(id / 2) as lat", "-4.0D as lon")
+    points = spark.createDataFrame([(40.00501, -4.0), (40.01, -4.0), (50.0, 3.0)], "plat double, plon double")
+    found = enrich.nearest_entry(points, entries, 10.0)
+    assert {(r.plat, r.entry_id, r.g_name) for r in found.collect()} == {(40.00501, 100, "e100"), (40.01, 200, "e200")}
+    assert "_level" in found._jdf.queryExecution().optimizedPlan().toString()

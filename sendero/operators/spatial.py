@@ -21,7 +21,7 @@ place is searched once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,33 +43,44 @@ def _band_cells(band: Column, h: float) -> Column:
     return F.greatest(F.lit(1), F.floor(F.lit(360.0) * F.cos(F.radians(edge)) / h).cast("int"))
 
 
-def _own_cell(rows: DataFrame, lat: str, lon: str, h: Column) -> DataFrame:
-    """Adds ``_band, _cell``: the one cell holding each row, in a grid with bands of ``h`` degrees."""
+def _halved_cells(band: Column, level: Column, top: float) -> Column:
+    """Number of longitude cells in a band of the grid that halves the cells of ``top`` degrees ``level`` times."""
+    whole = F.floor(band / F.pow(F.lit(2), level))
+    return (_band_cells(whole, top) * F.pow(F.lit(2), level)).cast("int")
+
+
+def _own_cell(rows: DataFrame, lat: str, lon: str, h: Column, cells: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Adds ``_band, _cell``: the one cell holding each row, in a grid with bands of ``h`` degrees.
+
+    ``cells`` gives the number of longitude cells in a band, if the grid is not the plain one of that height.
+    """
     band = F.least(F.ceil(180.0 / h).cast("int") - 1, F.greatest(F.lit(0), F.floor((F.col(lat) + 90.0) / h).cast("int")))
     f = rows.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull()).withColumn("_band", band)
-    n = _band_cells(F.col("_band"), h)
+    n = cells(F.col("_band")) if cells else _band_cells(F.col("_band"), h)
     cell = F.pmod(F.floor((F.col(lon) + 180.0) / (F.lit(360.0) / n)).cast("int"), n)
     return f.withColumn("_cell", cell)
 
 
-def _touched_cells(rows: DataFrame, lat: str, lon: str, h: Column) -> DataFrame:
-    """Adds ``_band, _cell`` rows: every cell that a circle of ``h`` degrees around each row touches."""
+def _touched_cells(rows: DataFrame, lat: str, lon: str, h: Column, cells: Callable[[Column], Column] | None = None,
+                   reach: Column | None = None) -> DataFrame:
+    """Adds ``_band, _cell`` rows: every cell that a circle of ``reach`` degrees (else ``h``) around each row touches."""
+    r = h if reach is None else reach
     la, lo = F.col(lat), F.col(lon)
-    b_lo = F.greatest(F.lit(0), F.floor((la - h + 90.0) / h).cast("int"))
-    b_hi = F.least(F.ceil(180.0 / h).cast("int") - 1, F.floor((la + h + 90.0) / h).cast("int"))
+    b_lo = F.greatest(F.lit(0), F.floor((la - r + 90.0) / h).cast("int"))
+    b_hi = F.least(F.ceil(180.0 / h).cast("int") - 1, F.floor((la + r + 90.0) / h).cast("int"))
     p = rows.filter(la.isNotNull() & lo.isNotNull()).withColumn(
         "_band", F.explode(F.sequence(b_lo, b_hi)))
-    n = _band_cells(F.col("_band"), h)
+    n = cells(F.col("_band")) if cells else _band_cells(F.col("_band"), h)
     width = F.lit(360.0) / n
-    polar = F.abs(la) + h >= 90.0
-    ratio = F.sin(F.radians(h)) / F.cos(F.radians(la))
+    polar = F.abs(la) + r >= 90.0
+    ratio = F.sin(F.radians(r)) / F.cos(F.radians(la))
     dlon = F.when(polar | (ratio >= 1.0), F.lit(360.0)).otherwise(
         F.degrees(F.asin(ratio)) * 1.000001 + 1e-9)
     c_lo = F.floor((lo - dlon + 180.0) / width).cast("int")
     c_hi = F.floor((lo + dlon + 180.0) / width).cast("int")
-    cells = F.when(c_hi - c_lo + 1 >= n, F.sequence(F.lit(0), n - 1)).otherwise(
+    touched = F.when(c_hi - c_lo + 1 >= n, F.sequence(F.lit(0), n - 1)).otherwise(
         F.transform(F.sequence(c_lo, c_hi), lambda x: F.pmod(x, n)))
-    return p.withColumn("_cell", F.explode(cells))
+    return p.withColumn("_cell", F.explode(touched))
 
 
 def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -209,25 +220,33 @@ def nearest_features(points: DataFrame, features: DataFrame, radius_km: float, k
 
     Grids of halving size tell how far to look: if a point's own cell holds ``k`` values, none farther away than the
     cell is wide can be among the first ``k``. So the pairs per point depend on ``k``, not on how dense the area is.
+    Each cell lies within one of the widest grid. Features are dealt out by those once, counted there at every size, and
+    copied only to the sizes at which a point near them looks.
     """
     pt, by = ["plat", "plon"], list(by)
     place = ["f_lat", "f_lon", *by]
     top = radius_degrees(radius_km)
     h = F.lit(top) / F.pow(F.lit(2.0), F.col("_level"))
-    grid = ["_level", "_band", "_cell", *by]
+    grid, whole = ["_level", "_band", "_cell", *by], ["_top_band", "_top_cell", *by]
+
+    def cells(band: Column) -> Column:
+        return _halved_cells(band, F.col("_level"), top)
 
     def on_globe(lat: str, lon: str) -> Column:
         return F.col(lat).between(-90, 90) & (F.col(lon) >= -180) & (F.col(lon) < 180)
 
+    f = _own_cell(features.select(*dict.fromkeys([*place, group, "feature_id"])), "f_lat", "f_lon", F.lit(top))
+    f = _spread(f.withColumnsRenamed({"_band": "_top_band", "_cell": "_top_cell"}), whole)
     # of the features at one position, only the first k can be among a point's first k
-    f = features.groupBy(*place, group).agg(F.min("feature_id").alias("_id"))
-    f = top_k(f, place, [F.col("_id"), F.col(group)], k).drop("_rn")
-    f = _own_cell(f.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(FINEST)))), "f_lat", "f_lon", h)
-    full = (f.filter((F.col("_level") > 0) & on_globe("f_lat", "f_lon")).select(*grid, group).distinct()
-            .groupBy(*grid).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= k).drop("_n"))
+    f = f.groupBy(*dict.fromkeys([*whole, *place, group])).agg(F.min("feature_id").alias("_id"))
+    f = top_k(f, list(dict.fromkeys([*whole, *place])), [F.col("_id"), F.col(group)], k).drop("_rn")
+    sized = f.filter(on_globe("f_lat", "f_lon")).withColumn("_level", F.explode(F.sequence(F.lit(1), F.lit(FINEST))))
+    inside = list(dict.fromkeys([*whole, *grid]))
+    full = (_own_cell(sized, "f_lat", "f_lon", h, cells).select(*inside, group).distinct()
+            .groupBy(*inside).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= k).select(*grid))
 
     # the widest distance inside a cell, from its height and its width at the edge nearer to the equator
-    width = F.lit(360.0) / _band_cells(F.col("_band"), h)
+    width = F.lit(360.0) / cells(F.col("_band"))
     south = F.lit(-90.0) + F.col("_band") * h
     inner = F.when((south <= 0) & (south + h >= 0), F.lit(0.0)).otherwise(F.least(F.abs(south), F.abs(south + h)))
     across = F.pow(F.sin(F.radians(h / 2)), 2) + F.pow(F.cos(F.radians(inner)) * F.sin(F.radians(F.least(width, F.lit(180.0)) / 2)), 2)
@@ -236,17 +255,29 @@ def nearest_features(points: DataFrame, features: DataFrame, radius_km: float, k
     if half_deg is not None:
         fits = fits & (h <= half_deg) & (width <= half_deg)
     own = points.filter(on_globe("plat", "plon")).withColumn("_level", F.explode(F.sequence(F.lit(1), F.lit(FINEST))))
-    near = (_own_cell(own, "plat", "plon", h).join(full, grid).withColumn("_reach", reach).filter(fits)
+    near = (_own_cell(own, "plat", "plon", h, cells).join(full, grid).withColumn("_reach", reach).filter(fits)
             .groupBy(*pt, *by).agg((F.max("_level") - 1).alias("_level"), F.min("_reach").alias("_reach")))
     p = points.select(*pt, *by).join(near, [*pt, *by], "left").withColumns(
         {"_level": F.coalesce("_level", F.lit(0)), "_reach": F.least(F.coalesce("_reach", F.lit(radius_km)), F.lit(radius_km))})
 
-    pairs = _spread(_touched_cells(p, "plat", "plon", h), grid).join(_spread(f, grid), grid).withColumn(
-        "distance_km", haversine_km(F.col("plat"), F.col("plon"), F.col("f_lat"), F.col("f_lon")))
-    pairs = pairs.filter(F.col("distance_km") <= F.col("_reach"))
-    if half_deg is not None:
-        pairs = pairs.filter(F.col("f_lat").between(F.col("plat") - half_deg, F.col("plat") + half_deg)
-                             & F.col("f_lon").between(F.col("plon") - half_deg, F.col("plon") + half_deg))
+    def near_pairs(p: DataFrame) -> DataFrame:
+        found = _spread(p, grid).join(f, grid).withColumn(
+            "distance_km", haversine_km(F.col("plat"), F.col("plon"), F.col("f_lat"), F.col("f_lon"))).filter(F.col("distance_km") <= F.col("_reach"))
+        if half_deg is None:
+            return found
+        return found.filter(F.col("f_lat").between(F.col("plat") - half_deg, F.col("plat") + half_deg)
+                            & F.col("f_lon").between(F.col("plon") - half_deg, F.col("plon") + half_deg))
+
+    half = F.pow(F.lit(2), F.col("_level"))
+    looked = _touched_cells(p, "plat", "plon", h, cells).select(
+        F.floor(F.col("_band") / half).cast("int").alias("_top_band"), F.floor(F.col("_cell") / half).cast("int").alias("_top_cell"), *by, "_level").distinct()
+    f = _spread(_own_cell(f.join(looked, whole), "f_lat", "f_lon", h, cells).drop("_top_band", "_top_cell"), grid)
+    # the k-th distance within a point's own cell is a closer limit, found where the cell is, so few pairs are left to shuffle
+    held = near_pairs(_own_cell(p, "plat", "plon", h, cells)).groupBy(*dict.fromkeys([*grid, *pt, group])).agg(F.min("distance_km").alias("_km"))
+    kth = top_k(held, list(dict.fromkeys([*grid, *pt])), [F.col("_km")], k).filter(F.col("_rn") == k).select(*pt, *by, "_km")
+    p = p.join(kth, [*pt, *by], "left").withColumn("_reach", F.least("_reach", F.col("_km") + 1e-9)).drop("_km")
+    reach_degrees = F.least(h, F.degrees(F.col("_reach") / EARTH_RADIUS_KM) * 1.000001 + 1e-9)
+    pairs = near_pairs(_touched_cells(p, "plat", "plon", h, cells, reach_degrees))
     pairs = _spread(pairs.select(*dict.fromkeys([*pt, group, "_id", "distance_km"])), pt)  # one shuffle serves both steps below
     first = pairs.groupBy(*pt, group).agg(F.min(F.struct("distance_km", F.col("_id").alias("feature_id"))).alias("_first"))
     columns = dict.fromkeys([*pt, group, "feature_id", "distance_km", "_rn"])

@@ -79,10 +79,12 @@ def access_rows() -> Column:
 
 def _details(found: DataFrame, features: DataFrame, *columns: Column) -> DataFrame:
     """The ranked features of each point with ``columns`` of the feature's row nearest to it."""
-    rows = features.select("feature_id", "f_lat", "f_lon", F.struct(*columns).alias("_x"))
-    km = haversine_km(F.col("plat"), F.col("plon"), F.col("f_lat"), F.col("f_lon"))
-    return found.join(rows, "feature_id").groupBy(*PT, "_rn", "feature_id").agg(
-        F.min_by("_x", km).alias("_x")).select(*PT, "_rn", "feature_id", "_x.*")
+    row = F.struct("f_lat", "f_lon", F.struct(*columns).alias("x"))
+    placed = features.filter(F.col("f_lat").isNotNull() & F.col("f_lon").isNotNull())
+    rows = placed.groupBy("feature_id").agg(F.collect_list(row).alias("_rows"))
+    km = F.transform("_rows", lambda r, i: F.struct(haversine_km(F.col("plat"), F.col("plon"), r["f_lat"], r["f_lon"]).alias("km"), i.alias("i")))
+    return found.join(rows, "feature_id").select(*PT, "_rn", "feature_id", F.get("_rows", F.array_min(km)["i"])["x"].alias("_x")).select(
+        *PT, "_rn", "feature_id", "_x.*")
 
 
 def radius_join(requests: DataFrame, geo_features: DataFrame, radius_km: float = 8.0,

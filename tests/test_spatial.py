@@ -3,7 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from sendero.functions.geo import haversine_km
-from sendero.operators.spatial import features_within, in_box, most_voted, nearest_features, within_radius
+from sendero.operators.spatial import FINEST, features_within, in_box, most_voted, nearest_features, within_radius
 
 
 def _points(spark, rows, a, b):
@@ -130,3 +130,24 @@ def test_pairs_are_made_in_several_tasks_however_small_the_tables(spark):
     pairs = within_radius(points, features, 8.0, "plat", "plon")
     assert pairs.select(F.spark_partition_id()).distinct().count() > 1
     assert nearest_features(points, features, 8.0, 5)._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") == 3
+
+
+def _records_shuffled(node):
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _records_shuffled(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _records_shuffled(node.plan())
+    own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    children = node.children()
+    return own + sum(_records_shuffled(children.apply(i)) for i in range(children.size()))
+
+
+def test_nearest_features_copies_no_feature_to_every_grid_size(spark):
+    rnd = random.Random(5)
+    at = [(i, 40.8 + rnd.uniform(-0.05, 0.05), -3.9 + rnd.uniform(-0.05, 0.05)) for i in range(4000)]
+    feats = spark.createDataFrame(at, "feature_id long, f_lat double, f_lon double")
+    pts = spark.createDataFrame([p[1:] for p in at[:50]], "plat double, plon double")
+    found = nearest_features(pts, feats, 8.0, 5)
+    assert len(found.collect()) == 250
+    assert _records_shuffled(found._jdf.queryExecution().executedPlan()) < (FINEST + 1) * len(at)

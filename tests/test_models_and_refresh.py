@@ -110,3 +110,15 @@ def test_refresh_calls_each_service_and_model_once(spark, tmp_path):
     assert len(calls(encoded)) == len(set(calls(encoded))) == counts.gold_places == counts.vectors
     titles = spark.read.parquet(str(tmp_path / "store" / "silver")).filter(F.col("poi").endswith(" hut")).count()
     assert titles == counts.seeds
+
+
+def test_completions_are_joined_by_a_hash_of_their_texts(spark):
+    from sendero.plans.inference import complete_prompts
+    rows = [("a", "s", "made up"), ("b", "s", "made up"), ("c", None, "made up"), ("d", "", "made up"), ("e", "s", None)]
+    asked = spark.createDataFrame(rows, "plan_id string, system string, prompt string")
+    done = complete_prompts(asked, [lambda: lambda system, prompt, n, t: f"<{system}|{prompt}>"])
+    assert done.columns == ["plan_id", "system", "prompt", "completion", "provider"]
+    assert {r.plan_id: r.completion for r in done.collect()} == {
+        "a": "<s|made up>", "b": "<s|made up>", "c": "<|made up>", "d": "<|made up>", "e": "<s|>"}
+    joins = [x for x in done._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in x]
+    assert len(joins) == 1 and "prompt" not in joins[0]

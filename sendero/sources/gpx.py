@@ -7,6 +7,7 @@ explodes, partitions and aggregates the points like any other table.
 
 from __future__ import annotations
 
+import math
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
@@ -27,6 +28,7 @@ POINT_TYPE = T.StructType([
     T.StructField("time", T.StringType()),
 ])
 FILES_AT_ONCE = 100  # parsed points take many times the room of their text, so they are handed on early
+FILES_PER_TASK = 250  # a Python worker gets up to 10,000 rows of its task at once, which for whole files is several hundred MB
 ARROW_POINT = pa.struct([("trk", pa.int32()), ("seg", pa.int32()), ("seq", pa.int64()), ("lat", pa.float64()),
                          ("lon", pa.float64()), ("ele", pa.float64()), ("time", pa.string())])
 
@@ -98,7 +100,8 @@ def latest_uploads(gpx_uploads: DataFrame) -> DataFrame:
 def parse_uploads(gpx_uploads: DataFrame) -> DataFrame:
     """``track_id, valid, reason, points`` for each track's latest upload."""
     ship_package()
-    latest = latest_uploads(gpx_uploads).select("track_id", "content")
+    tasks = max(1, math.ceil(gpx_uploads.count() / FILES_PER_TASK))
+    latest = latest_uploads(gpx_uploads.repartition(tasks, "track_id")).select("track_id", "content")
     columns = [latest.schema["track_id"], T.StructField("valid", T.BooleanType()), T.StructField("reason", T.StringType()),
                T.StructField("points", T.ArrayType(POINT_TYPE))]
     return latest.mapInArrow(_parse_files, T.StructType(columns))

@@ -94,3 +94,13 @@ def test_parsed_tracks_are_handed_on_a_few_files_at_a_time():
     rows = [r for x in parts for r in x.to_pylist()]
     assert [r["track_id"] for r in rows] == files["track_id"].to_pylist()
     assert rows[0]["reason"] == "empty" and rows[-1]["points"][0]["lon"] == 2.0
+
+
+def test_tracks_are_parsed_by_tasks_of_few_files(spark):
+    from sendero.sources.gpx import FILES_PER_TASK, parse_uploads
+    made_up = '<gpx><trk><trkseg><trkpt lat="1" lon="2"/></trkseg></trk></gpx>'
+    rows = spark.range(4 * FILES_PER_TASK).select(
+        F.col("id").cast("string").alias("track_id"), F.current_timestamp().alias("uploaded_at"), F.lit("a.gpx").alias("file_name"), F.lit(made_up).alias("content"))
+    parsed = parse_uploads(rows).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in parsed) == 4 * FILES_PER_TASK
+    assert max(r["count"] for r in parsed) < 2 * FILES_PER_TASK

@@ -271,11 +271,12 @@ def nearest_features(points: DataFrame, features: DataFrame, radius_km: float, k
     half = F.pow(F.lit(2), F.col("_level"))
     looked = _touched_cells(p, "plat", "plon", h, cells).select(
         F.floor(F.col("_band") / half).cast("int").alias("_top_band"), F.floor(F.col("_cell") / half).cast("int").alias("_top_cell"), *by, "_level").distinct()
-    f = _spread(_own_cell(f.join(looked, whole), "f_lat", "f_lon", h, cells).drop("_top_band", "_top_cell"), grid)
+    # written once, as both searches below read it
+    f = _spread(cut_lineage(_own_cell(f.join(looked, whole), "f_lat", "f_lon", h, cells).drop("_top_band", "_top_cell")), grid)
     # the k-th distance within a point's own cell is a closer limit, found where the cell is, so few pairs are left to shuffle
     held = near_pairs(_own_cell(p, "plat", "plon", h, cells)).groupBy(*dict.fromkeys([*grid, *pt, group])).agg(F.min("distance_km").alias("_km"))
     kth = top_k(held, list(dict.fromkeys([*grid, *pt])), [F.col("_km")], k).filter(F.col("_rn") == k).select(*pt, *by, "_km")
-    p = p.join(kth, [*pt, *by], "left").withColumn("_reach", F.least("_reach", F.col("_km") + 1e-9)).drop("_km")
+    p = cut_lineage(p.join(kth, [*pt, *by], "left").withColumn("_reach", F.least("_reach", F.col("_km") + 1e-9)).drop("_km"))
     reach_degrees = F.least(h, F.degrees(F.col("_reach") / EARTH_RADIUS_KM) * 1.000001 + 1e-9)
     pairs = near_pairs(_touched_cells(p, "plat", "plon", h, cells, reach_degrees))
     pairs = _spread(pairs.select(*dict.fromkeys([*pt, group, "_id", "distance_km"])), pt)  # one shuffle serves both steps below

@@ -83,7 +83,7 @@ def _touched_cells(rows: DataFrame, lat: str, lon: str, h: Column, cells: Callab
     return p.withColumn("_cell", F.explode(touched))
 
 
-def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``rows`` dealt out by ``keys`` over as many tasks as a shuffle has.
 
     Points and features are small, so adaptive execution would leave them in a task or two, which then make all pairs.
@@ -146,7 +146,7 @@ def within_radius(points: DataFrame, features: DataFrame, radius_km: float,
     f = feature_cells(features, radius_km, f_lat, f_lon)
     p, f, keys = split_hot_cells(p, f, ["_band", "_cell"], rows_per_task)
     d = haversine_km(F.col(p_lat), F.col(p_lon), F.col(f_lat), F.col(f_lon))
-    return (_spread(p, keys).join(_spread(f, keys), keys).withColumn("distance_km", d)
+    return (spread(p, keys).join(spread(f, keys), keys).withColumn("distance_km", d)
             .filter(F.col("distance_km") <= radius_km).drop(*keys))
 
 
@@ -236,7 +236,7 @@ def nearest_features(points: DataFrame, features: DataFrame, radius_km: float, k
         return F.col(lat).between(-90, 90) & (F.col(lon) >= -180) & (F.col(lon) < 180)
 
     f = _own_cell(features.select(*dict.fromkeys([*place, group, "feature_id"])), "f_lat", "f_lon", F.lit(top))
-    f = _spread(f.withColumnsRenamed({"_band": "_top_band", "_cell": "_top_cell"}), whole)
+    f = spread(f.withColumnsRenamed({"_band": "_top_band", "_cell": "_top_cell"}), whole)
     # of the features at one position, only the first k can be among a point's first k
     f = f.groupBy(*dict.fromkeys([*whole, *place, group])).agg(F.min("feature_id").alias("_id"))
     f = top_k(f, list(dict.fromkeys([*whole, *place])), [F.col("_id"), F.col(group)], k).drop("_rn")
@@ -254,14 +254,16 @@ def nearest_features(points: DataFrame, features: DataFrame, radius_km: float, k
     fits = F.col("_reach") <= F.lit(2.0 * radius_km) / F.pow(F.lit(2.0), F.col("_level"))
     if half_deg is not None:
         fits = fits & (h <= half_deg) & (width <= half_deg)
+    points = points.select(*pt, *by).repartition(int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     own = points.filter(on_globe("plat", "plon")).withColumn("_level", F.explode(F.sequence(F.lit(1), F.lit(FINEST))))
     near = (_own_cell(own, "plat", "plon", h, cells).join(full, grid).withColumn("_reach", reach).filter(fits)
             .groupBy(*pt, *by).agg((F.max("_level") - 1).alias("_level"), F.min("_reach").alias("_reach")))
-    p = points.select(*pt, *by).join(near, [*pt, *by], "left").withColumns(
-        {"_level": F.coalesce("_level", F.lit(0)), "_reach": F.least(F.coalesce("_reach", F.lit(radius_km)), F.lit(radius_km))})
+    # written once, as all that follows asks how far each point looks
+    p = cut_lineage(points.join(near, [*pt, *by], "left").withColumns(
+        {"_level": F.coalesce("_level", F.lit(0)), "_reach": F.least(F.coalesce("_reach", F.lit(radius_km)), F.lit(radius_km))}))
 
     def near_pairs(p: DataFrame) -> DataFrame:
-        found = _spread(p, grid).join(f, grid).withColumn(
+        found = spread(p, grid).join(f, grid).withColumn(
             "distance_km", haversine_km(F.col("plat"), F.col("plon"), F.col("f_lat"), F.col("f_lon"))).filter(F.col("distance_km") <= F.col("_reach"))
         if half_deg is None:
             return found
@@ -272,14 +274,14 @@ def nearest_features(points: DataFrame, features: DataFrame, radius_km: float, k
     looked = _touched_cells(p, "plat", "plon", h, cells).select(
         F.floor(F.col("_band") / half).cast("int").alias("_top_band"), F.floor(F.col("_cell") / half).cast("int").alias("_top_cell"), *by, "_level").distinct()
     # written once, as both searches below read it
-    f = _spread(cut_lineage(_own_cell(f.join(looked, whole), "f_lat", "f_lon", h, cells).drop("_top_band", "_top_cell")), grid)
+    f = spread(cut_lineage(_own_cell(f.join(looked, whole), "f_lat", "f_lon", h, cells).drop("_top_band", "_top_cell")), grid)
     # the k-th distance within a point's own cell is a closer limit, found where the cell is, so few pairs are left to shuffle
     held = near_pairs(_own_cell(p, "plat", "plon", h, cells)).groupBy(*dict.fromkeys([*grid, *pt, group])).agg(F.min("distance_km").alias("_km"))
     kth = top_k(held, list(dict.fromkeys([*grid, *pt])), [F.col("_km")], k).filter(F.col("_rn") == k).select(*pt, *by, "_km")
     p = cut_lineage(p.join(kth, [*pt, *by], "left").withColumn("_reach", F.least("_reach", F.col("_km") + 1e-9)).drop("_km"))
     reach_degrees = F.least(h, F.degrees(F.col("_reach") / EARTH_RADIUS_KM) * 1.000001 + 1e-9)
     pairs = near_pairs(_touched_cells(p, "plat", "plon", h, cells, reach_degrees))
-    pairs = _spread(pairs.select(*dict.fromkeys([*pt, group, "_id", "distance_km"])), pt)  # one shuffle serves both steps below
+    pairs = spread(pairs.select(*dict.fromkeys([*pt, group, "_id", "distance_km"])), pt)  # one shuffle serves both steps below
     first = pairs.groupBy(*pt, group).agg(F.min(F.struct("distance_km", F.col("_id").alias("feature_id"))).alias("_first"))
     columns = dict.fromkeys([*pt, group, "feature_id", "distance_km", "_rn"])
     return top_k(first, pt, [F.col("_first")], k).withColumns(
@@ -300,9 +302,16 @@ def most_voted(points: DataFrame, features: DataFrame, radius_km: float, k: int)
     bars = top_k(held, cell, [F.col("votes").desc(), F.col("feature_id")], k).filter(F.col("_rn") == k).select(*cell, F.col("votes").alias("_bar"))
     own = feature_cells(points.filter(F.col("plat").between(-90, 90)), half, "plat", "plon").join(bars, cell).select(*pt, "_bar")
     p = points.select(*pt).join(own, pt, "left")
-    above = within_radius(p, f, radius_km, *pt).filter(F.col("_bar").isNull() | (F.col("votes") > F.col("_bar")))
+    # features are copied to the cells from which they can be seen, so a point's first k are found where its pairs are made
+    seen, placed, keys = split_hot_cells(point_cells(f, radius_km, "f_lat", "f_lon"), feature_cells(p, radius_km, *pt), cell, ROWS_PER_TASK)
+    km = haversine_km(F.col("plat"), F.col("plon"), F.col("f_lat"), F.col("f_lon"))
+    above = (spread(placed, keys).join(spread(seen, keys), keys).filter(F.col("_bar").isNull() | (F.col("votes") > F.col("_bar")))
+             .withColumn("distance_km", km).filter(F.col("distance_km") <= radius_km))
+    above = above.groupBy(*keys, *pt, "feature_id").agg(F.min(F.struct("distance_km", (-F.col("votes")).alias("v"))).alias("_x"))
+    above = top_k(above, [*keys, *pt], [F.col("_x.v"), F.col("_x.distance_km"), F.col("feature_id")], k).select(
+        *pt, "feature_id", (-F.col("_x.v")).alias("votes"), F.col("_x.distance_km").alias("distance_km"))
     level = nearest_features(p.filter(F.col("_bar").isNotNull()).withColumnRenamed("_bar", "votes"), f, radius_km, k, by=["votes"])
     level = level.join(own, pt).select(*pt, "feature_id", F.col("_bar").alias("votes"), "distance_km")
-    found = _spread(above.select(*pt, "feature_id", "votes", "distance_km").unionByName(level), pt)
+    found = spread(above.unionByName(level), pt)
     first = found.groupBy(*pt, "feature_id").agg(F.min(F.struct("distance_km", (-F.col("votes")).alias("v"))).alias("_x"))
     return top_k(first.select(*pt, "feature_id", "_x.*"), pt, [F.col("v"), F.col("distance_km"), F.col("feature_id")], k).drop("v")

@@ -12,61 +12,62 @@ from pyspark.sql import types as T
 
 from ..functions.geo import haversine_km, is_unresolved, make_point, point_distance_km
 from ..functions.numbers import fmt_fixed, py_round
-from ..sources.gpx import read_tracks
+from ..session import cut_lineage
+from ..sources.gpx import POINT_TYPE, parse_uploads
 from .responses import latest_usable
 
 LOOP_KM = 0.3
 
 
+def _with_steps(points: DataFrame, prev_lat: Column, prev_lon: Column, prev_ele: Column) -> DataFrame:
+    """Adds ``flat_m, dh_m, step_m``: the step to each point from the one before it."""
+    steps = points.withColumns({
+        "flat_m": haversine_km(prev_lat, prev_lon, F.col("lat"), F.col("lon")) * 1000.0,
+        "dh_m": F.col("ele") - prev_ele})
+    slope = F.sqrt(F.col("flat_m") * F.col("flat_m") + F.col("dh_m") * F.col("dh_m"))
+    return steps.withColumn("step_m", F.when(F.col("dh_m").isNotNull(), slope).otherwise(F.col("flat_m")))
+
+
 def track_step_metrics(track_points: DataFrame) -> DataFrame:
     """Distance and height change from each point's predecessor in its segment."""
     w = Window.partitionBy("track_id", "trk", "seg").orderBy("seq")
-    prev_lat, prev_lon, prev_ele = (F.lag(c).over(w) for c in ("lat", "lon", "ele"))
-    steps = track_points.select(
-        "track_id", "trk", "seg", "seq",
-        (haversine_km(prev_lat, prev_lon, F.col("lat"), F.col("lon")) * 1000.0).alias("flat_m"),
-        (F.col("ele") - prev_ele).alias("dh_m"),
-        prev_lat.isNotNull().alias("has_prev"),
-    ).filter("has_prev").drop("has_prev")
-    step = F.when(F.col("dh_m").isNotNull(),
-                  F.sqrt(F.col("flat_m") * F.col("flat_m") + F.col("dh_m") * F.col("dh_m"))
-                  ).otherwise(F.col("flat_m"))
-    return steps.withColumn("step_m", step)
+    before = track_points.withColumns({f"prev_{c}": F.lag(c).over(w) for c in ("lat", "lon", "ele")})
+    steps = _with_steps(before.filter(F.col("prev_lat").isNotNull()), *(F.col(f"prev_{c}") for c in ("lat", "lon", "ele")))
+    return steps.select("track_id", "trk", "seg", "seq", "flat_m", "dh_m", "step_m")
 
 
 def track_summary(gpx_uploads: DataFrame) -> DataFrame:
-    """Length, climb, point count, ends and loop test for each track's latest upload."""
-    points, invalid = read_tracks(gpx_uploads)
-    steps = track_step_metrics(points).groupBy("track_id").agg(
+    """Length, climb, point count, ends and loop test for each track's latest upload.
+
+    A file's points come in their order, so each is paired with the one before it where the file is parsed,
+    and only sums are shuffled. The summary is written once, as every reader would parse the files again.
+    """
+    points = F.col("points")
+    before = F.concat(F.array(F.lit(None).cast(POINT_TYPE)), F.slice(points, 1, F.greatest(F.size(points) - 1, F.lit(0))))
+    steps = parse_uploads(gpx_uploads).select("track_id", "valid", F.explode_outer(F.arrays_zip(points.alias("p"), before.alias("q"))).alias("x"))
+    steps = steps.select("track_id", "valid", "x.p.*", F.when(
+        (F.col("x.p.trk") == F.col("x.q.trk")) & (F.col("x.p.seg") == F.col("x.q.seg")) & F.col("x.q.lat").isNotNull(), F.col("x.q")).alias("q"))
+    order, place = F.struct("trk", "seg", "seq"), F.struct("lat", "lon")
+    found = _with_steps(steps, *(F.col(f"q.{c}") for c in ("lat", "lon", "ele"))).groupBy("track_id", "valid").agg(
         F.sum("step_m").alias("len_m"),
         F.sum(F.when(F.col("dh_m") > 0, F.col("dh_m"))).alias("up"),
         F.sum(F.when(F.col("dh_m") < 0, -F.col("dh_m"))).alias("down"),
-    )
-    order = F.struct("trk", "seg", "seq")
-    ends = points.groupBy("track_id").agg(
-        F.count(F.lit(1)).alias("points"),
-        F.min_by(F.struct("lat", "lon"), order).alias("s"),
-        F.max_by(F.struct("lat", "lon"), order).alias("e"),
-    )
-    valid = ends.join(steps, "track_id", "left").select(
-        "track_id",
-        F.lit(True).alias("valid"),
-        py_round(F.coalesce(F.col("len_m"), F.lit(0.0)) / 1000.0, 2).alias("distance_km"),
-        py_round(F.coalesce(F.col("up"), F.lit(0.0)), 0).alias("ascent_m"),
-        py_round(F.coalesce(F.col("down"), F.lit(0.0)), 0).alias("descent_m"),
-        F.col("points").cast("long").alias("points"),
-        F.col("s.lat").alias("start_lat"), F.col("s.lon").alias("start_lon"),
-        F.col("e.lat").alias("end_lat"), F.col("e.lon").alias("end_lon"),
-        (haversine_km(F.col("s.lat"), F.col("s.lon"), F.col("e.lat"), F.col("e.lon")) < LOOP_KM)
-        .alias("is_loop"),
-    )
-    bad = invalid.select(
-        "track_id", F.lit(False).alias("valid"),
-        *[F.lit(None).cast(t).alias(c) for c, t in (
-            ("distance_km", "double"), ("ascent_m", "double"), ("descent_m", "double"),
-            ("points", "long"), ("start_lat", "double"), ("start_lon", "double"),
-            ("end_lat", "double"), ("end_lon", "double"), ("is_loop", "boolean"))])
-    return valid.unionByName(bad)
+        F.count("seq").alias("points"),
+        F.min_by(place, order).alias("s"),
+        F.max_by(place, order).alias("e"))
+
+    def known(value: Column) -> Column:
+        return F.when(F.col("valid"), value)
+
+    return cut_lineage(found.select(
+        "track_id", "valid",
+        known(py_round(F.coalesce(F.col("len_m"), F.lit(0.0)) / 1000.0, 2)).alias("distance_km"),
+        known(py_round(F.coalesce(F.col("up"), F.lit(0.0)), 0)).alias("ascent_m"),
+        known(py_round(F.coalesce(F.col("down"), F.lit(0.0)), 0)).alias("descent_m"),
+        known(F.col("points")).alias("points"),
+        known(F.col("s.lat")).alias("start_lat"), known(F.col("s.lon")).alias("start_lon"),
+        known(F.col("e.lat")).alias("end_lat"), known(F.col("e.lon")).alias("end_lon"),
+        known(haversine_km(F.col("s.lat"), F.col("s.lon"), F.col("e.lat"), F.col("e.lon")) < LOOP_KM).alias("is_loop")))
 
 
 _ROUTE_SCHEMA = T.StructType([T.StructField("features", T.ArrayType(T.StructType([
@@ -83,17 +84,18 @@ _ROUTE_SCHEMA = T.StructType([T.StructField("features", T.ArrayType(T.StructType
 
 def routed_metrics(plan_responses: DataFrame, requests: DataFrame) -> DataFrame:
     """The router's recorded answer per plan: km, climb, coordinate count, loop test."""
-    parsed = plan_responses.filter(F.col("service") == "route").withColumn(
-        "doc", F.from_json("payload", _ROUTE_SCHEMA))
-    usable = latest_usable(parsed, extra=F.size(F.col("doc.features")) > 0, keep=["doc"])
-    f0 = F.get(F.col("doc.features"), 0)
-    r = usable.select(
+    first = F.get(F.col("doc.features"), 0)
+    answer = F.struct(first["properties"]["summary"]["distance"].alias("m"), first["properties"]["ascent"].alias("up"),
+                      first["properties"]["descent"].alias("down"), F.size(first["geometry"]["coordinates"]).alias("coords"))
+    parsed = plan_responses.filter(F.col("service") == "route").withColumn("doc", F.from_json("payload", _ROUTE_SCHEMA))
+    # coordinates are counted here, as a route's whole line is far too long to shuffle
+    parsed = parsed.select("plan_id", "fetched_at", "status", "payload", (F.size("doc.features") > 0).alias("routed"), answer.alias("answer"))
+    r = latest_usable(parsed, extra=F.col("routed"), keep=["answer"]).select(
         "plan_id",
-        py_round(F.coalesce(f0["properties"]["summary"]["distance"], F.lit(0.0)) / 1000.0, 2)
-        .alias("distance_km"),
-        py_round(F.coalesce(f0["properties"]["ascent"], F.lit(0.0)), 0).alias("ascent_m"),
-        py_round(F.coalesce(f0["properties"]["descent"], F.lit(0.0)), 0).alias("descent_m"),
-        F.coalesce(F.size(f0["geometry"]["coordinates"]), F.lit(0)).cast("int").alias("coords"),
+        py_round(F.coalesce(F.col("answer.m"), F.lit(0.0)) / 1000.0, 2).alias("distance_km"),
+        py_round(F.coalesce(F.col("answer.up"), F.lit(0.0)), 0).alias("ascent_m"),
+        py_round(F.coalesce(F.col("answer.down"), F.lit(0.0)), 0).alias("descent_m"),
+        F.coalesce(F.col("answer.coords"), F.lit(0)).cast("int").alias("coords"),
     )
     ends = requests.select("plan_id", "activity_start", "activity_end")
     loop = point_distance_km(F.col("activity_start"), F.col("activity_end")) < LOOP_KM

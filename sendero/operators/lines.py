@@ -7,11 +7,14 @@ pieces grows with the length of the lines alone.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import EARTH_RADIUS_KM, haversine_km
-from .spatial import within_radius
+from .spatial import ROWS_PER_TASK, spread, feature_cells, point_cells, split_hot_cells
 
 EDGE = ("a_lat", "a_lon", "b_lat", "b_lon")
 
@@ -29,17 +32,6 @@ def _dot(a, b):
     return a[0] * b[0] + a[1] * b[1] + a[2] * b[2]
 
 
-def arc_distance_km(lat: Column, lon: Column, a_lat: Column, a_lon: Column, b_lat: Column, b_lon: Column) -> Column:
-    """Distance from a point to the shorter great-circle arc between two others; equal ends are one point."""
-    p, a, b = _vector(lat, lon), _vector(a_lat, a_lon), _vector(b_lat, b_lon)
-    normal = _cross(a, b)
-    length = F.sqrt(_dot(normal, normal))
-    beside = (length > 0) & (_dot(_cross(normal, a), p) >= 0) & (_dot(_cross(normal, b), p) <= 0)
-    across = EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.abs(_dot(normal, p)) / length))
-    ends = F.least(haversine_km(lat, lon, a_lat, a_lon), haversine_km(lat, lon, b_lat, b_lon))
-    return F.when(beside, across).otherwise(ends)
-
-
 def line_edges(vertices: DataFrame, line: str, order: str, lat: str = "lat", lon: str = "lon") -> DataFrame:
     """One row for each edge of each line; a line with a single vertex is an edge without length."""
     known = vertices.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull()).dropDuplicates([line, order])
@@ -67,8 +59,37 @@ def edge_pieces(edges: DataFrame, piece_km: float) -> DataFrame:
         "f_lon", F.degrees(F.atan2(y, x))).drop("_angle", "_n", "_at")
 
 
-def near_edges(points: DataFrame, edges: DataFrame, radius_km: float, lat: str = "lat", lon: str = "lon") -> DataFrame:
-    """Pairs of a point and an edge within ``radius_km``, with ``distance_km``; a pair can occur once for each piece."""
-    pairs = within_radius(points, edge_pieces(edges, radius_km), radius_km * 1.5 + 0.001, lat, lon)
-    distance = arc_distance_km(F.col(lat), F.col(lon), *(F.col(c) for c in EDGE))
-    return pairs.withColumn("distance_km", distance).filter(F.col("distance_km") <= radius_km).drop("f_lat", "f_lon")
+def nearest_edges(points: DataFrame, edges: DataFrame, radius_km: float, by: Sequence[str], lat: str = "lat", lon: str = "lon") -> DataFrame:
+    """For each group ``by`` of pairs of a point and an edge within ``radius_km``, their smallest ``distance_km``.
+
+    Edges are copied to the cells from which they can be seen, so each point is in one cell only. Places are vectors,
+    made once for each row, and pairs compare squared chords: an angle is worked out for each group, not for each pair.
+    """
+    reach, cell = radius_km * 1.5 + 0.001, ["_band", "_cell"]
+    e = point_cells(edge_pieces(edges, radius_km), reach, "f_lat", "f_lon").drop("f_lat", "f_lon")
+    e, p, keys = split_hot_cells(e, feature_cells(points, reach, lat, lon), cell, ROWS_PER_TASK)
+
+    def vectors(**named) -> dict[str, Column]:
+        return {f"_{name}{i}": part for name, vector in named.items() for i, part in enumerate(vector)}
+
+    def named(name: str) -> tuple[Column, ...]:
+        return tuple(F.col(f"_{name}{i}") for i in range(3))
+
+    place, a, b, normal = named("p"), named("a"), named("b"), named("n")
+    p = spread(p, keys).withColumns(vectors(p=_vector(F.col(lat), F.col(lon)))).drop(lat, lon)
+    e = spread(e, keys).distinct().withColumns(vectors(a=_vector(F.col("a_lat"), F.col("a_lon")), b=_vector(F.col("b_lat"), F.col("b_lon"))))
+    e = e.drop(*EDGE).withColumns(vectors(n=_cross(a, b)))
+    e = e.withColumns({"_length": F.sqrt(_dot(normal, normal)), **vectors(s=_cross(normal, a), t=_cross(normal, b))})
+
+    def chord(end: tuple[Column, ...]) -> Column:
+        apart = tuple(x - y for x, y in zip(place, end))
+        return _dot(apart, apart)
+
+    sine = F.least(F.lit(1.0), F.abs(_dot(normal, place)) / F.col("_length"))
+    beside = (F.col("_length") > 0) & (_dot(named("s"), place) >= 0) & (_dot(named("t"), place) <= 0)
+    across = 2 * sine * sine / (1 + F.sqrt(1 - sine * sine))
+    squared = F.when(beside, across).otherwise(F.least(chord(a), chord(b)))
+    most = (2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)) ** 2 * 1.000001
+    found = p.join(e, keys).withColumn("_squared", squared).filter(F.col("_squared") <= most).groupBy(*by).agg(F.min("_squared").alias("_squared"))
+    km = 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt("_squared") / 2))
+    return found.select(*by, km.alias("distance_km")).filter(F.col("distance_km") <= radius_km)

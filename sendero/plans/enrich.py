@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import haversine_km, is_unresolved
 from ..functions.text import is_blank, py_strip
-from ..operators.lines import line_edges, near_edges
+from ..operators.lines import line_edges, nearest_edges
 from ..operators.ranking import first_distinct, ordered_list, top_k
 from ..operators.spatial import features_within, most_voted, nearest_features
 from ..session import cut_lineage
@@ -221,7 +221,7 @@ def track_access(track_points: DataFrame, geo_features: DataFrame, radius_km: fl
     elements = elements.withColumn("notes", notes).filter(F.size("notes") > 0)
     edges = line_edges(elements.select("feature_id", "vertex", "lat", "lon", "notes"), "feature_id", "vertex")
     points = track_points.select("track_id", "lat", "lon").distinct()
-    nearest = near_edges(points, edges, radius_km).groupBy("track_id", "feature_id", "notes").agg(F.min("distance_km").alias("km"))
+    nearest = nearest_edges(points, edges, radius_km, ["track_id", "feature_id", "notes"]).withColumnRenamed("distance_km", "km")
     found = nearest.select("track_id", "feature_id", "km", F.explode("notes").alias("n"))
     best = F.min(F.struct("km", "feature_id"))
     return found.groupBy("track_id", "n.kind", "n.value").agg(

@@ -104,3 +104,12 @@ def test_tracks_are_parsed_by_tasks_of_few_files(spark):
     parsed = parse_uploads(rows).groupBy(F.spark_partition_id().alias("task")).count().collect()
     assert sum(r["count"] for r in parsed) == 4 * FILES_PER_TASK
     assert max(r["count"] for r in parsed) < 2 * FILES_PER_TASK
+
+
+def test_pairs_along_tracks_need_no_angles(spark):
+    points = spark.createDataFrame([("t", 40.0, 5.0)], "track_id string, lat double, lon double")
+    features = spark.createDataFrame([(1, 0, "osm", "node", 40.0, 5.0, {"barrier": "gate"})],
+                                     "feature_id long, vertex int, source string, element_type string, lat double, lon double, tags map<string, string>")
+    plan = track_access(points, features)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and not any("asin" in line.lower() for line in joins)

@@ -151,3 +151,11 @@ def test_nearest_features_copies_no_feature_to_every_grid_size(spark):
     found = nearest_features(pts, feats, 8.0, 5)
     assert len(found.collect()) == 250
     assert _records_shuffled(found._jdf.queryExecution().executedPlan()) < (FINEST + 1) * len(at)
+
+
+def test_most_voted_features_are_picked_before_pairs_are_shuffled(spark):
+    points = spark.createDataFrame([(40.0, 5.0)], "plat double, plon double")
+    features = spark.createDataFrame([(1, 40.0, 5.0, 3.0)], "feature_id long, f_lat double, f_lon double, votes double")
+    plan = most_voted(points, features, 8.0, 6)._jdf.queryExecution().optimizedPlan().toString()
+    made = plan[plan.index("Union"):]
+    assert 0 < made.find("WindowGroupLimit") < made.index("Join")
